@@ -42,7 +42,10 @@ def checkpoint_dir(spark: SparkSession) -> str:
     Jobs that cut lineage write there; a session without the setting is a configuration
     error on a cluster, so this raises rather than falling back to a local folder.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    current = spark.sparkContext.getCheckpointDir()
+    if current:
+        return current
+    path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
         raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
     spark.sparkContext.setCheckpointDir(path)

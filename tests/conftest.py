@@ -34,7 +34,7 @@ def spark():
     session = build_session(master="local[*]", app_name="ledgerflow-tests", shuffle_partitions=8,
                             extra={"spark.driver.memory": "8g"})
     if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", os.path.join(scratch, "checkpoints"))
+        session.sparkContext.setCheckpointDir(os.path.join(scratch, "checkpoints"))
     yield session
     session.stop()
 
