@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerflow.plans.agency import bonuses, commission, contracts, snapshots, teams
 from ledgerflow.plans.agency import production as prod
 from ledgerflow.plans.agency import structure as st
-from ledgerflow.plans.agency import teams
+from ledgerflow.session import scratch_path
 from ledgerflow.sources.tables import tables
 
 
@@ -110,3 +111,73 @@ def team_kpi(spark: SparkSession, tables_dir: str) -> DataFrame:
     agents = t("agents")
     return teams.team_kpi(agents, t("premiums"), t("policy_components"), t("renewals"),
                           st.grade_paths(agents))
+
+
+def commission_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = tables(spark, tables_dir)
+    return commission.commission_status(t("commissions"), t("agents")).select(
+        "cutoff", "agent", "policy", "applied_date", "status", "fyc_paid", "ryc_paid")
+
+
+def commission_cutoff_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = tables(spark, tables_dir)
+    return commission.commission_cutoff_status(t("commissions"), t("agents"), t("premiums"),
+                                               t("renewals"))
+
+
+def commission_carry_forward(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return commission.commission_carry_forward(commission_cutoff_status(spark, tables_dir))
+
+
+def persistency_bonus(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = tables(spark, tables_dir)
+    return bonuses.persistency_bonus(t("commissions"), t("renewals"))
+
+
+def quarterly_bonus(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = tables(spark, tables_dir)
+    return bonuses.quarterly_bonus(t("premiums"), t("commissions"))
+
+
+def referral_bonus_base(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = tables(spark, tables_dir)
+    return bonuses.referral_bonus_base(t("agents"), t("commissions"))
+
+
+def rookie_progress(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = tables(spark, tables_dir)
+    return bonuses.rookie_progress(t("agents"), t("premiums"))
+
+
+def rookie_bonus(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return bonuses.rookie_bonus(rookie_progress(spark, tables_dir))
+
+
+def initial_premium(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return contracts.initial_premium(tables(spark, tables_dir)("policy_components"))
+
+
+def cross_sale_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = tables(spark, tables_dir)
+    return contracts.cross_sale_check(t("policy_components"), t("agents"))
+
+
+def agents_not_serving(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = tables(spark, tables_dir)
+    return snapshots.agents_not_serving(t("agents"), t("premiums"))
+
+
+def agent_fyp_pivot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return snapshots.agent_fyp_pivot(tables(spark, tables_dir)("premiums"))
+
+
+def split_by_period(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write premiums to one folder per cutoff under the shared scratch folder and read
+    the written outputs back."""
+    from pyspark.sql import functions as F
+
+    path = scratch_path(spark, "premiums_by_cutoff")
+    premiums = tables(spark, tables_dir)("premiums").select("cutoff", "policy", "product_code", "fyp")
+    snapshots.write_by_period(premiums, path)
+    back = spark.read.option("basePath", path).parquet(path)
+    return back.select(F.col("cutoff").cast("date").alias("cutoff"), "policy", "product_code", "fyp")
