@@ -5,8 +5,11 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from ledgerflow.plans.lending import accounts, allocations
 from ledgerflow.plans.lending import collections as col
+from ledgerflow.session import scratch_path
 from ledgerflow.sources.tables import read_table, tables
 
 
@@ -74,3 +77,57 @@ def account_collections_summary(spark: SparkSession, tables_dir: str) -> DataFra
     promises = col.promise_to_pay(status, t("collection_calls"))
     return col.account_collections_summary(t("accounts"), status, daily, t("aging_daily"),
                                            promises)
+
+
+def conversion_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = tables(spark, tables_dir)
+    return accounts.conversion_accounts(t("accounts"), t("aging_daily"))
+
+
+def payments_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Validate payments, write good rows to a clean table and bad rows to a quarantine
+    table under the shared scratch folder, and return both as written."""
+    validated = accounts.validate_payments(tables(spark, tables_dir)("payments"))
+    root = scratch_path(spark, "payments")
+    clean, quarantine = f"{root}/clean", f"{root}/quarantine"
+    accounts.write_validated_payments(validated, clean, quarantine)
+    cols = ["payment_id", "account", "day", "amount", "bad_reason", "repeats"]
+    good = spark.read.parquet(clean).withColumn("bad_reason", F.lit(None).cast("string"))
+    return good.select(*cols).unionByName(spark.read.parquet(quarantine).select(*cols))
+
+
+def account_state_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge the daily delinquency states month by month, in day order, into a stored
+    current-state table; each merged version is written before the next batch reads it."""
+    aging = tables(spark, tables_dir)("aging_daily")
+    months = [r[0] for r in aging.select(F.trunc("day", "month").alias("m")).distinct()
+              .orderBy("m").collect()]
+    root = scratch_path(spark, "account_state")
+    state = None
+    for i, m in enumerate(months):
+        batch = aging.where(F.trunc("day", "month") == F.lit(m))
+        merged = accounts.upsert_state(state, batch)
+        path = f"{root}/version={i:04d}"
+        merged.write.mode("overwrite").parquet(path)
+        state = spark.read.parquet(path)
+    cols = ["account", "last_day", *accounts.STATE_COLUMNS]
+    if state is None:
+        return accounts.latest_state(aging).select(*cols)
+    return state.select(*cols)
+
+
+def calls_page(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return accounts.calls_page(tables(spark, tables_dir)("collection_calls"))
+
+
+def allocation_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = tables(spark, tables_dir)
+    return allocations.allocation_payments(t("allocations"), col.daily_payment_split(t("payments")))
+
+
+def allocation_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return allocations.allocation_counts(tables(spark, tables_dir)("allocations"))
+
+
+def allocation_priority_union(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return allocations.allocation_priority_union(tables(spark, tables_dir)("allocations"))
