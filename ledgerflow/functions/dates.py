@@ -56,7 +56,18 @@ def parse_ctime(c: str | Column) -> Column:
     else that does not fit gives NULL."""
     c = col_of(c)
     squeezed = F.regexp_replace(F.trim(c), r"\s+", " ")
-    shaped = F.regexp_extract(
-        squeezed, r"^[A-Za-z]{3} ([A-Za-z]{3} \d{1,2} \d{2}:\d{2}:\d{2} \d{4})$", 1)
-    return F.when(shaped != "", F.try_to_timestamp(shaped, F.lit("MMM d HH:mm:ss yyyy"))) \
-        .cast("timestamp_ntz")
+    pattern = r"^[A-Za-z]{3} ([A-Za-z]{3}) (\d{1,2}) (\d{2}):(\d{2}):(\d{2}) (\d{4})$"
+
+    def part(i: int) -> Column:
+        return F.regexp_extract(squeezed, pattern, i)
+
+    month = F.array_position(F.array(*[F.lit(m) for m in MONTH_ABBREVIATIONS]), F.upper(part(1)))
+    return F.when(
+        (part(1) != "") & (month > 0),
+        F.try_make_timestamp_ntz(part(6).cast("int"), month.cast("int"), part(2).cast("int"),
+                                 part(3).cast("int"), part(4).cast("int"), part(5).cast("int")))
+
+
+# English month abbreviations, upper case, January first.
+MONTH_ABBREVIATIONS = ("JAN", "FEB", "MAR", "APR", "MAY", "JUN", "JUL", "AUG", "SEP", "OCT",
+                       "NOV", "DEC")
