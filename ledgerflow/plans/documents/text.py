@@ -9,7 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_STRIP = r"(?U)^\s+|\s+$"
+# Outer white space: Unicode white space plus the ASCII file, group, record and unit
+# separators, the same set Python's str.strip removes.
+_STRIP = r"(?U)^[\s\x1c-\x1f]+|[\s\x1c-\x1f]+$"
 
 
 def text_paragraphs(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -18,7 +20,8 @@ def text_paragraphs(documents: DataFrame, id_col: str = "doc_id", text_col: str
     their line and character counts."""
     lines = F.transform(F.split(F.col(text_col), "\n", -1), lambda x: F.regexp_replace(x, _STRIP, ""))
     joined = F.array_join(lines, "\n")
-    paras = F.filter(F.split(joined, "\n{2,}", -1), lambda p: p != "")
+    pieces = F.transform(F.split(joined, "\n{2,}", -1), lambda p: F.regexp_replace(p, "^\n+|\n+$", ""))
+    paras = F.filter(pieces, lambda p: p != "")
     p = documents.where(F.col(text_col).isNotNull()).select(
         id_col, F.posexplode(paras).alias("pos", "para"))
     text = F.regexp_replace("para", "\n", " ")
