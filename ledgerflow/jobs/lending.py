@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.plans.lending import accounts, allocations
+from ledgerflow.plans.lending import accounts, allocations, instalments, mart
 from ledgerflow.plans.lending import collections as col
 from ledgerflow.session import scratch_path
 from ledgerflow.sources.tables import read_table, tables
@@ -131,3 +131,37 @@ def allocation_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def allocation_priority_union(spark: SparkSession, tables_dir: str) -> DataFrame:
     return allocations.allocation_priority_union(tables(spark, tables_dir)("allocations"))
+
+
+def cycle_allocation_flags(spark: SparkSession, tables_dir: str,
+                           as_of: dt.date = col.DEFAULT_AS_OF) -> DataFrame:
+    t = tables(spark, tables_dir)
+    cycles = col.classified_cycles(t("invoices"), t("aging_daily"), t("accounts"), t("payments"), as_of)
+    return mart.cycle_allocation_flags(cycles, t("allocations"), t("collection_calls"))
+
+
+def instalment_schedule(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = tables(spark, tables_dir)
+    return instalments.instalment_schedule(t("accounts"), t("aging_daily"), t("invoices"))
+
+
+def instalment_payment_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = tables(spark, tables_dir)
+    return instalments.instalment_payment_status(instalment_schedule(spark, tables_dir), t("payments"))
+
+
+def indue_monitor(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = tables(spark, tables_dir)
+    return instalments.indue_monitor(t("accounts"), t("aging_daily"), t("invoices"), t("payments"),
+                                     t("allocations"), t("collection_calls"))
+
+
+def overdue_monitor(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = tables(spark, tables_dir)
+    return instalments.overdue_monitor(t("accounts"), t("aging_daily"), t("payments"), t("allocations"),
+                                       t("collection_calls"))
+
+
+def conversion_recovery(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return instalments.conversion_recovery(indue_monitor(spark, tables_dir),
+                                           tables(spark, tables_dir)("aging_daily"))

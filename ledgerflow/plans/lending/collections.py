@@ -42,23 +42,24 @@ def _d(c: str) -> Column:
     return F.coalesce(F.col(c), F.lit(0))
 
 
-def eligible_payments(payments: DataFrame) -> DataFrame:
-    """Successful customer repayments through eligible channels, one row per payment."""
-    p = payments.where(
-        (F.col("is_successful") == F.lit(True))
-        & F.col("merchant").isNotNull()
-        & ~F.col("merchant").isin(*EXCLUDED_MERCHANTS))
+def eligible_payments(payments: DataFrame, allow_null_merchant: bool = False) -> DataFrame:
+    """Successful customer repayments through eligible channels, one row per payment.
+    With ``allow_null_merchant`` a payment with no channel recorded is kept too."""
+    channel_ok = ~F.col("merchant").isin(*EXCLUDED_MERCHANTS)
+    channel_ok = (F.col("merchant").isNull() | channel_ok) if allow_null_merchant \
+        else (F.col("merchant").isNotNull() & channel_ok)
+    p = payments.where((F.col("is_successful") == F.lit(True)) & channel_ok)
     return dedupe_by_key(p, ["payment_id"])
 
 
-def daily_payment_split(payments: DataFrame) -> DataFrame:
+def daily_payment_split(payments: DataFrame, allow_null_merchant: bool = False) -> DataFrame:
     """Daily repayment totals per account, split into principal, interest and fees.
 
     Copies of a payment count once; rows are filtered before the de-duplication shuffle,
     and the daily sum has a map-side partial step, so a busy account is reduced to one row
     per day before any exchange on the account key.
     """
-    p = eligible_payments(payments)
+    p = eligible_payments(payments, allow_null_merchant)
     dec = "decimal(28,2)"
     return p.groupBy("account", "day").agg(
         F.sum("amount").cast(dec).alias("total_payment"),
