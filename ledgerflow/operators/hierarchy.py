@@ -59,7 +59,6 @@ def ancestor_paths(edges: DataFrame, attrs: DataFrame, keys: Sequence[str],
     state = state.select(*keys, node, cut_path.alias("path"), was_cut.alias("done"))
     if checkpoint:
         checkpoint_dir(edges.sparkSession)
-        state = state.checkpoint(eager=True)
     rounds = 0
     while (1 << rounds) < max_depth:
         rounds += 1

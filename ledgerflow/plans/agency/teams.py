@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from ledgerflow.functions.dates import is_month_end
 from ledgerflow.plans.agency import production as prod
 from ledgerflow.plans.agency import structure as st
+from ledgerflow.session import materialize
 
 
 def _ratio(num: Column, den: Column, places: int) -> Column:
@@ -25,7 +26,7 @@ def _ratio(num: Column, den: Column, places: int) -> Column:
 def agent_measures(agents: DataFrame, premiums: DataFrame, components: DataFrame,
                    renewals: DataFrame) -> DataFrame:
     """Per (cutoff, agent): case counts, products, premiums and persistency inputs; gaps 0."""
-    counts = prod.policy_case_counts(premiums)
+    counts = materialize(prod.policy_case_counts(premiums))
     cc = prod.individual_case_count(premiums, counts).withColumnRenamed("issuing_agent", "agent")
     rider = prod.rider_ratio(premiums, counts).withColumnRenamed("issuing_agent", "agent") \
         .withColumnRenamed("ratio", "rider_ratio")

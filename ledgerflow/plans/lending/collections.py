@@ -195,8 +195,14 @@ def delinquency_group(bucket: Column) -> Column:
 def classified_cycles(invoices: DataFrame, aging: DataFrame, accounts: DataFrame,
                       payments: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Recent cycles with payment outcome, segment, group and roll-back flags."""
+    return classified_cycles_from_daily(invoices, aging, accounts, daily_payment_split(payments), as_of)
+
+
+def classified_cycles_from_daily(invoices: DataFrame, aging: DataFrame, accounts: DataFrame,
+                                 daily: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """``classified_cycles`` from daily payment totals already computed."""
     base = _cycle_base_full(invoices, aging, accounts, as_of)
-    status = cycle_payment_status(invoices, daily_payment_split(payments)).select(
+    status = cycle_payment_status(invoices, daily).select(
         "invoice_id", "paid_date", "paid_amount", "short_amount", "days_to_pay", "status")
     c = base.join(status, "invoice_id", "left")
     c = c.withColumn("segment", segment_expr(F.col("bucket"), F.col("principal_prev_day"),

@@ -199,7 +199,9 @@ def bonus_pro_rata(account_payments: DataFrame, pools: DataFrame) -> DataFrame:
     coll = pools.where(F.col("role") == "COLLECTOR")
     group_pool = coll.where(F.col("debt_group").isNotNull()).groupBy("month", "book", "debt_group").agg(
         F.max("group_pool").alias("collector_group_pool"))
-    role_pool = pools.groupBy("month", "book").agg(
+    # Collector rows repeat once per debt group; each role's pool counts once per sub-book.
+    roles = pools.select("month", "book", "sub_book", "role", "bonus_total").distinct()
+    role_pool = roles.groupBy("month", "book").agg(
         *[F.sum(F.when(F.col("role") == r, F.col("bonus_total"))).alias(f"{r.lower().replace(' ', '_')}_pool")
           for r in ROLES])
     j = (acc.join(F.broadcast(by_group), ["month", "book", "debt_group"], "left")

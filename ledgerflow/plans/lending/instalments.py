@@ -18,6 +18,7 @@ from ledgerflow.functions.dates import cycle_end, month_start
 from ledgerflow.operators.intervals import join_interval
 from ledgerflow.plans.lending import accounts as acct
 from ledgerflow.plans.lending import collections as col
+from ledgerflow.session import materialize
 
 INSTALMENT_PRODUCT = "INSTALMENT"
 DPD_FLAGS = (1, 5, 10, 30)
@@ -125,7 +126,7 @@ def indue_monitor(accounts: DataFrame, aging: DataFrame, invoices: DataFrame, pa
     """One row per converted card and loan invoice, conversions not yet billed included,
     with schedule, payments, promises, current card and loan buckets and the allocated
     team sorting last during the cycle; stamped the day before ``as_of``."""
-    status = instalment_payment_status(instalment_schedule(accounts, aging, invoices), payments)
+    status = materialize(instalment_payment_status(instalment_schedule(accounts, aging, invoices), payments))
     prom = term_promises(status, calls)
     team = _last_team(status.select("invoice_id", "card_account", "scheduled_date", "term_end"),
                       allocations, "card_account", "scheduled_date", "term_end")

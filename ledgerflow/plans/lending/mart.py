@@ -19,6 +19,7 @@ from ledgerflow.functions.dates import month_start
 from ledgerflow.functions.text import code_key
 from ledgerflow.operators.intervals import join_interval
 from ledgerflow.plans.lending import collections as col
+from ledgerflow.session import materialize
 
 HARD_CALL_FEED = "HARDCALL"
 CALL_FEED = "CALL"
@@ -88,8 +89,8 @@ def collections_mart(invoices: DataFrame, aging: DataFrame, accounts: DataFrame,
                      allocations: DataFrame, calls: DataFrame, holds: DataFrame,
                      as_of: dt.date = col.DEFAULT_AS_OF) -> DataFrame:
     """The 48-column mart of recent billing cycles (invoice month to customer group)."""
-    daily = col.daily_payment_split(payments)
-    cycles = col.classified_cycles(invoices, aging, accounts, payments, as_of)
+    daily = materialize(col.daily_payment_split(payments))
+    cycles = materialize(col.classified_cycles_from_daily(invoices, aging, accounts, daily, as_of))
     flags = cycle_allocation_flags(cycles, allocations, calls).drop("account", "invoice_month")
     hold = cycle_hold_flag(cycles, holds, accounts, as_of).select("invoice_id", "hold")
     vintage = col.cycle_score_vintage(cycles, accounts, as_of)

@@ -52,6 +52,18 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return path
 
 
+def materialize(df):
+    """Write an intermediate that several branches of a plan read to the shared
+    checkpoint folder and continue from the written copy.
+
+    Without this, every branch re-derives the intermediate from the source tables (the
+    plan is a tree, not a graph); with it, the work is done once, lineage restarts at
+    the written table, and a lost executor costs a re-read rather than a re-derivation.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh sub-folder of the shared checkpoint folder for an intermediate table."""
     import uuid
