@@ -56,16 +56,18 @@ def parse_ctime(c: str | Column) -> Column:
     else that does not fit gives NULL."""
     c = col_of(c)
     squeezed = F.regexp_replace(F.trim(c), r"\s+", " ")
-    pattern = r"^[A-Za-z]{3} ([A-Za-z]{3}) (\d{1,2}) (\d{2}):(\d{2}):(\d{2}) (\d{4})$"
+    shaped = F.regexp_like(squeezed, F.lit(r"^[A-Za-z]{3} [A-Za-z]{3} \d{1,2} \d{2}:\d{2}:\d{2} \d{4}$"))
+    words = F.split(squeezed, " ")
+    clock = F.split(F.get(words, 3), ":")
+    month = F.array_position(F.array(*[F.lit(m) for m in MONTH_ABBREVIATIONS]), F.upper(F.get(words, 1)))
 
-    def part(i: int) -> Column:
-        return F.regexp_extract(squeezed, pattern, i)
+    def num(c: Column) -> Column:
+        return c.try_cast("int")
 
-    month = F.array_position(F.array(*[F.lit(m) for m in MONTH_ABBREVIATIONS]), F.upper(part(1)))
     return F.when(
-        (part(1) != "") & (month > 0),
-        F.try_make_timestamp_ntz(part(6).cast("int"), month.cast("int"), part(2).cast("int"),
-                                 part(3).cast("int"), part(4).cast("int"), part(5).cast("int")))
+        shaped & (month > 0),
+        F.try_make_timestamp_ntz(num(F.get(words, 4)), month.cast("int"), num(F.get(words, 2)),
+                                 num(F.get(clock, 0)), num(F.get(clock, 1)), num(F.get(clock, 2))))
 
 
 # English month abbreviations, upper case, January first.

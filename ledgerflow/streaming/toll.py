@@ -46,25 +46,34 @@ RECORD_KEY = ["partition", "offset"]
 
 
 def parse_messages(messages: DataFrame) -> DataFrame:
-    """Typed event columns plus ``reason`` (NULL for a valid record)."""
-    fields = F.split(F.coalesce(F.col("value"), F.lit("")), ",", -1)
-    n = F.size(fields)
-    event_time = parse_ctime(fields.getItem(0))
-    vehicle_id = F.expr("try_cast(trim(split(coalesce(value, ''), ',', -1)[1]) AS INT)")
-    plaza_id = F.expr("try_cast(trim(split(coalesce(value, ''), ',', -1)[3]) AS SMALLINT)")
+    """Typed event columns plus ``reason`` (NULL for a valid record).
+
+    The parse is staged in projections (split, then typed fields, then the verdict) so
+    each field is computed once per record; folded into one expression, the time parse
+    would be re-evaluated in every branch that tests it.
+    """
+    split = messages.select("partition", "offset", "value",
+                            F.split(F.coalesce(F.col("value"), F.lit("")), ",", -1).alias("__f"))
+    typed = split.select(
+        "partition", "offset", "value", F.size("__f").alias("__n"),
+        parse_ctime(F.get("__f", 0)).alias("__t"),
+        F.trim(F.get("__f", 1)).try_cast("int").alias("__v"),
+        F.get("__f", 2).alias("__type"),
+        F.trim(F.get("__f", 3)).try_cast("smallint").alias("__p"))
     reason = (F.when(F.trim(F.coalesce(F.col("value"), F.lit(""))) == "", "empty")
-              .when(n != 4, "field_count")
-              .when(event_time.isNull(), "bad_time")
-              .when(vehicle_id.isNull(), "bad_vehicle_id")
-              .when(plaza_id.isNull(), "bad_plaza_id"))
-    valid = reason.isNull()
-    return messages.select(
+              .when(F.col("__n") != 4, "field_count")
+              .when(F.col("__t").isNull(), "bad_time")
+              .when(F.col("__v").isNull(), "bad_vehicle_id")
+              .when(F.col("__p").isNull(), "bad_plaza_id"))
+    judged = typed.select("*", reason.alias("reason"))
+    valid = F.col("reason").isNull()
+    return judged.select(
         "partition", "offset", "value",
-        F.when(valid, event_time).alias("event_time"),
-        F.when(valid, vehicle_id).alias("vehicle_id"),
-        F.when(valid, fields.getItem(2)).alias("vehicle_type"),
-        F.when(valid, plaza_id).alias("plaza_id"),
-        reason.alias("reason"))
+        F.when(valid, F.col("__t")).alias("event_time"),
+        F.when(valid, F.col("__v")).alias("vehicle_id"),
+        F.when(valid, F.col("__type")).alias("vehicle_type"),
+        F.when(valid, F.col("__p")).alias("plaza_id"),
+        "reason")
 
 
 def split_parsed(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
