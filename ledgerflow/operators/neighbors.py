@@ -65,8 +65,17 @@ def nearest_neighbours(queries: DataFrame, train: DataFrame, k: int, id_col: str
 
     ``queries``: (id, features array). ``train``: (id, features array, target).
     Returns (query_id, rank 1..k, train_id, distance, target). With ``self_first`` a
-    query row that is also a training row is its own first neighbour.
+    query row that is also a training row is its own first neighbour. Rows whose vector
+    is NULL, holds a NULL or has another length than the training vectors cannot be
+    measured and are left out (training rows also need a target).
     """
+    usable = F.col(vec_col).isNotNull() & ~F.exists(vec_col, lambda x: x.isNull())
+    train = train.where(usable & F.col(target_col).isNotNull())
+    dim = train.select(F.max(F.size(vec_col))).first()[0]
+    if dim is None:
+        return queries.sparkSession.createDataFrame([], NEIGHBOUR_SCHEMA)
+    train = train.where(F.size(vec_col) == dim)
+    queries = queries.where(usable & (F.size(vec_col) == dim))
     n_q = queries.count()
     n_t = train.count()
     q_blocks = max(1, math.ceil(n_q / QUERY_BLOCK_ROWS))

@@ -1,0 +1,90 @@
+"""Named sheets of many ``.xlsx`` workbooks as rows.
+
+A workbook is a zip of XML parts. ``binaryFile`` gives one row per workbook and a pandas
+step per batch on the executors reads the named sheet with the standard library, so
+many workbooks are read in parallel and none passes through the Spark driver. Cells come
+back as text (shared strings resolved, numbers as written); the first row can name the
+columns.
+"""
+
+from __future__ import annotations
+
+import io
+import re
+import zipfile
+from collections.abc import Iterator, Sequence
+from xml.etree import ElementTree as ET
+
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+_NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main",
+       "r": "http://schemas.openxmlformats.org/officeDocument/2006/relationships",
+       "p": "http://schemas.openxmlformats.org/package/2006/relationships"}
+
+ROW_SCHEMA = T.StructType([
+    T.StructField("workbook", T.StringType()),
+    T.StructField("row", T.IntegerType()),
+    T.StructField("cells", T.ArrayType(T.StringType())),
+])
+
+
+def _column_index(ref: str) -> int:
+    letters = re.match(r"[A-Z]+", ref).group(0)
+    n = 0
+    for ch in letters:
+        n = n * 26 + (ord(ch) - 64)
+    return n - 1
+
+
+def _sheet_rows(data: bytes, sheet: str) -> list[tuple[int, list[str | None]]]:
+    with zipfile.ZipFile(io.BytesIO(data)) as z:
+        wb = ET.fromstring(z.read("xl/workbook.xml"))
+        rid = next((s.get(f"{{{_NS['r']}}}id") for s in wb.iter(f"{{{_NS['m']}}}sheet") if s.get("name") == sheet), None)
+        if rid is None:
+            return []
+        rels = ET.fromstring(z.read("xl/_rels/workbook.xml.rels"))
+        target = next(r.get("Target") for r in rels.iter(f"{{{_NS['p']}}}Relationship") if r.get("Id") == rid)
+        path = target.lstrip("/") if target.startswith("/") else f"xl/{target}"
+        shared: list[str] = []
+        if "xl/sharedStrings.xml" in z.namelist():
+            for si in ET.fromstring(z.read("xl/sharedStrings.xml")).iter(f"{{{_NS['m']}}}si"):
+                shared.append("".join(t.text or "" for t in si.iter(f"{{{_NS['m']}}}t")))
+        out = []
+        for row in ET.fromstring(z.read(path)).iter(f"{{{_NS['m']}}}row"):
+            cells: dict[int, str | None] = {}
+            for c in row.iter(f"{{{_NS['m']}}}c"):
+                v = c.find("m:v", _NS)
+                kind = c.get("t")
+                if kind == "inlineStr":
+                    text = "".join(t.text or "" for t in c.iter(f"{{{_NS['m']}}}t"))
+                elif v is None:
+                    text = None
+                elif kind == "s":
+                    text = shared[int(v.text)]
+                else:
+                    text = v.text
+                cells[_column_index(c.get("r"))] = text
+            width = max(cells) + 1 if cells else 0
+            out.append((int(row.get("r")), [cells.get(i) for i in range(width)]))
+        return out
+
+
+def scan_workbooks(spark: SparkSession, glob: str, sheet: str) -> DataFrame:
+    """(workbook, row, cells) for every row of the named sheet in each workbook."""
+    raw = spark.read.format("binaryFile").load(glob).select("path", "content")
+
+    def expand(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for b in batches:
+            rows = [(p, r, cells) for p, c in zip(b["path"], b["content"]) for r, cells in _sheet_rows(bytes(c), sheet)]
+            yield pd.DataFrame(rows, columns=["workbook", "row", "cells"])
+
+    return raw.mapInPandas(expand, ROW_SCHEMA)
+
+
+def sheet_table(rows: DataFrame, names: Sequence[str], header_rows: int = 1) -> DataFrame:
+    """Name the cells by position, skipping each workbook's header rows."""
+    body = rows.where(F.col("row") > header_rows)
+    return body.select("workbook", "row", *[F.get("cells", i).alias(n) for i, n in enumerate(names)])

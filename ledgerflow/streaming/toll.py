@@ -114,6 +114,17 @@ def message_stream(spark: SparkSession, folder: str, file_filter: str | None = N
     return reader.parquet(folder)
 
 
+def kafka_message_stream(spark: SparkSession, bootstrap_servers: str, topic: str,
+                         starting_offsets: str = "earliest") -> DataFrame:
+    """The topic read with Spark's Kafka source (needs the Kafka connector on the
+    classpath), in the same columns as the file source: value decoded as UTF-8 text and
+    the broker timestamp without zone."""
+    raw = (spark.readStream.format("kafka").option("kafka.bootstrap.servers", bootstrap_servers)
+           .option("subscribe", topic).option("startingOffsets", starting_offsets).load())
+    return raw.select("topic", "partition", "offset", F.col("timestamp").cast("timestamp_ntz").alias("timestamp"),
+                      F.col("value").cast("string").alias("value"))
+
+
 def start_toll_ingest(spark: SparkSession, folder: str, events_path: str, rejects_path: str,
                       checkpoint_path: str, file_filter: str | None = None,
                       available_now: bool = True,

@@ -137,3 +137,53 @@ def test_pandas_udf_from_sql(spark):
     spark.createDataFrame([(100.0,), (None,)], "w double").createOrReplaceTempView("weights")
     got = [r[0] for r in spark.sql("SELECT scale_series(w, 0.45) FROM weights").collect()]
     assert abs(got[0] - 45.0) < 1e-4 and (got[1] is None or got[1] != got[1])
+
+
+def _write_xlsx(path, sheets):
+    """A minimal workbook written with the standard library (made-up content)."""
+    ns = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
+    rel = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
+    strings, index = [], {}
+
+    def sid(s):
+        if s not in index:
+            index[s] = len(strings)
+            strings.append(s)
+        return index[s]
+
+    with zipfile.ZipFile(path, "w") as z:
+        wb = "".join(f'<sheet name="{n}" sheetId="{i + 1}" r:id="rId{i + 1}"/>' for i, n in enumerate(sheets))
+        z.writestr("xl/workbook.xml", f'<workbook xmlns="{ns}" xmlns:r="{rel}"><sheets>{wb}</sheets></workbook>')
+        rels = "".join(f'<Relationship Id="rId{i + 1}" Type="x" Target="worksheets/sheet{i + 1}.xml"/>'
+                       for i in range(len(sheets)))
+        z.writestr("xl/_rels/workbook.xml.rels",
+                   f'<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships">{rels}</Relationships>')
+        for i, (name, rows) in enumerate(sheets.items()):
+            xml_rows = []
+            for r, values in enumerate(rows, start=1):
+                cells = []
+                for c, v in enumerate(values):
+                    ref = f"{chr(65 + c)}{r}"
+                    if v is None:
+                        continue
+                    if isinstance(v, str):
+                        cells.append(f'<c r="{ref}" t="s"><v>{sid(v)}</v></c>')
+                    else:
+                        cells.append(f'<c r="{ref}"><v>{v}</v></c>')
+                xml_rows.append(f'<row r="{r}">{"".join(cells)}</row>')
+            z.writestr(f"xl/worksheets/sheet{i + 1}.xml", f'<worksheet xmlns="{ns}"><sheetData>{"".join(xml_rows)}</sheetData></worksheet>')
+        sst = "".join(f"<si><t>{s}</t></si>" for s in strings)
+        z.writestr("xl/sharedStrings.xml", f'<sst xmlns="{ns}">{sst}</sst>')
+
+
+def test_scan_workbooks_reads_named_sheet(spark):
+    from ledgerflow.sources import workbooks
+
+    root = tempfile.mkdtemp(prefix="books-")
+    _write_xlsx(os.path.join(root, "a.xlsx"), {"Policy": [["policy", "result"], ["P1", "ok"], ["P2", None, "x"]],
+                                               "Agent": [["agent"], ["A1"]]})
+    _write_xlsx(os.path.join(root, "b.xlsx"), {"Policy": [["policy", "result"], ["P3", 7]]})
+    rows = workbooks.scan_workbooks(spark, os.path.join(root, "*.xlsx"), "Policy")
+    got = sorted((os.path.basename(r.workbook), r.policy, r.result)
+                 for r in workbooks.sheet_table(rows, ["policy", "result"]).collect())
+    assert got == [("a.xlsx", "P1", "ok"), ("a.xlsx", "P2", None), ("b.xlsx", "P3", "7")]
