@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ledgerflow.jobs import lending
 from ledgerflow.plans.lending import accounts
 from ledgerflow.plans.lending import accounts_sql as ref
+from ledgerflow.plans.lending import mart_sql as mart_ref
 from ledgerflow.sources.tables import read_table
 from tests.helpers import assert_same_rows, run_sql
 
@@ -23,6 +24,8 @@ CASES = [
     (lending.cycle_risk_segment, ref.CYCLE_RISK_SEGMENT_SQL),
     (lending.cycle_rollback_flags, ref.CYCLE_ROLLBACK_FLAGS_SQL),
     (lending.cycle_score_vintage, ref.CYCLE_SCORE_VINTAGE_SQL),
+    (lending.cycle_allocation_flags, mart_ref.CYCLE_ALLOCATION_FLAGS_SQL),
+    (lending.instalment_schedule, mart_ref.INSTALMENT_SCHEDULE_SQL),
 ]
 
 
