@@ -87,9 +87,11 @@ MART_COLUMNS = (
 
 def collections_mart(invoices: DataFrame, aging: DataFrame, accounts: DataFrame, payments: DataFrame,
                      allocations: DataFrame, calls: DataFrame, holds: DataFrame,
-                     as_of: dt.date = col.DEFAULT_AS_OF) -> DataFrame:
-    """The 48-column mart of recent billing cycles (invoice month to customer group)."""
-    daily = materialize(col.daily_payment_split(payments))
+                     as_of: dt.date = col.DEFAULT_AS_OF, daily: DataFrame | None = None) -> DataFrame:
+    """The 48-column mart of recent billing cycles (invoice month to customer group).
+    ``daily`` takes daily payment totals already computed (they do not depend on
+    ``as_of``), so successive refreshes can share them."""
+    daily = daily if daily is not None else materialize(col.daily_payment_split(payments))
     cycles = materialize(col.classified_cycles_from_daily(invoices, aging, accounts, daily, as_of))
     flags = cycle_allocation_flags(cycles, allocations, calls).drop("account", "invoice_month")
     hold = cycle_hold_flag(cycles, holds, accounts, as_of).select("invoice_id", "hold")
