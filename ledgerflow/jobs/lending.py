@@ -108,7 +108,7 @@ def account_state_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
         batch = aging.where(F.trunc("day", "month") == F.lit(m))
         merged = accounts.upsert_state(state, batch)
         path = f"{root}/version={i:04d}"
-        merged.write.mode("overwrite").parquet(path)
+        merged.write.mode("errorifexists").parquet(path)
         state = spark.read.parquet(path)
     cols = ["account", "last_day", *accounts.STATE_COLUMNS]
     if state is None:

@@ -1,8 +1,8 @@
-"""Table writes: overwrite, stamped append, insert of absent keys, update by key, and
-SQL over a registered view.
+"""Table writes: replace by new version, stamped append, insert of absent keys, update
+by key, and SQL over a registered view.
 
-Writes never delete what they did not make: key-based upserts and window refreshes
-write a new table version instead of rewriting files in place.
+Writes never delete anything: replacing a table writes its next version and records it
+in the table's append-only version log, and appends check keys against what is stored.
 """
 
 from __future__ import annotations
@@ -15,12 +15,34 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def write_overwrite(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Replace the table at ``path`` (a fresh path, or one this job owns)."""
-    w = df.write.mode("overwrite")
+def current_version(spark: SparkSession, table_root: str) -> int:
+    """The latest version recorded under ``table_root`` (0 when none)."""
+    try:
+        v = spark.read.json(f"{table_root}/_versions").agg(F.max("version")).first()[0]
+    except AnalysisException:
+        return 0
+    return int(v or 0)
+
+
+def replace_table(df: DataFrame, table_root: str, partition_by: Sequence[str] = ()) -> int:
+    """Replace a table by writing ``df`` as its next version; readers of
+    ``read_current`` switch once the version is recorded. Returns the version."""
+    spark = df.sparkSession
+    nxt = current_version(spark, table_root) + 1
+    w = df.write.mode("errorifexists")
     if partition_by:
         w = w.partitionBy(*partition_by)
-    w.parquet(path)
+    w.parquet(f"{table_root}/version={nxt:06d}")
+    spark.createDataFrame([(nxt,)], "version int").coalesce(1).write.mode("append").json(f"{table_root}/_versions")
+    return nxt
+
+
+def read_current(spark: SparkSession, table_root: str) -> DataFrame:
+    """The table's latest recorded version."""
+    v = current_version(spark, table_root)
+    if not v:
+        raise FileNotFoundError(f"no version recorded under {table_root}")
+    return spark.read.parquet(f"{table_root}/version={v:06d}")
 
 
 def append_stamped(df: DataFrame, path: str, stamp_col: str, stamp: Any) -> None:

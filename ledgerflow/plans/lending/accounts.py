@@ -93,8 +93,8 @@ def validate_payments(payments: DataFrame) -> DataFrame:
 def write_validated_payments(validated: DataFrame, clean_path: str, quarantine_path: str) -> None:
     """Good rows to the clean payments table, bad rows with their reason to quarantine."""
     validated.where(F.col("bad_reason").isNull()).drop("bad_reason") \
-        .write.mode("overwrite").parquet(clean_path)
-    validated.where(F.col("bad_reason").isNotNull()).write.mode("overwrite").parquet(quarantine_path)
+        .write.mode("errorifexists").parquet(clean_path)
+    validated.where(F.col("bad_reason").isNotNull()).write.mode("errorifexists").parquet(quarantine_path)
 
 
 def page_rows(df: DataFrame, order: Sequence[str], skip: int, size: int) -> DataFrame:

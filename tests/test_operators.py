@@ -125,6 +125,10 @@ def test_sinks(spark):
     assert sorted(tuple(r) for r in upd.collect()) == [(1, "a"), (2, "b"), (3, "C")]
     sinks.append_stamped(rows, os.path.join(root, "s"), "load_date", D(2024, 4, 1))
     assert spark.read.parquet(os.path.join(root, "s")).where("load_date = date'2024-04-01'").count() == 3
+    table = os.path.join(root, "replaced")
+    assert sinks.replace_table(rows, table) == 1
+    assert sinks.replace_table(rows.where("id = 1"), table) == 2
+    assert [tuple(r) for r in sinks.read_current(spark, table).collect()] == [(1, "a")]
     q = sinks.sql_over_view(rows, "small_rows", "SELECT COUNT(*) AS n FROM small_rows WHERE id >= :k", {"k": 2})
     assert q.first().n == 2
     snaps = spark.createDataFrame([(D(2024, 1, 15),), (D(2024, 1, 31),), (D(2024, 2, 15),)], "cutoff date")
