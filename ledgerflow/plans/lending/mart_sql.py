@@ -3,6 +3,7 @@ term schedule."""
 
 from ledgerflow.plans.lending.accounts import INSTALMENT_TERMS
 from ledgerflow.plans.lending.accounts_sql import cycle_base_cte
+from ledgerflow.plans.lending.collections import EXCLUDED_MERCHANTS
 
 _TERMS = " ".join(f"WHEN s.overdraft BETWEEN {lo} AND {hi} THEN {t}" for lo, hi, t in INSTALMENT_TERMS)
 
@@ -39,7 +40,7 @@ def _billing(y: str, m: str, d: str) -> str:
     return f"least(CAST({first} + ({d} - 1) * INTERVAL 1 DAY AS DATE), last_day({first}))"
 
 
-INSTALMENT_SCHEDULE_SQL = f"""
+INSTALMENT_SCHEDULE_CTE = f"""
 WITH ag AS (SELECT DISTINCT account, day, overdraft, aging_bucket FROM aging_daily),
 conv AS (
   SELECT c.account AS card_account, o.account AS loan_account, o.customer_id, o.open_date AS loan_open_date,
@@ -55,7 +56,8 @@ t AS (
          row_number() OVER (PARTITION BY conv.loan_account ORDER BY inv.invoice_date, inv.invoice_id) AS term_no
   FROM conv JOIN inv ON inv.account = conv.loan_account
 ),
-f AS (SELECT *, first_value(mad) OVER (PARTITION BY loan_account ORDER BY term_no) AS first_mad FROM t)
+f AS (SELECT *, first_value(mad) OVER (PARTITION BY loan_account ORDER BY term_no) AS first_mad FROM t),
+sched AS (
 SELECT card_account, loan_account, customer_id, loan_open_date, balance, term_count, bucket_at_conversion, term_no,
   invoice_id, invoice_date, due_date,
   CASE WHEN billing_day IS NOT NULL
@@ -66,4 +68,36 @@ SELECT card_account, loan_account, customer_id, loan_open_date, balance, term_co
   mad,
   CAST(CASE WHEN coalesce(first_mad, 0) = 0 THEN CAST(balance / term_count AS DECIMAL(18,2)) ELSE mad END
        AS DECIMAL(18,2)) AS committed_amount
-FROM f"""
+FROM f
+)"""
+
+INSTALMENT_SCHEDULE_SQL = INSTALMENT_SCHEDULE_CTE + "\nSELECT * FROM sched"
+
+_EXCLUDED = ", ".join(f"'{m}'" for m in EXCLUDED_MERCHANTS)
+
+# Per term: successful payments (channel recorded or not) inside the term's cycle.
+INSTALMENT_PAYMENT_STATUS_SQL = INSTALMENT_SCHEDULE_CTE + f""",
+pay AS (
+  SELECT account, day, SUM(amount) AS total
+  FROM (SELECT DISTINCT * FROM payments
+        WHERE is_successful AND (merchant IS NULL OR merchant NOT IN ({_EXCLUDED})))
+  GROUP BY 1, 2
+),
+terms AS (SELECT *, CAST(scheduled_date + INTERVAL 1 MONTH - INTERVAL 1 DAY AS DATE) AS term_end FROM sched),
+paid AS (
+  SELECT tm.invoice_id, SUM(p.total) AS paid, MAX(p.day) AS last_payment_date
+  FROM terms tm JOIN pay p ON p.account = tm.loan_account AND p.day BETWEEN tm.scheduled_date AND tm.term_end
+  GROUP BY 1
+),
+j AS (
+  SELECT terms.*, CAST(coalesce(paid.paid, 0) AS DECIMAL(28,2)) AS paid, paid.last_payment_date,
+         CAST(paid.last_payment_date - terms.invoice_date AS INTEGER) AS days_past_due
+  FROM terms LEFT JOIN paid ON paid.invoice_id = terms.invoice_id
+)
+SELECT *, CASE WHEN paid >= round(committed_amount, 0) THEN 'FULL' WHEN paid > 0 THEN 'PARTIAL' ELSE 'UNPAID' END
+          AS payment_status,
+  CAST(coalesce(days_past_due >= 1, FALSE) AS INTEGER) AS dpd_1,
+  CAST(coalesce(days_past_due >= 5, FALSE) AS INTEGER) AS dpd_5,
+  CAST(coalesce(days_past_due >= 10, FALSE) AS INTEGER) AS dpd_10,
+  CAST(coalesce(days_past_due >= 30, FALSE) AS INTEGER) AS dpd_30
+FROM j"""
