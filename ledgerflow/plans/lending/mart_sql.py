@@ -76,7 +76,7 @@ INSTALMENT_SCHEDULE_SQL = INSTALMENT_SCHEDULE_CTE + "\nSELECT * FROM sched"
 _EXCLUDED = ", ".join(f"'{m}'" for m in EXCLUDED_MERCHANTS)
 
 # Per term: successful payments (channel recorded or not) inside the term's cycle.
-INSTALMENT_PAYMENT_STATUS_SQL = INSTALMENT_SCHEDULE_CTE + f""",
+INSTALMENT_STATUS_CTE = INSTALMENT_SCHEDULE_CTE + f""",
 pay AS (
   SELECT account, day, SUM(amount) AS total
   FROM (SELECT DISTINCT * FROM payments
@@ -93,7 +93,9 @@ j AS (
   SELECT terms.*, CAST(coalesce(paid.paid, 0) AS DECIMAL(28,2)) AS paid, paid.last_payment_date,
          CAST(paid.last_payment_date - terms.invoice_date AS INTEGER) AS days_past_due
   FROM terms LEFT JOIN paid ON paid.invoice_id = terms.invoice_id
-)
+)"""
+
+INSTALMENT_PAYMENT_STATUS_SQL = INSTALMENT_STATUS_CTE + """
 SELECT *, CASE WHEN paid >= round(committed_amount, 0) THEN 'FULL' WHEN paid > 0 THEN 'PARTIAL' ELSE 'UNPAID' END
           AS payment_status,
   CAST(coalesce(days_past_due >= 1, FALSE) AS INTEGER) AS dpd_1,
@@ -101,3 +103,28 @@ SELECT *, CASE WHEN paid >= round(committed_amount, 0) THEN 'FULL' WHEN paid > 0
   CAST(coalesce(days_past_due >= 10, FALSE) AS INTEGER) AS dpd_10,
   CAST(coalesce(days_past_due >= 30, FALSE) AS INTEGER) AS dpd_30
 FROM j"""
+
+# Per converted card: paid so far over the converted balance, roll-back, worst loan DPD.
+CONVERSION_RECOVERY_SQL = INSTALMENT_STATUS_CTE + """,
+now AS (SELECT DISTINCT account, aging_bucket FROM aging_daily WHERE day = (SELECT MAX(day) FROM aging_daily)),
+worst AS (SELECT account, MAX(days_past_due) AS worst_dpd FROM aging_daily GROUP BY account),
+card AS (
+  SELECT conv.card_account, conv.loan_account, conv.balance, now.aging_bucket AS card_bucket_now,
+         coalesce(SUM(j.paid), 0) AS paid
+  FROM conv LEFT JOIN j ON j.card_account = conv.card_account AND j.loan_account = conv.loan_account
+  LEFT JOIN now ON now.account = conv.card_account
+  GROUP BY 1, 2, 3, 4
+),
+r AS (
+  SELECT card.*, worst.worst_dpd,
+         CASE WHEN coalesce(balance, 0) = 0 THEN NULL ELSE CAST(paid AS DOUBLE) / CAST(balance AS DOUBLE) END AS ratio
+  FROM card LEFT JOIN worst ON worst.account = card.loan_account
+)
+SELECT card_account, loan_account, balance, CAST(paid AS DECIMAL(28,2)) AS paid, round(ratio, 4) AS recovery_ratio,
+  CAST(coalesce(ratio >= 1, FALSE) AS INTEGER) AS full_recovery,
+  CAST(coalesce(ratio >= 1, FALSE) AND card_bucket_now = '1a1' AS INTEGER) AS rolled_back,
+  worst_dpd,
+  CAST(coalesce(worst_dpd >= 1, FALSE) AS INTEGER) AS worst_dpd_1,
+  CAST(coalesce(worst_dpd >= 10, FALSE) AS INTEGER) AS worst_dpd_10,
+  CAST(coalesce(worst_dpd >= 30, FALSE) AS INTEGER) AS worst_dpd_30
+FROM r"""

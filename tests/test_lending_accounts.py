@@ -27,6 +27,7 @@ CASES = [
     (lending.cycle_allocation_flags, mart_ref.CYCLE_ALLOCATION_FLAGS_SQL),
     (lending.instalment_schedule, mart_ref.INSTALMENT_SCHEDULE_SQL),
     (lending.instalment_payment_status, mart_ref.INSTALMENT_PAYMENT_STATUS_SQL),
+    (lending.conversion_recovery, mart_ref.CONVERSION_RECOVERY_SQL),
 ]
 
 
