@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.plans.lending import accounts, allocations, instalments, mart
+from ledgerflow.plans.lending import accounts, allocations, costs, instalments, mart
 from ledgerflow.plans.lending import collections as col
 from ledgerflow.session import scratch_path
 from ledgerflow.sources.tables import read_table, tables
@@ -133,6 +133,10 @@ def allocation_priority_union(spark: SparkSession, tables_dir: str) -> DataFrame
     return allocations.allocation_priority_union(tables(spark, tables_dir)("allocations"))
 
 
+def normalize_books(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return costs.normalize_books(tables(spark, tables_dir)("allocations"))
+
+
 def cycle_allocation_flags(spark: SparkSession, tables_dir: str,
                            as_of: dt.date = col.DEFAULT_AS_OF) -> DataFrame:
     t = tables(spark, tables_dir)

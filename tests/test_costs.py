@@ -23,6 +23,15 @@ def test_book_rules(spark):
                    ("HARD CALL", "EARLY"), ("LEGAL", "AGENCY"), ("EARLY CALL", "HARD CALL"), ("CIC", "CIC")]
 
 
+def test_books_match_reference_sql(spark, tables_dir):
+    from ledgerflow.plans.lending.costs_sql import NORMALIZE_BOOKS_SQL
+    from ledgerflow.sources.tables import read_table
+    from tests.helpers import assert_same_rows, run_sql
+
+    got = costs.normalize_books(read_table(spark, tables_dir, "allocations"))
+    assert_same_rows(got, run_sql(tables_dir, NORMALIZE_BOOKS_SQL))
+
+
 def test_pro_rata_shares_add_up_to_pools(spark):
     pays = spark.createDataFrame(
         [(M2, "a", "LATE CALL", "3", 100.0), (M2, "b", "LATE CALL", "3", 300.0), (M2, "c", "LATE CALL", "4", 0.0),
