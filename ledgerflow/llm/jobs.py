@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerflow.llm.language_id import label_languages, train
 from ledgerflow.llm.packing import pack_documents
 from ledgerflow.llm.quality_votes import judge_quality
 from ledgerflow.llm.sharding import shuffle_into_shards
@@ -62,3 +63,16 @@ def pack_all_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_table(spark, tables_dir, "documents")
     return pack_documents(docs, "doc_id", tokenizer_path()).select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def label_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predicted language of every document; a third of them, by checksum, is never learned from."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1, F.lit(False))
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text", "lang", held_out.alias("held_out"))
+    model = train(docs.where("NOT held_out"), "text", "lang", hash_share("doc_id"))
+    return label_languages(docs, model).select("doc_id", "held_out", "lang_pred", "score")
+
+
+def hash_share(column: str) -> Column:
+    """A number from 0 up to 1 that the column's value fixes."""
+    return F.pmod(F.xxhash64(column), F.lit(1 << 30)) / (1 << 30)
