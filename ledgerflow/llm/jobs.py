@@ -7,6 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerflow.llm.extraction import extract_articles
 from ledgerflow.llm.language_id import label_languages, train
 from ledgerflow.llm.packing import pack_documents
 from ledgerflow.llm.quality_votes import judge_quality
@@ -76,3 +77,9 @@ def label_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def hash_share(column: str) -> Column:
     """A number from 0 up to 1 that the column's value fixes."""
     return F.pmod(F.xxhash64(column), F.lit(1 << 30)) / (1 << 30)
+
+
+def extract_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Article text of every stored page."""
+    pages = read_table(spark, tables_dir, "pages").select("page_id", "url", "html")
+    return extract_articles(pages).select("page_id", "url", "text", "n_chars")
