@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.llm.extraction import extract_articles
 from ledgerflow.llm.language_id import label_languages, train
+from ledgerflow.llm.mixing import domain_posteriors, mixing_rates, train_classifier, whole_copies
 from ledgerflow.llm.packing import pack_documents
 from ledgerflow.llm.quality_votes import judge_quality
 from ledgerflow.llm.sharding import shuffle_into_shards
@@ -18,6 +19,8 @@ from ledgerflow.sources.tables import read_table
 SHARDS = 8
 URL_RULES = [Rule("block", "net/"), Rule("allow", "example.net/en/"), Rule("block", "example.com/de/"),
              Rule("allow", "org/fr/")]
+#: Shares of the mixed tokens. Domains are what the labels tell apart.
+DOMAIN_TARGETS = {"good": 0.90, "poor": 0.08, "toxic": 0.02}
 TOKENIZER = "word_bpe_49k.json"
 
 
@@ -83,3 +86,24 @@ def extract_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Article text of every stored page."""
     pages = read_table(spark, tables_dir, "pages").select("page_id", "url", "html")
     return extract_articles(pages).select("page_id", "url", "text", "n_chars")
+
+
+def labelled_domains(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Documents that have a label, with their domain: toxic, else poor or good by quality."""
+    one = labels.where("doc_id IS NOT NULL").groupBy("doc_id").agg(
+        F.max("toxic").alias("toxic"), F.min("quality").alias("quality"))
+    domain = F.when(F.col("toxic") == 1, "toxic").when(F.col("quality") == 0, "poor").when(F.col("quality") == 1, "good")
+    return docs.select("doc_id", "text").join(one.select("doc_id", domain.alias("domain")), "doc_id")
+
+
+def mix_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often every document should be seen for the domains to meet their target shares."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    model = train_classifier(labelled_domains(docs, read_table(spark, tables_dir, "labels")), "text", "domain",
+                             hash_share("doc_id"))
+    if model is None:
+        raise ValueError("no document has a label to learn domains from")
+    mixed = mixing_rates(domain_posteriors(docs, model).drop("text"), model.domains, DOMAIN_TARGETS)
+    return mixed.select(
+        "doc_id", "n_tokens", *[F.get("posteriors", F.lit(i)).alias(f"p_{d}") for i, d in enumerate(model.domains)],
+        "rate", whole_copies(F.col("rate"), hash_share("doc_id")).alias("copies"))
