@@ -9,11 +9,14 @@ from pyspark.sql import functions as F
 
 from ledgerflow.llm.extraction import extract_articles
 from ledgerflow.llm.language_id import label_languages, train
+from ledgerflow.llm.line_runs import drop_repeated_runs
 from ledgerflow.llm.mixing import domain_posteriors, mixing_rates, train_classifier, whole_copies
+from ledgerflow.llm.near_duplicates import near_duplicates
 from ledgerflow.llm.packing import pack_documents
 from ledgerflow.llm.quality_votes import judge_quality
 from ledgerflow.llm.sharding import shuffle_into_shards
 from ledgerflow.llm.url_reputation import Rule, judge_urls, with_host_and_path
+from ledgerflow.llm.vector_search import nearest_vectors
 from ledgerflow.sources.tables import read_table
 
 SHARDS = 8
@@ -21,6 +24,8 @@ URL_RULES = [Rule("block", "net/"), Rule("allow", "example.net/en/"), Rule("bloc
              Rule("allow", "org/fr/")]
 #: Shares of the mixed tokens. Domains are what the labels tell apart.
 DOMAIN_TARGETS = {"good": 0.90, "poor": 0.08, "toxic": 0.02}
+#: Length of the stored embeddings, and one in how many is a query.
+VECTOR_SIZE, QUERY_EVERY = 64, 50
 TOKENIZER = "word_bpe_49k.json"
 
 
@@ -107,3 +112,22 @@ def mix_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mixed.select(
         "doc_id", "n_tokens", *[F.get("posteriors", F.lit(i)).alias(f"p_{d}") for i, d in enumerate(model.domains)],
         "rate", whole_copies(F.col("rate"), hash_share("doc_id")).alias("copies"))
+
+
+def group_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Group of near duplicates of every document; one document of each group is kept."""
+    found = near_duplicates(read_table(spark, tables_dir, "documents"))
+    return found.select(F.col("doc").alias("doc_id"), "n_shingles", "component_id",
+                        F.col("doc").eqNullSafe(F.col("component_id")).alias("kept"))
+
+
+def drop_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the line runs that earlier documents already had."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    return drop_repeated_runs(docs).select("doc_id", "text", "lines_dropped")
+
+
+def search_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth stored embedding."""
+    vectors = read_table(spark, tables_dir, "embeddings")
+    return nearest_vectors(vectors, "vec_id", "embedding", F.col("vec_id") % QUERY_EVERY == 0, VECTOR_SIZE)
