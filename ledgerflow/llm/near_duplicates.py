@@ -23,8 +23,11 @@ from ledgerflow.session import materialize
 #: A band is four registers, which one long holds.
 BAND = 4
 BANDS = REGISTERS // BAND
-#: How far an estimate may lie below the wanted similarity: five standard deviations.
-MARGIN = 0.16
+#: How far an estimate may lie below the wanted similarity: five standard deviations for the
+#: pairs that hold a group together, three for the many looked at across groups.
+MARGIN, CROSS_MARGIN = 0.16, 0.1
+#: A bucket's members are compared in shares of about this many, each a task's work of its own.
+SHARE = 128
 
 
 def sketch_texts(docs: DataFrame, key: str, text: str) -> DataFrame:
@@ -55,8 +58,8 @@ def _equal_registers(a: pd.Series, b: pd.Series) -> np.ndarray:
     return (one == two).sum(1)
 
 
-def _confirmed(pairs: DataFrame, classes: DataFrame, docs: DataFrame, key: str, text: str, similarity: int) -> DataFrame:
-    """Of candidate pairs of classes, those whose full sets are similar enough."""
+def _likely(pairs: DataFrame, classes: DataFrame, similarity: int) -> DataFrame:
+    """Of pairs of classes, those whose sketches leave them a chance."""
     def likely(batches: Iterator[tuple[pd.Series, pd.Series, pd.Series, pd.Series]]) -> Iterator[pd.Series]:
         for bands_a, bands_b, n_a, n_b in batches:
             if not len(n_a):
@@ -66,6 +69,15 @@ def _confirmed(pairs: DataFrame, classes: DataFrame, docs: DataFrame, key: str,
             fits = 100 * np.minimum(n_a, n_b) >= similarity * np.maximum(n_a, n_b)
             yield pd.Series((near >= similarity / 100 - MARGIN) & fits)
 
+    def side(name: str, *columns: str) -> DataFrame:
+        return classes.select(F.col("node").alias(name), *[F.col(c).alias(f"{c}_{name}") for c in columns])
+
+    sketched = pairs.join(side("a", "bands", "n"), "a").join(side("b", "bands", "n"), "b")
+    return sketched.where(F.pandas_udf(likely, "boolean")("bands_a", "bands_b", "n_a", "n_b")).select("a", "b")
+
+
+def _confirmed(pairs: DataFrame, classes: DataFrame, docs: DataFrame, key: str, text: str, similarity: int) -> DataFrame:
+    """Of candidate pairs of classes, those whose full sets are similar enough."""
     def similar(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
         known: dict[str, np.ndarray] = {}
         for left, right in batches:
@@ -78,11 +90,7 @@ def _confirmed(pairs: DataFrame, classes: DataFrame, docs: DataFrame, key: str,
                 out.append(100 * shared >= similarity * (len(one) + len(two) - shared))
             yield pd.Series(out, dtype=bool)
 
-    def side(name: str, *columns: str) -> DataFrame:
-        return classes.select(F.col("node").alias(name), *[F.col(c).alias(f"{c}_{name}") for c in columns])
-
-    sketched = pairs.join(side("a", "bands", "n"), "a").join(side("b", "bands", "n"), "b")
-    hopeful = materialize(sketched.where(F.pandas_udf(likely, "boolean")("bands_a", "bands_b", "n_a", "n_b")).select("a", "b"))
+    hopeful = materialize(pairs)
     needed = hopeful.select(F.col("a").alias("node")).unionAll(hopeful.select(F.col("b").alias("node"))).distinct()
     wanted = needed.join(classes.select("node", "doc", "checksum"), "node")
     whole = docs.select(F.col(key).alias("__doc"), F.xxhash64(text).alias("__sum"), F.col(text).alias("body"))
@@ -97,6 +105,17 @@ def _first_shared_band(a: Column, b: Column) -> Column:
     return F.array_position(F.zip_with(a, b, lambda x, y: x == y), True)
 
 
+def _looks_similar(a: Column, b: Column, similarity: int) -> Column:
+    """The estimate of :func:`estimated_similarity` as an expression, for pairs across groups."""
+    def equal(x: Column, y: Column) -> Column:
+        differs = x.bitwiseXOR(y)
+        return sum((F.when(F.shiftrightunsigned(differs, 16 * i).bitwiseAND(F.lit(0xFFFF)) == 0, 1).otherwise(0)
+                    for i in range(BAND)), F.lit(0))
+
+    matches = F.aggregate(F.zip_with(a, b, equal), F.lit(0), lambda total, x: total + x)
+    return matches >= REGISTERS * (similarity / 100 - CROSS_MARGIN)
+
+
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", similarity: int = 85) -> DataFrame:
     """Find each document's group of near duplicates.
 
@@ -117,18 +136,22 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", si
               .where("size > 1").select("slot", "value", F.col("lead.node").alias("lead")))
     members = materialize(banded.join(shared, ["slot", "value"]))
     led = members.where("node <> lead").select(F.col("lead").alias("a"), F.col("node").alias("b")).distinct()
-    links = materialize(_confirmed(led, classes, docs, key, text, similarity))
+    links = materialize(_confirmed(_likely(led, classes, similarity), classes, docs, key, text, similarity))
 
     grouped = connected_components(links)
     placed = members.join(grouped, "node", "left").withColumn("component", F.coalesce("component", "node")).drop("lead")
-    mixed_up = (placed.groupBy("slot", "value").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-                .where("low < high").select("slot", "value"))
+    mixed_up = (placed.groupBy("slot", "value").agg(F.min("component").alias("low"), F.max("component").alias("high"),
+                                                     F.ceil(F.count("*") / SHARE).cast("int").alias("shares"))
+                .where("low < high").select("slot", "value", "shares"))
     open_members = materialize(placed.join(mixed_up, ["slot", "value"]).join(classes.select("node", "bands", "n"), "node"))
-    one, two = open_members.alias("x"), open_members.alias("y")
+    one = open_members.withColumn("share", F.pmod("node", "shares").cast("int")).alias("x")
+    two = open_members.withColumn("share", F.explode(F.sequence(F.lit(0), F.col("shares") - 1))).alias("y")
     across = one.join(two, (F.col("x.slot") == F.col("y.slot")) & (F.col("x.value") == F.col("y.value"))
+                      & (F.col("x.share") == F.col("y.share"))
                       & (F.col("x.node") < F.col("y.node")) & (F.col("x.component") != F.col("y.component"))
                       & (100 * F.least("x.n", "y.n") >= similarity * F.greatest("x.n", "y.n"))
-                      & (_first_shared_band(F.col("x.bands"), F.col("y.bands")) == F.col("x.slot") + 1))
+                      & (_first_shared_band(F.col("x.bands"), F.col("y.bands")) == F.col("x.slot") + 1)
+                      & _looks_similar(F.col("x.bands"), F.col("y.bands"), similarity))
     more = across.select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).join(led, ["a", "b"], "left_anti")
     more = more.join(led.select(F.col("b").alias("a"), F.col("a").alias("b")), ["a", "b"], "left_anti")
     links = links.unionAll(_confirmed(more, classes, docs, key, text, similarity))
