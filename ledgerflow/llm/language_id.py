@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Units in each direction; bytes in a window; windows that run side by side.
-UNITS, WINDOW, LANES = 8, 64, 4096
+UNITS, WINDOW, LANES = 8, 64, 2048
 #: Labelled texts to learn from, per language (about), and training steps.
 SAMPLE_TEXTS, STEPS, BATCH = 600, 500, 256
 UNKNOWN = "und"

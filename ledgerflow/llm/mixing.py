@@ -26,7 +26,7 @@ FEATURES, SAMPLE_TEXTS = 1 << 24, 1500
 SURPRISE = 5.0
 TRAINING_STEPS, MIXING_STEPS, CLOSE = 300, 40, 1e-6
 #: Words remembered with their features on each worker.
-REMEMBERED = 300_000
+REMEMBERED = 100_000
 _SIGNS = re.compile(r"[^\w\s]+")
 
 

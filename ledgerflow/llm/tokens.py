@@ -10,7 +10,7 @@ import numpy as np
 from tokenizers import Tokenizer
 
 #: Words kept in each of two generations; the older one is dropped when the younger is full.
-REMEMBERED = 400_000
+REMEMBERED = 200_000
 #: Separators that Python splits at but the tokenizers do not, and letters whose lower case
 #: depends on context: such texts are encoded as a whole.
 _UNUSUAL = re.compile("[\x1c-\x1fΣİ]|<[|]")
