@@ -132,7 +132,7 @@ def drop_repeated_runs(docs: DataFrame, key: str = "doc_id", text: str = "text",
     copy, by ``key``, keeps its lines. Repeated rows count as one document. NULL and empty
     texts are left as they are, and copies within one document count as well.
     """
-    spans = repeated_runs(docs, key, text, min_words).withColumnsRenamed({"doc": "__doc", "checksum": "__sum"})
+    spans = repeated_runs(docs, key, text, min_words).withColumnsRenamed({"doc": "__doc", "checksum": "__sum", "spans": "__spans"})
 
     def rewrite(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
         for texts, cuts in batches:
@@ -141,9 +141,9 @@ def drop_repeated_runs(docs: DataFrame, key: str = "doc_id", text: str = "text",
 
     joined = docs.drop("lines_dropped").join(
         spans, F.col(key).eqNullSafe(F.col("__doc")) & (F.xxhash64(text) == F.col("__sum")), "left")
-    cut = F.pandas_udf(rewrite, "string")(F.col(text), F.col("spans"))
+    cut = F.pandas_udf(rewrite, "string")(F.col(text), F.col("__spans"))
     dropped = F.size(F.array_distinct(F.flatten(F.transform(
-        "spans", lambda s: F.sequence(s["first"], s["end"] - 1)))))
-    return (joined.withColumn("lines_dropped", F.when(F.col("spans").isNull(), 0).otherwise(dropped))
-            .withColumn(text, F.when(F.col("spans").isNull(), F.col(text)).otherwise(cut))
-            .drop("__doc", "__sum", "spans"))
+        "__spans", lambda s: F.sequence(s["first"], s["end"] - 1)))))
+    return (joined.withColumn("lines_dropped", F.when(F.col("__spans").isNull(), 0).otherwise(dropped))
+            .withColumn(text, F.when(F.col("__spans").isNull(), F.col(text)).otherwise(cut))
+            .drop("__doc", "__sum", "__spans"))
