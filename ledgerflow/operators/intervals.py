@@ -19,11 +19,11 @@ _BUCKET = "__month_bucket"
 
 
 def month_buckets(df: DataFrame, start: str, end: str) -> DataFrame:
-    """One row per interval and calendar month it touches."""
-    return df.withColumn(
-        _BUCKET,
-        F.explode(F.sequence(F.trunc(F.col(start), "month"), F.trunc(F.col(end), "month"),
-                             F.expr("interval 1 month"))))
+    """One row per interval and calendar month it touches; an interval that is reversed or
+    lacks an end touches none and keeps one row without a month."""
+    first, last = F.trunc(F.col(start), "month"), F.trunc(F.col(end), "month")
+    months = F.when(F.col(start) <= F.col(end), F.sequence(first, F.greatest(first, last), F.expr("interval 1 month")))
+    return df.withColumn(_BUCKET, F.explode_outer(months))
 
 
 def join_interval(spans: DataFrame, events: DataFrame, keys: Sequence[str], start: str,

@@ -72,7 +72,7 @@ def individual_kpi(agents: DataFrame, premiums: DataFrame, components: DataFrame
     j = a.join(seg, ["cutoff", "agent"], "left").join(m, ["cutoff", "agent"], "left")
     afyp = F.col("afyp_plus") + F.col("afyp_minus")
     return j.select(
-        F.date_format("cutoff", "yyyyMM").alias("period"), "cutoff", "agent", "name", "grade",
+        "cutoff", "agent", "name", "grade",
         "status", "appointed_date", "segment", "rookie_band",
         prod.persistency_ratio(F.col("actual_premium"), F.col("expected_premium")).alias("py2"),
         F.col("positive").alias("cc_positive"), F.col("negative").alias("cc_negative"),
@@ -215,7 +215,7 @@ def team_kpi(agents: DataFrame, premiums: DataFrame, components: DataFrame,
         F.col("appointed_date").alias("leader_appointed_date"))
     out = g.join(leader, ["cutoff", "leader"], "left")
     return out.select(
-        F.date_format("cutoff", "yyyyMM").alias("period"), "cutoff", "leader", "leader_name",
+        "cutoff", "leader", "leader_name",
         "leader_grade", "leader_status", "leader_appointed_date",
         prod.persistency_ratio(F.col("_actual"), F.col("_expected")).alias("py2"),
         "gm", "rm", "dm", "fm", "al", "fc", "manpower", "al_trainee", "agent_trainee", "sfc",

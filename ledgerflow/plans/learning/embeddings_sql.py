@@ -18,6 +18,4 @@ b AS (
   FROM nn JOIN r USING (feature)
 )
 SELECT feature, bin, lo + (bin - 1) * width AS lower, COUNT(*) AS count
-FROM b GROUP BY feature, bin, lo, width
-UNION ALL
-SELECT -1, label, CAST(label AS DOUBLE), COUNT(*) FROM embeddings WHERE label IS NOT NULL GROUP BY label"""
+FROM b GROUP BY feature, bin, lo, width"""

@@ -148,10 +148,10 @@ def _cycle_base_full(invoices: DataFrame, aging: DataFrame, accounts: DataFrame,
     inv = inv.select(
         *[c for c in inv.columns if c not in
           ("write_off_date", "restructure_approved_date", "restructure_end_date")],
-        F.coalesce((F.col("restructure_approved_date") <= F.lit(as_of))
-                   & (F.lit(as_of) <= F.col("restructure_end_date")), F.lit(False))
-        .alias("is_restructured"))
-    states = dedupe_by_key(aging.where(F.col("aging_bucket").isin(*CYCLE_BUCKETS)),
+        ((F.col("restructure_approved_date") <= F.lit(as_of))
+         & (F.lit(as_of) <= F.col("restructure_end_date"))).alias("is_restructured"))
+    days = F.col("day").between(F.date_sub(F.lit(lo), 1), F.add_months(F.lit(hi), 1))
+    states = dedupe_by_key(aging.where(F.col("aging_bucket").isin(*CYCLE_BUCKETS) & days),
                            ["account", "day"])
     out = join_offset_snapshot(
         inv, states, ["account"], "day",

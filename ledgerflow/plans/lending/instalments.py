@@ -48,7 +48,7 @@ def instalment_schedule(accounts: DataFrame, aging: DataFrame, invoices: DataFra
     """The loan's invoices numbered into terms, with the scheduled date and committed
     amount. An invoice off the card's billing day, for a loan opened before that day of
     its opening month, is scheduled on that day of the opening month. The commitment is
-    the invoice's minimum due, or balance / term count when the first term's minimum is 0."""
+    the invoice's minimum due; only a first term whose minimum is 0 takes balance / term count."""
     conv = conversions(accounts, aging)
     inv = invoices.dropDuplicates(["invoice_id"]).select(
         F.col("account").alias("loan_account"), "invoice_id", "invoice_date", "due_date",
@@ -61,10 +61,8 @@ def instalment_schedule(accounts: DataFrame, aging: DataFrame, invoices: DataFra
     off_cycle = F.col("billing_day").isNotNull() & (F.col("invoice_date") != billing_this_month)
     scheduled = F.when(off_cycle & (F.col("loan_open_date") < open_billing), open_billing) \
         .otherwise(F.col("invoice_date"))
-    first_mad = F.first("mad").over(Window.partitionBy("loan_account").orderBy("term_no")
-                                    .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
     per_term = F.try_divide(F.col("balance"), F.col("term_count")).cast("decimal(18,2)")
-    committed = F.when(F.coalesce(first_mad, F.lit(0)) == 0, per_term).otherwise(F.col("mad"))
+    committed = F.when((F.col("term_no") == 1) & (F.coalesce("mad", F.lit(0)) == 0), per_term).otherwise(F.col("mad"))
     return j.select("card_account", "loan_account", "customer_id", "loan_open_date", "balance",
                     "term_count", "bucket_at_conversion", "term_no", "invoice_id", "invoice_date",
                     "due_date", scheduled.alias("scheduled_date"), "mad",

@@ -66,7 +66,7 @@ SELECT card_account, loan_account, customer_id, loan_open_date, balance, term_co
        THEN {_billing('year(loan_open_date)', 'month(loan_open_date)', 'billing_day')}
        ELSE invoice_date END AS scheduled_date,
   mad,
-  CAST(CASE WHEN coalesce(first_mad, 0) = 0 THEN CAST(balance / term_count AS DECIMAL(18,2)) ELSE mad END
+  CAST(CASE WHEN term_no = 1 AND coalesce(mad, 0) = 0 THEN CAST(balance / term_count AS DECIMAL(18,2)) ELSE mad END
        AS DECIMAL(18,2)) AS committed_amount
 FROM f
 )"""
