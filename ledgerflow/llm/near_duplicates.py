@@ -1,9 +1,10 @@
 """Groups of near-duplicate texts from compressed min-wise sketches.
 
 Texts with equal shingle sets are one class from the start. Classes whose sketches agree in
-a band are candidates. Inside a band's bucket, members are first compared with one of them,
-then only with members of other components, so that large groups need no comparison of all
-pairs and yet no link between groups is missed. Every link is confirmed on the full sets.
+a band are candidates. Inside a band's bucket, members are first compared with the one that
+shares most buckets with others, as the original of a group of copies does, then only with
+members of other components, so that large groups need no comparison of all pairs and yet no
+link between groups is missed. Every link is confirmed on the full sets.
 """
 
 from __future__ import annotations
@@ -26,6 +27,8 @@ BANDS = REGISTERS // BAND
 #: How far an estimate may lie below the wanted similarity: five standard deviations for the
 #: pairs that hold a group together, three for the many looked at across groups.
 MARGIN, CROSS_MARGIN = 0.16, 0.1
+#: Texts on either side of a block of pairs that are confirmed together.
+BLOCK = 128
 #: A bucket's members are compared in shares of about this many, each a task's work of its own.
 SHARE = 128
 
@@ -77,28 +80,42 @@ def _likely(pairs: DataFrame, classes: DataFrame, similarity: int) -> DataFrame:
 
 
 def _confirmed(pairs: DataFrame, classes: DataFrame, docs: DataFrame, key: str, text: str, similarity: int) -> DataFrame:
-    """Of candidate pairs of classes, those whose full sets are similar enough."""
-    def similar(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
-        known: dict[str, np.ndarray] = {}
-        for left, right in batches:
-            out = []
-            for a, b in zip(left, right):
-                if a not in known:
-                    known = {a: shingle_set(a)}
-                one, two = known[a], shingle_set(b)
-                shared = len(one) + len(two) - len(np.union1d(one, two))
-                out.append(100 * shared >= similarity * (len(one) + len(two) - shared))
-            yield pd.Series(out, dtype=bool)
+    """Of candidate pairs of classes, those whose full sets are similar enough.
+
+    Pairs are dealt by the blocks that their two texts hash to. A text is sent once to each
+    block of pairs that needs it and read there once, however many pairs it is in.
+    """
+    def similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        here, sets = None, {}
+        for batch in batches:
+            found = []
+            for at, a, b, body in zip(*(batch.column(c) for c in ("at", "a", "b", "body"))):
+                if at.as_py() != here:
+                    here, sets = at.as_py(), {}
+                if b.as_py() is None:
+                    sets[a.as_py()] = shingle_set(body.as_py())
+                    continue
+                small, large = sorted((sets[a.as_py()], sets[b.as_py()]), key=len)
+                place = np.minimum(np.searchsorted(large, small), len(large) - 1)
+                shared = int((large[place] == small).sum())
+                if 100 * shared >= similarity * (len(small) + len(large) - shared):
+                    found.append((a.as_py(), b.as_py()))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([x[i] for x in found], pa.int64()) for i in (0, 1)], names=["a", "b"])
 
     hopeful = materialize(pairs)
-    needed = hopeful.select(F.col("a").alias("node")).unionAll(hopeful.select(F.col("b").alias("node"))).distinct()
+    needed = hopeful.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     wanted = needed.join(classes.select("node", "doc", "checksum"), "node")
     whole = docs.select(F.col(key).alias("__doc"), F.xxhash64(text).alias("__sum"), F.col(text).alias("body"))
     texts = materialize(whole.join(wanted, F.col("__doc").eqNullSafe(F.col("doc")) & (F.col("__sum") == F.col("checksum")))
                         .select("node", "body"))
-    paired = (hopeful.join(texts.withColumnsRenamed({"node": "a", "body": "body_a"}), "a")
-              .join(texts.withColumnsRenamed({"node": "b", "body": "body_b"}), "b"))
-    return paired.where(F.pandas_udf(similar, "boolean")("body_a", "body_b")).select("a", "b")
+    blocks = F.lit(-(-texts.count() // BLOCK) or 1)
+    dealt = hopeful.select((F.pmod(F.xxhash64("a"), blocks) * blocks + F.pmod(F.xxhash64("b"), blocks)).alias("at"), "a", "b")
+    sent = (dealt.select("at", F.explode(F.array("a", "b")).alias("node")).distinct().join(texts, "node")
+            .select("at", F.col("node").alias("a"), F.lit(None).cast("long").alias("b"), "body"))
+    return (sent.unionByName(dealt.withColumn("body", F.lit(None).cast("string")))
+            .repartition("at").sortWithinPartitions("at", F.col("b").asc_nulls_first())
+            .mapInArrow(similar, "a bigint, b bigint"))
 
 
 def _first_shared_band(a: Column, b: Column) -> Column:
@@ -132,9 +149,12 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", si
         .agg(F.min(F.struct("doc", "checksum")).alias("one"), F.min("doc").alias("least"), F.first("bands").alias("bands"))
         .select(F.monotonically_increasing_id().alias("node"), "one.*", "least", *same, "bands"))
     banded = classes.select("node", F.posexplode("bands").alias("slot", "value"))
-    shared = (banded.groupBy("slot", "value").agg(F.count("*").alias("size"), F.min(F.struct(F.xxhash64("node"), "node")).alias("lead"))
-              .where("size > 1").select("slot", "value", F.col("lead.node").alias("lead")))
-    members = materialize(banded.join(shared, ["slot", "value"]))
+    shared = banded.groupBy("slot", "value").agg(F.count("*").alias("size")).where("size > 1")
+    met = materialize(banded.join(shared, ["slot", "value"]))
+    central = met.groupBy("node").agg(F.sum("size").alias("met"))
+    leads = (met.join(central, "node").groupBy("slot", "value")
+             .agg(F.max(F.struct("met", F.xxhash64("node"), "node"))["node"].alias("lead")))
+    members = materialize(met.drop("size").join(leads, ["slot", "value"]))
     led = members.where("node <> lead").select(F.col("lead").alias("a"), F.col("node").alias("b")).distinct()
     links = materialize(_confirmed(_likely(led, classes, similarity), classes, docs, key, text, similarity))
 
