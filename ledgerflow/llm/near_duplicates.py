@@ -28,9 +28,9 @@ BANDS = REGISTERS // BAND
 #: pairs that hold a group together, three for the many looked at across groups.
 MARGIN, CROSS_MARGIN = 0.16, 0.1
 #: Texts on either side of a block of pairs that are confirmed together.
-BLOCK = 128
+BLOCK = 256
 #: A bucket's members are compared in shares of about this many, each a task's work of its own.
-SHARE = 128
+SHARE = 512
 
 
 def sketch_texts(docs: DataFrame, key: str, text: str) -> DataFrame:
@@ -104,14 +104,15 @@ def _confirmed(pairs: DataFrame, classes: DataFrame, docs: DataFrame, key: str,
                 [pa.array([x[i] for x in found], pa.int64()) for i in (0, 1)], names=["a", "b"])
 
     hopeful = materialize(pairs)
-    needed = hopeful.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    needed = hopeful.select(F.col("a").alias("node")).unionAll(hopeful.select(F.col("b").alias("node"))).distinct()
     wanted = needed.join(classes.select("node", "doc", "checksum"), "node")
     whole = docs.select(F.col(key).alias("__doc"), F.xxhash64(text).alias("__sum"), F.col(text).alias("body"))
     texts = materialize(whole.join(wanted, F.col("__doc").eqNullSafe(F.col("doc")) & (F.col("__sum") == F.col("checksum")))
                         .select("node", "body"))
     blocks = F.lit(-(-texts.count() // BLOCK) or 1)
     dealt = hopeful.select((F.pmod(F.xxhash64("a"), blocks) * blocks + F.pmod(F.xxhash64("b"), blocks)).alias("at"), "a", "b")
-    sent = (dealt.select("at", F.explode(F.array("a", "b")).alias("node")).distinct().join(texts, "node")
+    ends = [dealt.select("at", F.col(c).alias("node")).distinct() for c in ("a", "b")]
+    sent = (ends[0].unionAll(ends[1]).join(texts, "node")
             .select("at", F.col("node").alias("a"), F.lit(None).cast("long").alias("b"), "body"))
     return (sent.unionByName(dealt.withColumn("body", F.lit(None).cast("string")))
             .repartition("at").sortWithinPartitions("at", F.col("b").asc_nulls_first())
