@@ -105,7 +105,7 @@ def account_state_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = scratch_path(spark, "account_state")
     state = None
     for i, m in enumerate(months):
-        batch = aging.where(F.trunc("day", "month") == F.lit(m))
+        batch = aging.where((F.col("day") >= F.lit(m)) & (F.col("day") < F.add_months(F.lit(m), 1)))
         merged = accounts.upsert_state(state, batch)
         path = f"{root}/version={i:04d}"
         merged.write.mode("errorifexists").parquet(path)

@@ -10,18 +10,16 @@ from __future__ import annotations
 from collections.abc import Sequence
 from typing import Any
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerflow.sources.tables import if_stored
+
 
 def current_version(spark: SparkSession, table_root: str) -> int:
     """The latest version recorded under ``table_root`` (0 when none)."""
-    try:
-        v = spark.read.json(f"{table_root}/_versions").agg(F.max("version")).first()[0]
-    except AnalysisException:
-        return 0
-    return int(v or 0)
+    versions = if_stored(lambda: spark.read.json(f"{table_root}/_versions"))
+    return 0 if versions is None else int(versions.agg(F.max("version")).first()[0] or 0)
 
 
 def replace_table(df: DataFrame, table_root: str, partition_by: Sequence[str] = ()) -> int:
@@ -51,10 +49,7 @@ def append_stamped(df: DataFrame, path: str, stamp_col: str, stamp: Any) -> None
 
 
 def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+    return if_stored(lambda: spark.read.parquet(path))
 
 
 def insert_absent(df: DataFrame, path: str, key: Sequence[str]) -> None:

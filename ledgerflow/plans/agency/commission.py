@@ -158,7 +158,7 @@ def commission_carry_forward(marks: DataFrame) -> DataFrame:
     """Merge each month's two cutoffs into the month's settlement.
 
     First-cutoff lines marked A, D or E are settled at the first cutoff; every other
-    policy is taken from the month's second cutoff. A policy pending (B or C) at the
+    policy is taken from the month's second cutoff, or stays as it is until there is one. A policy pending (B or C) at the
     first cutoff whose mark then changed keeps the first calculation period.
     """
     month = month_start("cutoff")
@@ -179,7 +179,9 @@ def commission_carry_forward(marks: DataFrame) -> DataFrame:
         & ~F.array_contains(F.col("first_marks"), F.col("mark"))
     rest = rest.withColumn("calculation_period",
                            F.when(changed, F.col("first_period")).otherwise(F.col("calculation_period")))
+    waiting = first.join(F.broadcast(cut.where("pri = 2").select("month")), "month", "left_anti") \
+        .join(settled_keys, ["month", "policy"], "left_anti")
     cols = [c for c in marks.columns]
-    out = settled.select(*cols).unionByName(rest.select(*cols)).distinct()
+    out = settled.select(*cols).unionByName(rest.select(*cols)).unionByName(waiting.select(*cols)).distinct()
     return out.withColumn("mark", F.coalesce(
         F.col("mark"), F.when(F.col("receipt_date").isNull(), F.lit("C"))))

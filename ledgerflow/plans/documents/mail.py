@@ -6,10 +6,11 @@ expressions and the archive load is an anti join against the stored ids.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerflow.sources.tables import if_stored
+
 MESSAGE_COLUMNS = ["id", "email", "subject", "headers", "body"]
 
 _BRACKETED = r"<([^<>\s]+@[^<>\s]+)>"
@@ -81,10 +82,8 @@ def parse_mail_date(header: Column) -> Column:
 
 
 def _stored_ids(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path).select("id")
-    except AnalysisException:
-        return None
+    stored = if_stored(lambda: spark.read.parquet(path))
+    return None if stored is None else stored.select("id")
 
 
 def incremental_load(parsed: DataFrame, archive_path: str) -> int:

@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +19,7 @@ from ledgerflow.functions.text import code_key
 from ledgerflow.operators.intervals import join_interval
 from ledgerflow.plans.lending import collections as col
 from ledgerflow.session import materialize
+from ledgerflow.sources.tables import if_stored
 
 HARD_CALL_FEED = "HARDCALL"
 CALL_FEED = "CALL"
@@ -132,10 +132,8 @@ def collections_mart(invoices: DataFrame, aging: DataFrame, accounts: DataFrame,
 
 
 def _read_current(spark: SparkSession, table_root: str) -> tuple[int, DataFrame | None]:
-    try:
-        version = spark.read.json(f"{table_root}/_versions").agg(F.max("version")).first()[0]
-    except AnalysisException:
-        return 0, None
+    versions = if_stored(lambda: spark.read.json(f"{table_root}/_versions"))
+    version = None if versions is None else versions.agg(F.max("version")).first()[0]
     if version is None:
         return 0, None
     return version, spark.read.parquet(f"{table_root}/version={version:06d}")

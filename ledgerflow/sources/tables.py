@@ -6,6 +6,9 @@ projection and filters lazy, so Catalyst pushes them into the Parquet scan.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -27,3 +30,13 @@ def tables(spark: SparkSession, tables_dir: str):
     import functools
 
     return functools.partial(read_table, spark, tables_dir)
+
+
+def if_stored(read: Callable[[], DataFrame]) -> DataFrame | None:
+    """What ``read`` returns, or None if its path does not exist; other errors are raised."""
+    try:
+        return read()
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None

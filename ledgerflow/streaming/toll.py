@@ -15,13 +15,13 @@ only committed after the batch is written.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerflow.functions.dates import parse_ctime
+from ledgerflow.sources.tables import if_stored
 
 MESSAGE_SCHEMA = T.StructType([
     T.StructField("topic", T.StringType()),
@@ -90,10 +90,8 @@ def parse_batch(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def _written_keys(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path).select(*RECORD_KEY)
-    except AnalysisException:
-        return None
+    written = if_stored(lambda: spark.read.parquet(path))
+    return None if written is None else written.select(*RECORD_KEY)
 
 
 def _append_new(spark: SparkSession, rows: DataFrame, path: str) -> None:

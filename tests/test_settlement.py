@@ -4,9 +4,12 @@ reference SQL over the stored tables."""
 from __future__ import annotations
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from ledgerflow.jobs import agency
+from ledgerflow.plans.agency import commission
 from ledgerflow.plans.agency import settlement_sql as ref
+from ledgerflow.sources.tables import if_stored
 from tests.helpers import assert_same_rows, run_sql
 
 CASES = [
@@ -40,3 +43,19 @@ def test_split_by_period_writes_one_folder_per_cutoff(spark, tables_dir):
     folders = sorted(os.path.basename(p) for p in glob.glob(os.path.join(out, "cutoff=*")))
     cutoffs = sorted(f"cutoff={r[0]}" for r in premiums.select("cutoff").distinct().collect())
     assert folders == cutoffs
+
+
+def test_pending_commissions_wait_for_the_second_cutoff(spark):
+    rows = [("2024-01-15", "p1", "A"), ("2024-01-15", "p2", "B"), ("2024-01-31", "p2", "A"),
+            ("2024-02-15", "p3", "B"), ("2024-02-15", "p4", "A")]
+    marks = spark.createDataFrame(rows, "cutoff string, policy string, mark string").selectExpr(
+        "date(cutoff) cutoff", "policy", "mark", "date(cutoff) calculation_period", "date(cutoff) receipt_date")
+    found = commission.commission_carry_forward(marks)
+    assert sorted((str(r.cutoff), r.policy, r.mark) for r in found.collect()) == [
+        ("2024-01-15", "p1", "A"), ("2024-01-31", "p2", "A"), ("2024-02-15", "p3", "B"), ("2024-02-15", "p4", "A")]
+
+
+def test_only_a_missing_path_counts_as_not_stored(spark, tmp_path):
+    assert if_stored(lambda: spark.read.parquet(str(tmp_path / "none"))) is None
+    with pytest.raises(AnalysisException):
+        if_stored(lambda: spark.range(1).select("absent"))
