@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_BUCKET = "__month_bucket"
+BUCKET = "__month_bucket"
 
 
 def month_buckets(df: DataFrame, start: str, end: str) -> DataFrame:
@@ -23,7 +23,7 @@ def month_buckets(df: DataFrame, start: str, end: str) -> DataFrame:
     lacks an end touches none and keeps one row without a month."""
     first, last = F.trunc(F.col(start), "month"), F.trunc(F.col(end), "month")
     months = F.when(F.col(start) <= F.col(end), F.sequence(first, F.greatest(first, last), F.expr("interval 1 month")))
-    return df.withColumn(_BUCKET, F.explode_outer(months))
+    return df.withColumn(BUCKET, F.explode_outer(months))
 
 
 def join_interval(spans: DataFrame, events: DataFrame, keys: Sequence[str], start: str,
@@ -36,9 +36,9 @@ def join_interval(spans: DataFrame, events: DataFrame, keys: Sequence[str], star
     """
     ev_cols = [c for c in events.columns if c not in keys]
     s = month_buckets(spans, start, end).alias("s")
-    e = events.withColumn(_BUCKET, F.trunc(F.col(event_date), "month")).alias("e")
+    e = events.withColumn(BUCKET, F.trunc(F.col(event_date), "month")).alias("e")
     cond = [F.col(f"s.{k}") == F.col(f"e.{k}") for k in keys]
-    cond.append(F.col(f"s.{_BUCKET}") == F.col(f"e.{_BUCKET}"))
+    cond.append(F.col(f"s.{BUCKET}") == F.col(f"e.{BUCKET}"))
     cond.append(F.col(f"e.{event_date}").between(F.col(f"s.{start}"), F.col(f"s.{end}")))
     out = s.join(e, cond, how)
     return out.select([F.col(f"s.{c}") for c in spans.columns] + [F.col(f"e.{c}") for c in ev_cols])

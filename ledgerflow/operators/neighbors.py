@@ -14,12 +14,16 @@ import math
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 QUERY_BLOCK_ROWS = 1024
 TRAIN_BLOCK_ROWS = 4096
+#: Queries measured together, which bounds a task's memory even if all distances tie.
+QUERIES_AT_ONCE = 64
+#: Relative rounding error allowed for in estimated distances.
+ROUNDING = 1e-12
 
 NEIGHBOUR_SCHEMA = T.StructType([
     T.StructField("query_id", T.LongType()),
@@ -38,27 +42,39 @@ def _empty() -> pd.DataFrame:
 
 def _top_k(q_ids: np.ndarray, q_vecs: np.ndarray, t_ids: np.ndarray, t_vecs: np.ndarray,
            t_target: np.ndarray, k: int, self_first: bool) -> pd.DataFrame:
-    out = []
+    """The k nearest of one training block for each query of one query block.
+
+    A matrix product estimates all distances; every row within rounding of the k-th
+    estimate is then measured exactly, so the estimate only saves work.
+    """
     kk = min(k, len(t_ids))
-    for qi, qv in zip(q_ids, q_vecs):
-        d = np.sum((t_vecs - qv) ** 2, axis=1)
-        if kk < len(d):
-            kth = np.partition(d, kk - 1)[kk - 1]
-            cand = np.nonzero(d <= kth)[0]
-        else:
-            cand = np.arange(len(d))
-        not_self = (t_ids[cand] != qi) if self_first else np.zeros(len(cand), dtype=bool)
-        order = np.lexsort((t_ids[cand], not_self, d[cand]))[:kk]
-        sel = cand[order]
-        out.append(pd.DataFrame({"query_id": qi, "rank": np.arange(1, len(sel) + 1, dtype=np.int32),
-                                 "train_id": t_ids[sel], "distance": d[sel],
-                                 "target": t_target[sel]}))
-    if not out:
-        return _empty()
-    return pd.concat(out, ignore_index=True)
-
-
-def nearest_neighbours(queries: DataFrame, train: DataFrame, k: int, id_col: str = "id",
+    t_norms = np.einsum("ij,ij->i", t_vecs, t_vecs)
+    out = [_empty()]
+    for at in range(0, len(q_ids), QUERIES_AT_ONCE):
+        ids, vecs = q_ids[at:at + QUERIES_AT_ONCE], q_vecs[at:at + QUERIES_AT_ONCE]
+        norms = np.einsum("ij,ij->i", vecs, vecs)[:, None]
+        estimate = norms + t_norms - 2 * vecs @ t_vecs.T
+        reach = np.partition(estimate, kk - 1, axis=1)[:, kk - 1:kk] + ROUNDING * (norms + t_norms.max())
+        row, col = np.nonzero(estimate <= reach)
+        exact = np.sum((t_vecs[col] - vecs[row]) ** 2, axis=1)
+        not_self = (t_ids[col] != ids[row]) if self_first else np.zeros(len(col), dtype=bool)
+        order = np.lexsort((t_ids[col], not_self, exact, row))
+        row, col, exact = row[order], col[order], exact[order]
+        rank = np.arange(len(row)) - np.searchsorted(row, row) + 1
+        near = rank <= kk
+        out.append(pd.DataFrame({"query_id": ids[row[near]], "rank": rank[near].astype(np.int32),
+                                 "train_id": t_ids[col[near]], "distance": exact[near],
+                                 "target": t_target[col[near]]}))
+    return pd.concat(out[1:] or out, ignore_index=True)
+
+
+def measurable(vec_col: str, dimensions: int) -> Column:
+    """Whether a vector has ``dimensions`` values, all of them finite; never NULL."""
+    finite = F.forall(vec_col, lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)))
+    return F.coalesce((F.size(vec_col) == dimensions) & finite, F.lit(False))
+
+
+def nearest_neighbours(queries: DataFrame, train: DataFrame, k: int, dimensions: int, id_col: str = "id",
                        vec_col: str = "features", target_col: str = "target",
                        self_first: bool = False) -> DataFrame:
     """The k nearest training rows of every query row.
@@ -66,16 +82,12 @@ def nearest_neighbours(queries: DataFrame, train: DataFrame, k: int, id_col: str
     ``queries``: (id, features array). ``train``: (id, features array, target).
     Returns (query_id, rank 1..k, train_id, distance, target). With ``self_first`` a
     query row that is also a training row is its own first neighbour. Rows whose vector
-    is NULL, holds a NULL or has another length than the training vectors cannot be
-    measured and are left out (training rows also need a target).
+    is not :func:`measurable` with ``dimensions`` values have no neighbours and are none
+    (training rows also need a target).
     """
-    usable = F.col(vec_col).isNotNull() & ~F.exists(vec_col, lambda x: x.isNull())
+    usable = measurable(vec_col, dimensions)
     train = train.where(usable & F.col(target_col).isNotNull())
-    dim = train.select(F.max(F.size(vec_col))).first()[0]
-    if dim is None:
-        return queries.sparkSession.createDataFrame([], NEIGHBOUR_SCHEMA)
-    train = train.where(F.size(vec_col) == dim)
-    queries = queries.where(usable & (F.size(vec_col) == dim))
+    queries = queries.where(usable)
     n_q = queries.count()
     n_t = train.count()
     q_blocks = max(1, math.ceil(n_q / QUERY_BLOCK_ROWS))

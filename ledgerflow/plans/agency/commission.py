@@ -55,23 +55,18 @@ def commission_status(commissions: DataFrame, agents: DataFrame) -> DataFrame:
         F.when(paid, F.col("ryc")).otherwise(F.lit(0)).cast("decimal(18,2)").alias("ryc_paid"))
 
 
-def welcome_call_results(policy_sheet: DataFrame, agent_sheet: DataFrame,
-                         cutoff) -> DataFrame:
-    """Agent and policy welcome-call sheets as one table stamped with the cutoff.
+def welcome_call_results(policy_sheet: DataFrame, agent_sheet: DataFrame) -> DataFrame:
+    """Agent and policy welcome-call sheets of all cutoffs as one table.
 
-    Sheets carry (policy, agent, call_date, result) and (agent, appointed_date,
-    call_date, result). A policy call fails only on the exact unsuccessful label.
+    Sheets carry (cutoff, policy, agent, call_date, result) and (cutoff, agent, call_date,
+    result). A call fails only on the exact unsuccessful label.
     """
-    pol = policy_sheet.select(
-        F.lit("POLICY").alias("sheet"), "policy", "agent", "call_date", "result",
-        F.when(F.col("result") == WELCOME_CALL_FAILED, "Fail").otherwise("Success")
-        .alias("outcome"))
-    agt = agent_sheet.select(
-        F.lit("AGENT").alias("sheet"), F.lit(None).cast("string").alias("policy"), "agent",
-        "call_date", "result",
-        F.when(F.col("result") == WELCOME_CALL_FAILED, "Fail").otherwise("Success")
-        .alias("outcome"))
-    return pol.unionByName(agt).withColumn("cutoff", F.lit(cutoff).cast("date"))
+    failed = F.col("result").eqNullSafe(F.lit(WELCOME_CALL_FAILED))
+    sheets = [policy_sheet.select(F.lit("POLICY").alias("sheet"), "policy", "agent", "call_date", "result", "cutoff"),
+              agent_sheet.select(F.lit("AGENT").alias("sheet"), F.lit(None).cast("string").alias("policy"), "agent",
+                                 "call_date", "result", "cutoff")]
+    return sheets[0].unionByName(sheets[1]).select(
+        "sheet", "policy", "agent", "call_date", "result", F.when(failed, "Fail").otherwise("Success").alias("outcome"), "cutoff")
 
 
 def commission_statement(status: DataFrame, calls: DataFrame | None = None) -> DataFrame:
@@ -114,7 +109,7 @@ def commission_cutoff_status(commissions: DataFrame, agents: DataFrame, premiums
     not surrendered or transferred, with non-zero commission, summed per policy line.
     days = cutoff - acknowledgement receipt + 1. A: pay (agent active, not cancelled in
     free-look, acknowledged, and past 21 days or tenure over 14 months with PY2 over
-    0.5); B: within the free-look days; C: no receipt yet; E: cancelled in free-look;
+    0.5; tenure runs from the trainee appointment to the month's first cutoff); B: within the free-look days; C: no receipt yet; E: cancelled in free-look;
     D: agent terminated after the free-look days. Paid now on A, or E past 21 days.
     """
     c = commissions.where(~F.col("policy_status").isin(*NOT_COMMISSIONABLE)
@@ -124,18 +119,20 @@ def commission_cutoff_status(commissions: DataFrame, agents: DataFrame, premiums
                       "applied_date", "receipt_date", days).agg(
         F.sum("premium").alias("premium"), F.sum("fyc").alias("fyc"), F.sum("ryc").alias("ryc"))
     lines = lines.withColumn("total", F.col("fyc") + F.col("ryc")).where(F.col("total") != 0)
-    a = snapshot_agents(agents).select("cutoff", "agent", "status", "appointed_date",
-                                       "terminated_date")
+    a = snapshot_agents(agents).select("cutoff", "agent", "trainee_appointed_date", "terminated_date")
+    month = month_start("cutoff").alias("month")
+    cutoffs = agents.select("cutoff", month).distinct()
+    first = cutoffs.join(cutoffs.groupBy("month").agg(F.min("cutoff").alias("first_cutoff")), "month").drop("month")
     r = renewals.dropDuplicates(["cutoff", "agent"]).groupBy("cutoff", "agent").agg(
         F.try_divide(F.sum("actual_premium"), F.sum("expected_premium")).alias("py2_uncapped"))
     acked = premiums.where(F.col("ack_date").isNotNull()).select("cutoff", "policy").distinct() \
         .withColumn("acknowledged", F.lit(True))
-    j = lines.join(a, ["cutoff", "agent"]).join(r, ["cutoff", "agent"], "left") \
+    j = lines.join(a, ["cutoff", "agent"]).join(first, "cutoff").join(r, ["cutoff", "agent"], "left") \
         .join(acked, ["cutoff", "policy"], "left")
     active = F.col("terminated_date").isNull()
     not_fl = F.col("policy_status") != "FL"
     ack = F.coalesce(F.col("acknowledged"), F.lit(False))
-    long_tenure = F.add_months("appointed_date", EARLY_PAY_TENURE_MONTHS) < F.col("cutoff")
+    long_tenure = F.add_months("trainee_appointed_date", EARLY_PAY_TENURE_MONTHS) < F.col("first_cutoff")
     pay = active & not_fl & ack & (
         ((F.col("days") > FREELOOK_DAYS) & F.col("receipt_date").isNotNull())
         | (long_tenure & (F.col("py2_uncapped") > EARLY_PAY_MIN_PY2)))

@@ -196,26 +196,24 @@ def referral_credit(referrals: DataFrame, directors: DataFrame, production: Data
         (F.coalesce("six_month_fyp", F.lit(0)) * share).cast("decimal(38,2)").alias("credit"))
 
 
-# Target (first-year premium over six months) of a new ZD by appointment date, relative
-# to the report month M: from the 16th of M-7 to the 15th of M-6, to the 15th of M-1,
-# to the 15th of M; directors appointed earlier have the full target.
+# Added to the six-month target of a new ZD by appointment date, relative to the report
+# month M: from the 16th of M-7 to the 15th of M-6, to the 15th of M-1, to the 15th of M.
 NEW_ZD_TARGETS = ((100_000_000, -7, -6), (150_000_000, -6, -1), (50_000_000, -1, 0))
-FULL_TARGET = 150_000_000
 
 
-def join_date_target(appointed: Column, report_month: dt.date) -> Column:
-    m = F.lit(report_month)
-    expr = None
-    for target, lo, hi in NEW_ZD_TARGETS:
-        cond = appointed.between(F.date_add(F.add_months(m, lo), 15), F.date_add(F.add_months(m, hi), 14))
-        expr = F.when(cond, F.lit(target)) if expr is None else expr.when(cond, F.lit(target))
-    return expr.otherwise(F.lit(FULL_TARGET))
+def join_date_target(grade: Column, target: Column, appointed: Column, report_month: dt.date) -> Column:
+    """A director's own target, raised for a ZD appointed shortly before the report month."""
+    m, added = F.lit(report_month), F.lit(0)
+    for more, lo, hi in NEW_ZD_TARGETS:
+        recent = appointed.between(F.date_add(F.add_months(m, lo), 15), F.date_add(F.add_months(m, hi), 14))
+        added = F.when((grade == "ZD") & recent, F.lit(more)).otherwise(added)
+    return target + added
 
 
 def promotion_scorecard(directors: DataFrame, production: DataFrame, py2: DataFrame, headcount: DataFrame,
                         credits: DataFrame, report_month: dt.date) -> DataFrame:
-    """Per active director: six-month first-year premium, join-date target and
-    attainment, active agents, persistency, headcounts and referral credits."""
+    """Per active director: six-month first-year premium, join-date target (from the
+    director's own ``base_target``) and attainment, active agents, persistency, headcounts and referral credits."""
     end = F.last_day(F.lit(report_month))
     six = production.where(F.col("month_end").between(F.add_months(F.lit(report_month), -5), end)) \
         .groupBy("director").agg(F.sum("fyp").alias("six_month_fyp"))
@@ -224,7 +222,7 @@ def promotion_scorecard(directors: DataFrame, production: DataFrame, py2: DataFr
     d = directors.where(F.col("status") == "ACTIVE")
     j = (d.join(six, "director", "left").join(act, "director", "left").join(py2, "director", "left")
          .join(headcount.drop("own_grade"), "director", "left").join(cr, "director", "left"))
-    target = join_date_target(F.col("appointed_date"), report_month)
+    target = join_date_target(F.col("grade"), F.col("base_target"), F.col("appointed_date"), report_month)
     own = F.coalesce("six_month_fyp", F.lit(0))
     return j.select("director", "name", "grade", "appointed_date", own.cast("decimal(38,2)").alias("six_month_fyp"),
                     target.alias("target"), F.round(own.cast("double") / target, 4).alias("attainment"),

@@ -48,8 +48,10 @@ def contract_group(grade: Column, name: Column) -> Column:
 
 
 def merge_contracts(agents: DataFrame, contract_templates: DataFrame) -> DataFrame:
-    """One contract per agent row, from the template of its group, named
-    ``<group>_<name>_<ddMMyyyy of cutoff>``."""
-    rows = agents.withColumn("contract_group", contract_group(F.col("grade"), F.col("name")))
+    """One contract per agent, from its row at its latest cutoff and the template of its
+    group, named ``<group>_<name>_<ddMMyyyy of cutoff>``."""
+    columns = [c for c in agents.columns if c not in ("agent", "cutoff")]
+    latest = agents.groupBy("agent").agg(F.max(F.struct("cutoff", *columns)).alias("row"))
+    rows = latest.select("agent", "row.*").withColumn("contract_group", contract_group(F.col("grade"), F.col("name")))
     return merge_templates(rows, contract_templates, "contract_group", CONTRACT_FIELDS,
                            CONTRACT_DATES, "name", "cutoff")

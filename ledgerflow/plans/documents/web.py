@@ -27,39 +27,57 @@ ROW_SCHEMA = T.StructType([
 
 
 class _TableBodies(HTMLParser):
-    """Collects, per <tbody>, its rows; per row, its <td> cells as (first text, first
-    link text)."""
+    """Collects, per <tbody>, its rows; per row, its <td> cells as [first text, first
+    link text]. End tags may be missing: a cell, row or body ends where the next one
+    starts. A table inside a cell has bodies of its own and leaves the outer cell open."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.bodies: list[list[list[tuple[str | None, str | None]]]] = []
-        self._body = None
-        self._row = None
+        self.bodies: list[list[list[list[str | None]]]] = []
+        self._outer = []
+        self._leave_body()
+
+    def _leave_body(self) -> None:
+        self._body = self._row = None
+        self._leave_cell()
+
+    def _leave_cell(self) -> None:
         self._cell = None
         self._in_a = False
 
     def handle_starttag(self, tag, attrs):
-        if tag == "tbody":
-            self._body = []
+        if tag == "table":
+            self._outer.append((self._body, self._row, self._cell, self._in_a))
+            self._leave_body()
+        elif tag in ("tbody", "thead", "tfoot"):
+            self._leave_body()
+            if tag == "tbody":
+                self._body = []
+                self.bodies.append(self._body)
         elif tag == "tr" and self._body is not None:
+            self._leave_cell()
             self._row = []
-        elif tag == "td" and self._row is not None:
-            self._cell = [None, None]
+            self._body.append(self._row)
+        elif tag in ("td", "th") and self._row is not None:
+            self._leave_cell()
+            if tag == "td":
+                self._cell = [None, None]
+                self._row.append(self._cell)
         elif tag == "a" and self._cell is not None:
             self._in_a = True
 
     def handle_endtag(self, tag):
         if tag == "a":
             self._in_a = False
-        elif tag == "td" and self._cell is not None and self._row is not None:
-            self._row.append((self._cell[0], self._cell[1]))
-            self._cell = None
-        elif tag == "tr" and self._row is not None and self._body is not None:
-            self._body.append(self._row)
+        elif tag in ("td", "th"):
+            self._leave_cell()
+        elif tag == "tr":
+            self._leave_cell()
             self._row = None
-        elif tag == "tbody" and self._body is not None:
-            self.bodies.append(self._body)
-            self._body = None
+        elif tag == "tbody":
+            self._leave_body()
+        elif tag == "table" and self._outer:
+            self._body, self._row, self._cell, self._in_a = self._outer.pop()
 
     def handle_data(self, data):
         if self._cell is None or not data.strip():

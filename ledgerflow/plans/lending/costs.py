@@ -23,6 +23,7 @@ INDUE_BOOKS = ("M1", "M2", "M3-M4", "M1-M4")
 LEGAL_BOOKS = ("LEGAL",)
 HARD_CALL_BOOKS = ("CIC", "EARLY CALL", "LATE CALL", "HARD CALL")
 SELF_PAYING_BOOK, UNWORKED_BOOK = "M1 AA", "M1 AR"
+MESSAGED_BOOKS = ("M1", "M1-M4", SELF_PAYING_BOOK, UNWORKED_BOOK)
 ROLES = ("COLLECTOR", "TEAM LEAD", "MANAGER")
 # Debt group number of each group code; written-off counts as the worst.
 DEBT_GROUP_RANK = {"1": 1, "2": 2, "3": 3, "4": 4, "WO": 5}
@@ -160,13 +161,14 @@ def staff_cost_per_account(staff_costs: DataFrame, bonus_sheet: DataFrame, count
 
 def operating_cost_per_account(op_costs: DataFrame, staff: DataFrame, counts: DataFrame) -> DataFrame:
     """Operating cost per worked account by month and book: team cost / worked accounts,
-    shared cost x headcount share / worked accounts, staff overhead, messaging cost over
-    all the month's accounts for M1, and the hard-call pool for hard-call books. Missing
+    shared cost x headcount share / worked accounts, staff overhead, the month's messaging
+    cost over all its accounts for M1 books, worked or not, and the hard-call pool for hard-call books. Missing
     parts count as 0, except in field regions, where they make the total NULL."""
     pivot = op_costs.groupBy("month", "book").agg(
         *[F.sum(F.when(F.col("cost_type") == t, F.col("cost"))).alias(t.lower())
-          for t in ("TEAM", "MESSAGING", "HARD_CALL_POOL")])
-    shared = op_costs.where(F.col("cost_type") == "SHARED").groupBy("month").agg(F.sum("cost").alias("shared"))
+          for t in ("TEAM", "HARD_CALL_POOL")])
+    shared = op_costs.groupBy("month").agg(
+        *[F.sum(F.when(F.col("cost_type") == t, F.col("cost"))).alias(t.lower()) for t in ("SHARED", "MESSAGING")])
     heads = staff.groupBy("month").agg(F.sum("headcount").alias("all_heads"))
     j = (counts.join(F.broadcast(pivot), ["month", "book"], "left").join(F.broadcast(shared), "month", "left")
          .join(staff.select("month", "book", "headcount", "overhead_cost", "manager_cost"), ["month", "book"], "left")
@@ -174,7 +176,7 @@ def operating_cost_per_account(op_costs: DataFrame, staff: DataFrame, counts: Da
     w = F.col("worked_accounts")
     team = F.try_divide(F.col("team"), w)
     share = F.try_divide(F.try_divide(F.col("shared") * F.col("headcount"), F.col("all_heads")), w)
-    messaging = F.when(F.col("book").isin("M1", "M1-M4"), F.try_divide(F.col("messaging"), F.col("month_accounts")))
+    messaging = F.when(F.col("book").isin(*MESSAGED_BOOKS), F.try_divide(F.col("messaging"), F.col("month_accounts")))
     pool = F.when(F.col("book").isin(*HARD_CALL_BOOKS), F.try_divide(F.col("hard_call_pool"), w))
     parts = [team, share, F.col("overhead_cost"), messaging, pool, F.col("manager_cost")]
     zeroed = sum((F.coalesce(p, F.lit(0)) for p in parts[1:]), F.coalesce(parts[0], F.lit(0)))

@@ -166,7 +166,7 @@ def overdue_monitor(accounts: DataFrame, aging: DataFrame, payments: DataFrame,
     full or partial against the commitment, days past due (negative ones NULL), promises,
     the bucket on the approval day and the team whose allocation ends inside the term."""
     sched = agreed_schedule(accounts, aging).withColumn(
-        "invoice_id", F.xxhash64("account", "term_no"))
+        "invoice_id", F.concat_ws("-", "account", "term_no"))
     daily = col.daily_payment_split(payments, allow_null_merchant=True).select("account", "day", "total_payment")
     m = join_interval(sched.select("invoice_id", "account", "term_start", "term_end"), daily, ["account"],
                       "term_start", "term_end", "day", how="left")

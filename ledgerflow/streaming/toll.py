@@ -43,6 +43,8 @@ EVENT_SCHEMA = T.StructType([
 EVENT_COLUMNS = [f.name for f in EVENT_SCHEMA.fields]
 REJECT_COLUMNS = ["partition", "offset", "value", "reason"]
 RECORD_KEY = ["partition", "offset"]
+#: First and last id of the toll plazas.
+PLAZAS = (4000, 4010)
 
 
 def parse_messages(messages: DataFrame) -> DataFrame:
@@ -64,7 +66,7 @@ def parse_messages(messages: DataFrame) -> DataFrame:
               .when(F.col("__n") != 4, "field_count")
               .when(F.col("__t").isNull(), "bad_time")
               .when(F.col("__v").isNull(), "bad_vehicle_id")
-              .when(F.col("__p").isNull(), "bad_plaza_id"))
+              .when(~F.coalesce(F.col("__p").between(*PLAZAS), F.lit(False)), "bad_plaza_id"))
     judged = typed.select("*", reason.alias("reason"))
     valid = F.col("reason").isNull()
     return judged.select(

@@ -14,7 +14,7 @@ p AS (
 ),
 events AS (
   SELECT partition, "offset", CAST(t0 AS TIMESTAMP) AS event_time, vehicle_id, parts[3] AS vehicle_type, plaza_id
-  FROM p WHERE shaped AND t0 IS NOT NULL AND vehicle_id IS NOT NULL AND plaza_id IS NOT NULL
+  FROM p WHERE shaped AND t0 IS NOT NULL AND vehicle_id IS NOT NULL AND plaza_id BETWEEN 4000 AND 4010
 )"""
 
 TOLL_STREAM_INGEST_SQL = f"WITH {TOLL_EVENTS_CTE}\nSELECT * FROM events"

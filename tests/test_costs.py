@@ -54,3 +54,17 @@ def test_pro_rata_shares_add_up_to_pools(spark):
     assert float(got["a"].manager_share) + float(got["b"].manager_share) == 400.0
     assert float(got["a"].collector_debt_group_share) + float(got["b"].collector_debt_group_share) == 80.0
     assert float(got["e"].collector_book_share) + float(got["f"].collector_book_share) == 350.0
+
+
+def test_operating_cost_of_field_and_unworked_books(spark):
+    op = spark.createDataFrame(
+        [(M1, "FIELD", "TEAM", 100.0), (M1, "M1", "MESSAGING", 30.0), (M1, None, "SHARED", 40.0), (M2, None, "SHARED", 40.0)],
+        "month date, book string, cost_type string, cost double")
+    staff = spark.createDataFrame([(m, "FIELD", 1, 2.0, None) for m in (M1, M2)],
+                                  "month date, book string, headcount int, overhead_cost double, manager_cost double")
+    counts = spark.createDataFrame([(M1, "FIELD", 10, 10, 15), (M1, "M1 AA", 5, 0, 15), (M2, "FIELD", 10, 10, 10)],
+                                   "month date, book string, accounts int, worked_accounts int, month_accounts int")
+    got = {(r.month, r.book): (r.messaging_cost, r.operating_cost_per_account)
+           for r in costs.operating_cost_per_account(op, staff, counts).collect()}
+    # 100 / 10 for the team, 40 / 10 shared and 2 overhead; 30 / 15 for messages; no team cost known in M2.
+    assert got == {(M1, "FIELD"): (None, 16), (M1, "M1 AA"): (2, 2), (M2, "FIELD"): (None, None)}

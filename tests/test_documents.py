@@ -105,6 +105,26 @@ def test_html_rows_and_gdp(spark):
     assert [(r.country, r.gdp_usd_billions) for r in gdp] == [("Alpha", 1234.57)]
 
 
+def test_html_rows_without_end_tags_and_with_inner_tables(spark):
+    html = ("<table><tbody><tr><td>a<td><a href=x>b</a><tr><td>c<table><tbody><tr><td>inner</table><td>d"
+            "<tbody><tr><td>next</table>")
+    pages = spark.createDataFrame([(1, html), (2, None)], "page_id long, html string")
+
+    def texts(index):
+        return [(r.row, r.text, r.link_text) for r in web.html_table_rows(pages, index, [1, 2]).orderBy("row", "cell").collect()]
+
+    assert texts(1) == [(1, "a", None), (1, "b", "b"), (2, "c", None), (2, "d", None)]
+    assert texts(2) == [(1, "inner", None), (1, None, None)]
+    assert texts(3) == [(1, "next", None), (1, None, None)]
+
+
+def test_part_files_are_numbered_in_order(spark, tmp_path):
+    for part, line in (("part-100000-a.txt", "last"), ("part-10001-a.txt", "middle"), ("part-00002-a.txt", "first")):
+        (tmp_path / part).write_text(line + "\n")
+    lines = ingest.numbered_lines(spark, str(tmp_path)).orderBy("line").collect()
+    assert [tuple(r) for r in lines] == [(1, "first"), (2, "middle"), (3, "last")]
+
+
 def test_link_frontier_rounds(spark):
     import json
 
@@ -124,7 +144,8 @@ def test_merge_contracts(spark):
     agents = spark.createDataFrame(
         [("A1", "Lan", "FM", "123", "HN1", dt.date(2023, 1, 9), dt.date(2024, 3, 31)),
          ("A2", "DUMMY X", "GM", None, "HN1", dt.date(2022, 5, 1), dt.date(2024, 3, 31)),
-         ("A3", "Minh", "IS", "9", "HO1", dt.date(2020, 2, 2), dt.date(2024, 3, 31))],
+         ("A1", "Lan", "FC", "123", "HN1", dt.date(2023, 1, 9), dt.date(2024, 2, 29)),
+         ("A3", "Minh", "IS", "9", "HO1", dt.date(2020, 2, 2), dt.date(2024, 1, 31))],
         "agent string, name string, grade string, id_card string, area string, appointed_date date, cutoff date")
     tpl = spark.createDataFrame([(g, "{{name}}|{{id_card}}|{{appointed_date}}|" + g) for g in templates.CONTRACT_GROUPS],
                                 "contract_group string, template string")

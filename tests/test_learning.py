@@ -98,13 +98,22 @@ def test_blocked_search_matches_single_block(spark, monkeypatch):
     vecs = rng.integers(0, 3, size=(300, 4)).astype(float).tolist()
     rows = [(i, v, float(i % 3)) for i, v in enumerate(vecs)]
     df = spark.createDataFrame(rows, "id long, features array<double>, target double")
-    one = sorted(neighbors.nearest_neighbours(df, df, 4).collect())
+    one = sorted(neighbors.nearest_neighbours(df, df, 4, 4).collect())
     monkeypatch.setattr(neighbors, "TRAIN_BLOCK_ROWS", 37)
     monkeypatch.setattr(neighbors, "QUERY_BLOCK_ROWS", 53)
-    many = sorted(neighbors.nearest_neighbours(df, df, 4).collect())
+    many = sorted(neighbors.nearest_neighbours(df, df, 4, 4).collect())
     assert one == many
 
 
+def test_vectors_of_another_length_leave_the_others_alone(spark):
+    df = spark.createDataFrame(
+        [(1, [0.0, 0.0], 1.0), (2, [1.0, 0.0], 2.0), (3, [0.0] * 9, 3.0), (4, None, 4.0), (5, [float("nan"), 0.0], 5.0),
+         (6, [None, 1.0], 6.0), (7, [], 7.0)], "id long, features array<double>, target double")
+    found = sorted(tuple(r) for r in neighbors.nearest_neighbours(df, df, 2, 2).collect())
+    assert found == [(1, 1, 1, 0.0, 1.0), (1, 2, 2, 1.0, 2.0), (2, 1, 2, 0.0, 2.0), (2, 2, 1, 1.0, 1.0)]
+    assert neighbors.nearest_neighbours(df, df.limit(0), 2, 2).count() == 0
+
+
 def test_value_histogram_matches_reference_sql(spark, tables_dir):
     assert_same_rows(learning.value_histogram(spark, tables_dir), run_sql(tables_dir, VALUE_HISTOGRAM_SQL))
 
