@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from ledgerflow.llm import extraction, language_id, mixing, quality_votes, sharding, url_reputation
 from ledgerflow.llm.line_runs import drop_repeated_runs
 from ledgerflow.llm.near_duplicates import near_duplicates, without_near_duplicates
@@ -57,6 +58,13 @@ def test_near_duplicates_equal_brute_force(spark, rows):
     assert near_duplicates(spark.createDataFrame([], DOCS)).count() == 0
 
 
+def test_pipeline_drops_copies_from_four_fifths_on(spark):
+    words = [f"w{i}" for i in range(104)]
+    texts = [words, words[:94] + [f"v{i}" for i in range(10)], words[:84] + [f"u{i}" for i in range(20)]]
+    docs = spark.createDataFrame([(i, " ".join(t), "x", 1) for i, t in enumerate(texts)], DOCS)
+    assert sorted(r.doc_id for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()) == [0, 2]
+
+
 def test_repeated_runs_equal_brute_force(spark):
     rng = random.Random(1)
     rows = [(i, "\n".join(rng.choice(["a b c", "d e", "f", "g h i j k", "l m", ""]) for _ in range(rng.randint(0, 14))), "x", 1)
