@@ -21,6 +21,8 @@ UNITS, WINDOW, LANES = 8, 64, 2048
 #: Labelled texts to learn from, per language (about), and training steps.
 SAMPLE_TEXTS, STEPS, BATCH = 600, 500, 256
 UNKNOWN = "und"
+#: Share of labelled texts that may score under the bound for text in no known language.
+DOUBTED = 0.001
 _LETTER = regex.compile(r"\p{L}")
 
 
@@ -86,6 +88,7 @@ class LanguageModel:
     def __init__(self, languages: list[str], seed: int = 3):
         rng = np.random.default_rng(seed)
         self.languages = languages
+        self.seen = np.ones(256, bool)
         self.ahead, self.back = _layer(rng), _layer(rng)
         self.head = {"weights": rng.normal(0, 0.3, (len(languages), 2 * UNITS)).astype(np.float32),
                      "bias": np.zeros((len(languages), 1), np.float32)}
@@ -103,6 +106,7 @@ class LanguageModel:
     def fit(self, windows: np.ndarray, labels: np.ndarray, seed: int = 4) -> None:
         """Learn from windows (lanes, WINDOW) of bytes and their language numbers, with Adam."""
         rng = np.random.default_rng(seed)
+        self.seen = np.bincount(windows.ravel(), minlength=256) > 0
         parts = (self.ahead, self.back, self.head)
         moments = [{k: [np.zeros_like(v), np.zeros_like(v)] for k, v in part.items()} for part in parts]
         for step in range(1, STEPS + 1):
@@ -168,12 +172,28 @@ def train(labelled: DataFrame, text: str, lang: str, order: Column) -> LanguageM
     return model
 
 
-def label_languages(docs: DataFrame, model: LanguageModel | None, text: str = "text") -> DataFrame:
+def least_score(labelled: DataFrame, model: LanguageModel, text: str, lang: str, order: Column) -> float:
+    """The score, as :func:`label_languages` counts it with a bound, that nearly all labelled texts reach.
+
+    It is taken from about as many texts as :func:`train` learns from, drawn from the other
+    end of ``order``. Texts shorter than a window are left out.
+    """
+    known = labelled.where(F.col(lang).isNotNull() & (F.octet_length(text) >= WINDOW))
+    share = min(1.0, SAMPLE_TEXTS * len(model.languages) / max(known.count(), 1))
+    scored = label_languages(known.where(order >= 1 - share).select(text), model, text, 0.0)
+    return scored.agg(F.percentile_approx("score", DOUBTED, 10_000)).first()[0] or 0.0
+
+
+def label_languages(docs: DataFrame, model: LanguageModel | None, text: str = "text", least: float | None = None) -> DataFrame:
     """Add ``lang_pred`` and ``score``, its mean probability over the whole text.
 
     A NULL text, one without a letter, and every text where no model could be trained is
     UNKNOWN with score 0. Rows stay as they are otherwise, repeated ones included, and input
     columns of the two names are replaced.
+
+    With a bound ``least``, bytes that the model never learned from lower the score in
+    proportion, and a text that stays under the bound is UNKNOWN too, unless it is shorter
+    than a window and so says too little.
     """
     def label(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -181,9 +201,14 @@ def label_languages(docs: DataFrame, model: LanguageModel | None, text: str = "t
             read = [i for i, t in enumerate(batch) if model and t and _LETTER.search(t)]
             for at in range(0, len(read), 256):
                 some = read[at:at + 256]
-                chances = model.pooled([batch.iloc[i].encode() for i in some])
-                for i, best, row in zip(some, chances.argmax(1), chances):
+                bodies = [batch.iloc[i].encode() for i in some]
+                chances = model.pooled(bodies)
+                for i, body, best, row in zip(some, bodies, chances.argmax(1), chances):
                     names[i], scores[i] = model.languages[best], float(min(row[best], 1.0))
+                    if least is not None:
+                        scores[i] *= float(model.seen[np.frombuffer(body, np.uint8)].mean())
+                        if scores[i] < least and len(body) >= WINDOW:
+                            names[i] = UNKNOWN
             yield pd.DataFrame({"lang_pred": names, "score": scores})
 
     found = F.pandas_udf(label, "lang_pred string, score double")(F.col(text))

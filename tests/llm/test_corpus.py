@@ -172,3 +172,15 @@ def test_languages_and_mixing(spark):
     rated = mixing.mixing_rates(mixing.domain_posteriors(table, domains), domains.domains, {"aa": 3, "bb": 1})
     mass = rated.agg(*[F.sum(F.col("n_tokens") * F.col("rate") * F.get("posteriors", F.lit(i))) for i in (0, 1)]).first()
     assert abs(mass[0] - 3 * mass[1]) < 1e-3 * mass[0] and rated.where("rate < 0").count() == 0
+
+
+def test_pipeline_drops_text_in_no_known_language(spark):
+    """All texts are made up for the test, the letter junk too."""
+    rng = random.Random(5)
+    made = {"aa": ["abc", "bad", "deed", "cab"], "bb": ["vex", "wyvz", "zyx", "yow"]}
+    docs = [(i, " ".join(rng.choices(made[k], k=40)), k) for i, k in enumerate(["aa", "bb"] * 60)]
+    strange = [(500, "\u0436\u0438\u0437\u043d\u044c " * 30, None), (501, "".join(rng.choices("ghijklmnopqrst", k=300)), None)]
+    table = spark.createDataFrame(docs + strange, "doc_id long, text string, lang string")
+    assert sorted(r.doc_id for r in corpus_pipeline.keep_languages(spark, table, "").collect()) == list(range(120))
+    unlabelled = table.withColumn("lang", F.lit(None).cast("string"))
+    assert corpus_pipeline.keep_languages(spark, unlabelled, "").count() == 122
