@@ -3,12 +3,14 @@
 Texts with equal shingle sets are one class from the start. Classes whose sketches agree in
 a band are candidates. Inside a band's bucket, members are first compared with the one that
 shares most buckets with others, as the original of a group of copies does, then only with
-members of other components, so that large groups need no comparison of all pairs and yet no
-link between groups is missed. Every link is confirmed on the full sets.
+members of other components: the pairs that look similar enough join groups, and only what is
+still apart is compared down to the full margin. So large groups need no comparison of all
+pairs, and links between groups are as safe as others. Every link is confirmed on the full sets.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,9 +26,8 @@ from ledgerflow.session import materialize
 #: A band is four registers, which one long holds.
 BAND = 4
 BANDS = REGISTERS // BAND
-#: How far an estimate may lie below the wanted similarity: five standard deviations for the
-#: pairs that hold a group together, three for the many looked at across groups.
-MARGIN, CROSS_MARGIN = 0.16, 0.1
+#: How far an estimate may lie below the wanted similarity: five standard deviations.
+MARGIN = 0.16
 #: Texts on either side of a block of pairs that are confirmed together.
 BLOCK = 256
 #: A bucket's members are compared in shares of about this many, each a task's work of its own.
@@ -123,15 +124,34 @@ def _first_shared_band(a: Column, b: Column) -> Column:
     return F.array_position(F.zip_with(a, b, lambda x, y: x == y), True)
 
 
-def _looks_similar(a: Column, b: Column, similarity: int) -> Column:
-    """The estimate of :func:`estimated_similarity` as an expression, for pairs across groups."""
+def _equal_in_bands(a: Column, b: Column) -> Column:
+    """Number of equal registers as an expression, for pairs across groups."""
     def equal(x: Column, y: Column) -> Column:
         differs = x.bitwiseXOR(y)
         return sum((F.when(F.shiftrightunsigned(differs, 16 * i).bitwiseAND(F.lit(0xFFFF)) == 0, 1).otherwise(0)
                     for i in range(BAND)), F.lit(0))
 
-    matches = F.aggregate(F.zip_with(a, b, equal), F.lit(0), lambda total, x: total + x)
-    return matches >= REGISTERS * (similarity / 100 - CROSS_MARGIN)
+    return F.aggregate(F.zip_with(a, b, equal), F.lit(0), lambda total, x: total + x)
+
+
+def _across(members: DataFrame, classes: DataFrame, links: DataFrame, similarity: int, least: float, below: float) -> DataFrame:
+    """Pairs that share a bucket but no component of ``links``, by the share of equal registers."""
+    grouped = connected_components(links)
+    placed = members.join(grouped, "node", "left").withColumn("component", F.coalesce("component", "node")).drop("lead")
+    mixed_up = (placed.groupBy("slot", "value").agg(F.min("component").alias("low"), F.max("component").alias("high"),
+                                                     F.ceil(F.count("*") / SHARE).cast("int").alias("shares"))
+                .where("low < high").select("slot", "value", "shares"))
+    open_members = materialize(placed.join(mixed_up, ["slot", "value"]).join(classes.select("node", "bands", "n"), "node"))
+    one = open_members.withColumn("share", F.pmod("node", "shares").cast("int")).alias("x")
+    two = open_members.withColumn("share", F.explode(F.sequence(F.lit(0), F.col("shares") - 1))).alias("y")
+    equal = _equal_in_bands(F.col("x.bands"), F.col("y.bands"))
+    across = one.join(two, (F.col("x.slot") == F.col("y.slot")) & (F.col("x.value") == F.col("y.value"))
+                      & (F.col("x.share") == F.col("y.share"))
+                      & (F.col("x.node") < F.col("y.node")) & (F.col("x.component") != F.col("y.component"))
+                      & (100 * F.least("x.n", "y.n") >= similarity * F.greatest("x.n", "y.n"))
+                      & (_first_shared_band(F.col("x.bands"), F.col("y.bands")) == F.col("x.slot") + 1)
+                      & equal.between(math.ceil(REGISTERS * least), math.ceil(REGISTERS * below) - 1))
+    return across.select(F.col("x.node").alias("a"), F.col("y.node").alias("b"))
 
 
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", similarity: int = 85) -> DataFrame:
@@ -159,23 +179,11 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", si
     led = members.where("node <> lead").select(F.col("lead").alias("a"), F.col("node").alias("b")).distinct()
     links = materialize(_confirmed(_likely(led, classes, similarity), classes, docs, key, text, similarity))
 
-    grouped = connected_components(links)
-    placed = members.join(grouped, "node", "left").withColumn("component", F.coalesce("component", "node")).drop("lead")
-    mixed_up = (placed.groupBy("slot", "value").agg(F.min("component").alias("low"), F.max("component").alias("high"),
-                                                     F.ceil(F.count("*") / SHARE).cast("int").alias("shares"))
-                .where("low < high").select("slot", "value", "shares"))
-    open_members = materialize(placed.join(mixed_up, ["slot", "value"]).join(classes.select("node", "bands", "n"), "node"))
-    one = open_members.withColumn("share", F.pmod("node", "shares").cast("int")).alias("x")
-    two = open_members.withColumn("share", F.explode(F.sequence(F.lit(0), F.col("shares") - 1))).alias("y")
-    across = one.join(two, (F.col("x.slot") == F.col("y.slot")) & (F.col("x.value") == F.col("y.value"))
-                      & (F.col("x.share") == F.col("y.share"))
-                      & (F.col("x.node") < F.col("y.node")) & (F.col("x.component") != F.col("y.component"))
-                      & (100 * F.least("x.n", "y.n") >= similarity * F.greatest("x.n", "y.n"))
-                      & (_first_shared_band(F.col("x.bands"), F.col("y.bands")) == F.col("x.slot") + 1)
-                      & _looks_similar(F.col("x.bands"), F.col("y.bands"), similarity))
-    more = across.select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).join(led, ["a", "b"], "left_anti")
-    more = more.join(led.select(F.col("b").alias("a"), F.col("a").alias("b")), ["a", "b"], "left_anti")
-    links = links.unionAll(_confirmed(more, classes, docs, key, text, similarity))
+    tried = led.unionAll(led.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    wanted = similarity / 100
+    for least, below in ((wanted, 2.0), (wanted - MARGIN, wanted)):
+        more = _across(members, classes, links, similarity, least, below).join(tried, ["a", "b"], "left_anti")
+        links = materialize(links.unionAll(_confirmed(more, classes, docs, key, text, similarity)))
 
     grouped = connected_components(links)
     least = (grouped.join(classes.select("node", "least"), "node")

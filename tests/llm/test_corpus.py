@@ -58,6 +58,20 @@ def test_near_duplicates_equal_brute_force(spark, rows):
     assert near_duplicates(spark.createDataFrame([], DOCS)).count() == 0
 
 
+def test_links_between_groups_survive_a_low_estimate(spark):
+    """The first two texts share 86 percent, but only 95 of 128 registers, and other texts lead all their buckets."""
+    rng = random.Random(17322)
+    words = lambda n: [f"w{rng.randrange(10**6)}" for _ in range(n)]
+    core = words(221)
+    texts = [core + words(18), core + words(18)]
+    for _ in range(4):
+        longer = core + words(60)
+        texts += [longer + words(1) for _ in range(10)]
+    rows = [(i, " ".join(t), "x", 1) for i, t in enumerate(texts)]
+    got = {r.doc: r.component_id for r in near_duplicates(spark.createDataFrame(rows, DOCS)).collect()}
+    assert got == {0: 0, 1: 0} | {i: (i - 2) // 10 * 10 + 2 for i in range(2, 42)}
+
+
 def test_pipeline_drops_copies_from_four_fifths_on(spark):
     words = [f"w{i}" for i in range(104)]
     texts = [words, words[:94] + [f"v{i}" for i in range(10)], words[:84] + [f"u{i}" for i in range(20)]]
