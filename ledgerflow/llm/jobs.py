@@ -7,13 +7,16 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerflow.llm.credentials import PATTERNS, find_credentials, train_scanner
 from ledgerflow.llm.extraction import extract_articles
 from ledgerflow.llm.language_id import label_languages, train
 from ledgerflow.llm.line_runs import drop_repeated_runs
 from ledgerflow.llm.mixing import domain_posteriors, mixing_rates, train_classifier, whole_copies
 from ledgerflow.llm.near_duplicates import near_duplicates
 from ledgerflow.llm.packing import pack_documents
+from ledgerflow.llm.phrases import collocations
 from ledgerflow.llm.quality_votes import judge_quality
+from ledgerflow.llm.resampling import resample
 from ledgerflow.llm.sharding import shuffle_into_shards
 from ledgerflow.llm.url_reputation import Rule, judge_urls, with_host_and_path
 from ledgerflow.llm.vector_search import nearest_vectors
@@ -131,3 +134,31 @@ def search_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five nearest vectors of every fiftieth stored embedding."""
     vectors = read_table(spark, tables_dir, "embeddings")
     return nearest_vectors(vectors, "vec_id", "embedding", F.col("vec_id") % QUERY_EVERY == 0, VECTOR_SIZE)
+
+
+def draw_like_benchmark(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Draw a tenth of the documents of 20 words or more by how much their words are the benchmark's."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    return resample(docs, read_table(spark, tables_dir, "benchmark"), percent=10, least_features=20, seed=2024)
+
+
+def mine_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2000 most telling phrases of two to five words in each language."""
+    docs = read_table(spark, tables_dir, "documents").select("text", "lang")
+    return collocations(docs, F.coalesce("lang", F.lit("und"))).withColumnRenamed("grp", "lang")
+
+
+def find_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Credentials of every document: counts per pattern, a checksum of those, and all spans."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    found = find_credentials(docs, train_scanner(docs)).select("doc_id", "spans")
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("spans", lambda s: s["kind"].isin(*kinds))
+
+    counts = [F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in PATTERNS]
+    return found.select("doc_id", *counts, F.sha2(listed(of_kinds(*PATTERNS)).cast("binary"), 256).alias("base_sha256"),
+                        listed(F.col("spans")).alias("spans"))

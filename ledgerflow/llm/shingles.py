@@ -35,29 +35,34 @@ def mixed(x: np.ndarray, key: int = 0) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def _hash_piece(piece: bytes) -> np.ndarray:
+def _hash_piece(piece: bytes, is_gap: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     raw = np.frombuffer(piece, np.uint8)
-    gap = np.concatenate([[True], _IS_SPACE[raw], [True]])
+    gap = np.concatenate([[True], is_gap[raw], [True]])
     turns = np.flatnonzero(gap[1:] != gap[:-1])
     first, end = turns[::2], turns[1::2]
     power, inverse = _power_tables(len(raw) + 1)
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_BYTE[raw] * power[:len(raw)])])
-    return mixed((sums[end] - sums[first]) * inverse[first])
+    return first, end, mixed((sums[end] - sums[first]) * inverse[first])
 
 
-def word_hashes(text: str) -> np.ndarray:
-    """One hash per word; A-Z count as a-z, and white space is ASCII's."""
-    data = text.encode("utf-8", "surrogatepass").lower()
+def hashed_words(data: bytes, is_gap: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First byte, end and hash of every word; ``is_gap`` tells which of the 256 bytes part words."""
     if len(data) <= PIECE:
-        return _hash_piece(data)
+        return _hash_piece(data, is_gap)
     found, at = [], 0
     while at < len(data):
         end = at + PIECE
-        while end < len(data) and not _IS_SPACE[data[end]]:
+        while end < len(data) and not is_gap[data[end]]:
             end += 1
-        found.append(_hash_piece(data[at:end]))
+        first, stop, hashes = _hash_piece(data[at:end], is_gap)
+        found.append((first + at, stop + at, hashes))
         at = end
-    return np.concatenate(found)
+    return tuple(np.concatenate(part) for part in zip(*found))
+
+
+def word_hashes(text: str) -> np.ndarray:
+    """One hash per word; A-Z count as a-z, and white space is ASCII's."""
+    return hashed_words(text.encode("utf-8", "surrogatepass").lower(), _IS_SPACE)[2]
 
 
 def shingle_set(text: str | None) -> np.ndarray:
