@@ -7,8 +7,8 @@ runs that start before that overlap; every run of a text is therefore counted in
 The distinct chunks and their frequencies replace the texts in all counts.
 
 Runs grow a word at a time. A run can only be frequent if its first and its last words are, so
-each pass counts hashes of the runs whose shorter parts passed before. The frequent hashes go
-into one bit map of fixed size, which may let a rare run through but never loses a frequent
+each pass counts hashes of the runs whose shorter parts passed before. Frequent hashes go into
+one bit map of fixed size, which may let a rare run through but never loses a frequent
 one; the last pass counts the words themselves.
 """
 
@@ -29,7 +29,7 @@ from ledgerflow.session import materialize, scratch_path
 CHUNK, TRIGGER = 24, 4
 #: Bits of the map of frequent runs, 64 to a word.
 MAP_BITS = 1 << 26
-#: Bytes of text or chunks that are worked on together.
+#: Bytes of text whose chunks are counted before they leave a task.
 BLOCK = 1 << 21
 #: Parts in which a group's best rows are found before they meet.
 PARTS = 64
@@ -79,7 +79,7 @@ def cut_chunks(text: bytes, longest: int) -> tuple[pa.Array, np.ndarray]:
 
 
 def chunk_dictionary(docs: DataFrame, text: str, group: Column, longest: int) -> DataFrame:
-    """Distinct chunks per group: ``chunk``, ``own`` (words that start runs) and ``times``."""
+    """Distinct chunks per group: ``chunk`` with a line end, ``own`` (words that start runs) and ``times``."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             groups, chunks, own, size = [], [], [], 0
@@ -101,7 +101,8 @@ def chunk_dictionary(docs: DataFrame, text: str, group: Column, longest: int) ->
 
     found = docs.select(group.alias("grp"), F.col(text).cast("binary")).mapInArrow(
         cut, "grp string, chunk binary, own long, times long")
-    return found.groupBy("grp", "chunk", "own").agg(F.sum("times").alias("times"))
+    counted = found.groupBy("grp", "chunk", "own").agg(F.sum("times").alias("times"))
+    return counted.select("grp", F.concat("chunk", F.lit(b"\n")).alias("chunk"), "own", "times")
 
 
 def _batches(table: pa.Table, names: list[str]) -> Iterator[pa.RecordBatch]:
@@ -113,17 +114,20 @@ def _batches(table: pa.Table, names: list[str]) -> Iterator[pa.RecordBatch]:
 class _Runs:
     """The words of many chunks, with the weight of the runs that start at each."""
 
-    def __init__(self, groups: list[str], chunks: list[bytes], own: list[int], times: list[int]):
-        self.groups = pa.array(groups)
-        self.data = b"\n".join(chunks)
+    def __init__(self, batch: pa.RecordBatch):
+        """Take a batch of a dictionary, whose chunks lie behind one another, each with a line end."""
+        self.groups, chunks, own, times = batch.columns[:4]
+        begins = np.frombuffer(chunks.buffers()[1], np.int32)[chunks.offset:chunks.offset + len(chunks) + 1]
+        self.data = chunks.buffers()[2][begins[0]:begins[-1]].to_pybytes()
         self.first, self.end, words = hashed_words(self.data, _IS_GAP)
         self.piece = _piece_of(self.data, self.first)
-        begins = np.searchsorted(self.first, np.cumsum([0, *(len(c) + 1 for c in chunks[:-1])]))
-        self.chunk = np.repeat(np.arange(len(chunks)), np.diff(np.append(begins, len(words))))
-        counted = np.arange(len(words)) - begins[self.chunk] < np.array(own)[self.chunk]
-        self.weight = np.where(counted, np.array(times)[self.chunk], 0)
-        seeds = np.array([zlib.crc32(g.encode()) for g in groups], np.uint64)
-        self.words = mixed(words + seeds[self.chunk] * _GROWTH)
+        heads = np.searchsorted(self.first, begins - begins[0])
+        self.chunk = np.repeat(np.arange(len(chunks)), np.diff(heads))
+        counted = np.arange(len(words)) - heads[self.chunk] < own.to_numpy()[self.chunk]
+        self.weight = np.where(counted, times.to_numpy()[self.chunk], 0)
+        names = self.groups.dictionary_encode()
+        seeds = np.array([zlib.crc32(g.encode()) for g in names.dictionary.to_pylist()], np.uint64)
+        self.words = mixed(words + seeds[names.indices.to_numpy()][self.chunk] * _GROWTH)
 
     def hopeful(self, n: int, frequent: np.ndarray) -> np.ndarray:
         """Words where a run of ``n`` words in one piece counts and has frequent shorter parts."""
@@ -134,10 +138,8 @@ class _Runs:
             wanted &= shorter[:-1] & shorter[1:]
         return np.flatnonzero(wanted)
 
-    def spelt(self, n: int, frequent: np.ndarray) -> pa.Table:
-        """Group, words and count of the runs of ``n`` words that may be frequent."""
-        at = self.hopeful(n, frequent)
-        at = at[_in_map(frequent, _run_hashes(self.words, n)[at])]
+    def spelt(self, n: int, at: np.ndarray) -> pa.Table:
+        """Group, words, size and count of the runs of ``n`` words at these places."""
         runs = pa.table({"grp": self.groups.take(pa.array(self.chunk[at])), "times": self.weight[at],
                          "phrase": _slices(self.data, self.first[at], self.end[at + n - 1]), "size": np.full(len(at), n)})
         return runs.group_by(["grp", "phrase", "size"]).aggregate([("times", "sum")])
@@ -148,26 +150,15 @@ def _in_map(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return (bits[at >> np.uint64(6)] >> (at & np.uint64(63))) & np.uint64(1) == 1
 
 
-def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[_Runs]:
-    held, size = ([], [], [], []), 0
-    for batch in batches:
-        for row in zip(*(c.to_pylist() for c in batch.columns)):
-            for column, value in zip(held, row):
-                column.append(value)
-            size += len(row[1])
-            if size >= BLOCK:
-                yield _Runs(*held)
-                held, size = ([], [], [], []), 0
-    if size:
-        yield _Runs(*held)
-
-
 def _with_frequent(chunks: DataFrame, n: int, bits: np.ndarray, least: int) -> np.ndarray:
     """The map with the runs of ``n`` words whose hashes occur ``least`` times or more."""
     shared = chunks.sparkSession.sparkContext.broadcast(bits)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for runs in _blocks(batches):
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            runs = _Runs(batch)
             at = runs.hopeful(n, shared.value)
             found, row = np.unique(_run_hashes(runs.words, n)[at], return_inverse=True)
             times = np.zeros(len(found), np.int64)
@@ -189,14 +180,18 @@ def phrase_counts(chunks: DataFrame, longest: int, least: int) -> DataFrame:
     Takes a chunk dictionary and returns grp, phrase, size (its words) and times.
     """
     bits = np.zeros(MAP_BITS // 64, np.uint64)
-    for n in range(1, longest + 1):
+    for n in range(1, longest):
         bits = _with_frequent(chunks, n, bits, least)
     shared = chunks.sparkSession.sparkContext.broadcast(bits)
 
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for runs in _blocks(batches):
-            for n in range(1, longest + 1):
-                yield from _batches(runs.spelt(n, shared.value), ["grp", "phrase", "size", "times"])
+        for batch in batches:
+            runs = _Runs(batch) if batch.num_rows else None
+            for n in range(1, longest + 1 if runs else 1):
+                at = runs.hopeful(n, shared.value)
+                if n < longest:
+                    at = at[_in_map(shared.value, _run_hashes(runs.words, n)[at])]
+                yield from _batches(runs.spelt(n, at), ["grp", "phrase", "size", "times"])
 
     return (chunks.mapInArrow(spell, "grp string, phrase binary, size long, times long")
             .groupBy("grp", F.col("phrase").cast("string").alias("phrase"), "size").agg(F.sum("times").alias("times"))
@@ -221,7 +216,7 @@ def collocations(docs: DataFrame, group: Column, text: str = "text", longest: in
     chunk_dictionary(docs, text, group, longest).write.parquet(path)
     chunks = docs.sparkSession.read.parquet(path)
     words = chunks.groupBy("grp").agg(F.sum(F.col("own") * F.col("times")).alias("n"))
-    counted = materialize(phrase_counts(chunks.select("grp", "chunk", "own", "times"), longest, least))
+    counted = materialize(phrase_counts(chunks, longest, least))
     runs = counted.where("size > 1")
 
     shorter = F.array(F.expr("substring_index(phrase, ' ', size - 1)"), F.expr("substring_index(phrase, ' ', 1 - size)"))

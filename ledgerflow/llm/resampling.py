@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.order import running_start
+from ledgerflow.session import materialize
 
 BUCKETS = 10_000
 #: Gains are kept in thousandths.
@@ -140,7 +141,7 @@ def resample(docs: DataFrame, target: DataFrame, percent: int, least_features: i
     name = F.concat(F.lit(f"{seed}:"), F.coalesce(F.col(key).cast("string"), F.lit("")))
     drawn = F.conv(F.substring(F.sha2(name.cast("binary"), 256), 1, 8), 16, 10).cast("long")
     noise = F.floor(-SCALE * F.log(-F.log((drawn + 0.5) / float(1 << 32))))
-    scored = (weigh_documents(docs, target, key, text).withColumn("score", F.col("weight") + noise)
+    scored = (materialize(weigh_documents(docs, target, key, text)).withColumn("score", F.col("weight") + noise)
               .withColumns({"__small": F.col("n_features") < least_features, "__low": -F.col("score")}))
     placed = running_start(scored, ["__small", "__low", key], None, "__place")
     fit = placed.agg(F.count_if(~F.col("__small"))).first()[0]
