@@ -43,8 +43,8 @@ def _bucket(cells: np.ndarray) -> np.ndarray:
     return (cells * (2 * SIDE) ** np.arange(DIRECTIONS)).sum(-1)
 
 
-def _visited(places: np.ndarray) -> list[int]:
-    """Buckets of one table to visit for a query, most promising first.
+def _visited(places: np.ndarray, rest: bool) -> list[int]:
+    """Buckets of one table to visit for a query, most promising first, or the rest of them.
 
     A vector at cosine NEAR lies, along each direction, normally around NEAR times the
     query's place. The outer cells are open, so the cells of a direction share all chances.
@@ -55,10 +55,10 @@ def _visited(places: np.ndarray) -> list[int]:
     chances = np.array([math.prod(c) for c in product(*(np.diff(b) for b in below[::-1]))])
     order = np.argsort(-chances, kind="stable")
     enough = np.searchsorted(np.cumsum(chances[order]), 1 - (1 - RECALL) ** (1 / TABLES)) + 1
-    return order[:enough].tolist()
+    return (order[enough:] if rest else order[:enough]).tolist()
 
 
-def _hashed(vectors: DataFrame, queries: bool) -> DataFrame:
+def _hashed(vectors: DataFrame, queries: bool, rest: bool = False) -> DataFrame:
     def run(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for batch in batches:
             if not len(batch):
@@ -66,7 +66,7 @@ def _hashed(vectors: DataFrame, queries: bool) -> DataFrame:
                 continue
             places = _projected(np.stack(batch.to_numpy()).astype(np.float64))
             if queries:
-                buckets = [[b * TABLES + t for t in range(TABLES) for b in _visited(row[t])] for row in places]
+                buckets = [[b * TABLES + t for t in range(TABLES) for b in _visited(row[t], rest)] for row in places]
             else:
                 cells = np.clip(np.floor(places / WIDTH).astype(int) + SIDE, 0, 2 * SIDE - 1)
                 buckets = (_bucket(cells) * TABLES + np.arange(TABLES)).tolist()
@@ -84,26 +84,16 @@ def _blocks(rows: DataFrame) -> tuple[Column, dict[int, int]]:
     return chosen, counts
 
 
-def nearest_vectors(vectors: DataFrame, key: str, vector: str, is_query: Column, size: int, k: int = 5) -> DataFrame:
-    """The ``k`` vectors nearest by cosine to each query, among all rows but its own.
-
-    Returns query_id, rank from 1, vec_id and score; equal scores rank by the smaller key.
-    Vectors that are NULL, zero, of another length than ``size``, or hold NULL or non-finite
-    parts neither ask nor answer. Repeated rows are rows of their own. Blocks of queries meet
-    blocks of a bucket's members, so no bucket is collected in one task, however large.
-    """
-    rows = materialize(
-        vectors.where(_usable(vector, size))
-        .select(F.monotonically_increasing_id().alias("row"), F.col(key).alias("id"),
-                F.col(vector).cast("array<double>").alias("vector"), F.coalesce(is_query, F.lit(False)).alias("asks")))
-    members = materialize(_hashed(rows.drop("asks"), queries=False))
-    asking = materialize(_hashed(rows.where("asks").drop("asks"), queries=True))
+def _ranked_in_buckets(members: DataFrame, asking: DataFrame, k: int, kind: str) -> DataFrame:
+    """The best ``k`` members of each visited bucket, or block of one, for every query."""
     (member_blocks, _), (query_blocks, _) = _blocks(members), _blocks(asking)
     spread = F.pmod(F.xxhash64("row"), member_blocks).cast("int")
     own = F.pmod(F.xxhash64("row"), query_blocks).cast("int")
     cells = ["bucket", "part", "turn"]
     left = members.withColumn("part", spread).withColumn("turn", F.explode(F.sequence(F.lit(0), query_blocks - 1)))
     right = asking.withColumn("turn", own).withColumn("part", F.explode(F.sequence(F.lit(0), member_blocks - 1)))
+    # Both sides stem from one table; new column identities keep the optimizer from mixing them up.
+    right = right.select(*[F.col(c).alias(c) for c in right.columns])
 
     def rank(found: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
         best = []
@@ -121,9 +111,32 @@ def nearest_vectors(vectors: DataFrame, key: str, vector: str, is_query: Column,
                     best.append((row, name, at[some[i]], ids[some[i]], exact[i]))
         return pd.DataFrame(best, columns=["query", "query_id", "row", "vec_id", "score"])
 
-    kind = vectors.schema[key].dataType.simpleString()
     near = left.groupBy(*cells).cogroup(right.groupBy(*cells)).applyInPandas(
         rank, f"query bigint, query_id {kind}, row bigint, vec_id {kind}, score double")
+    return near.dropDuplicates(["query", "row"])
+
+
+def nearest_vectors(vectors: DataFrame, key: str, vector: str, is_query: Column, size: int, k: int = 5) -> DataFrame:
+    """The ``k`` vectors nearest by cosine to each query, among all rows but its own.
+
+    Returns query_id, rank from 1, vec_id and score; equal scores rank by the smaller key.
+    Vectors that are NULL, zero, of another length than ``size``, or hold NULL or non-finite
+    parts neither ask nor answer. Repeated rows are rows of their own. Blocks of queries meet
+    blocks of a bucket's members, so no bucket is collected in one task, however large. Queries
+    whose buckets hold fewer than ``k`` others visit all buckets, so that only tables with too
+    few rows give fewer ranks; an empty table gives an empty result.
+    """
+    rows = materialize(
+        vectors.where(_usable(vector, size))
+        .select(F.monotonically_increasing_id().alias("row"), F.col(key).alias("id"),
+                F.col(vector).cast("array<double>").alias("vector"), F.coalesce(is_query, F.lit(False)).alias("asks")))
+    members = materialize(_hashed(rows.drop("asks"), queries=False))
+    queries, kind = rows.where("asks").drop("asks"), vectors.schema[key].dataType.simpleString()
+    near = materialize(_ranked_in_buckets(members, materialize(_hashed(queries, queries=True)), k, kind))
+    served = near.groupBy("query").count().where(F.col("count") >= k).select(F.col("query").alias("row"))
+    short = materialize(_hashed(queries.join(served, "row", "left_anti"), queries=True, rest=True))
+    if not short.isEmpty():
+        near = near.unionAll(_ranked_in_buckets(members, short, k, kind)).dropDuplicates(["query", "row"])
     order = Window.partitionBy("query").orderBy(F.desc("score"), "vec_id", "row")
-    return (near.dropDuplicates(["query", "row"]).withColumn("rank", F.row_number().over(order))
+    return (near.withColumn("rank", F.row_number().over(order))
             .where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score"))

@@ -173,6 +173,16 @@ def test_vector_search_recall_and_exact_scores(spark):
     assert found >= 0.9 * 150 and [r.vec_id for r in sorted(got, key=lambda r: r["rank"]) if r.query_id == 0] == [50, 51, 52, 53, 54]
 
 
+def test_vector_search_returns_all_others_of_a_small_table(spark):
+    """Four others for each of five vectors; a count prunes columns, and an empty table has no neighbours."""
+    x = np.random.default_rng(8).standard_normal((5, 16))
+    table = spark.createDataFrame([(i, v.tolist(), 0) for i, v in enumerate(x)], "id long, v array<double>, row int")
+    found = nearest_vectors(table, "id", "v", F.lit(True), 16)
+    assert found.count() == 20
+    assert sorted((r.query_id, r.vec_id) for r in found.collect()) == [(i, j) for i in range(5) for j in range(5) if i != j]
+    assert nearest_vectors(table.where("id < 0"), "id", "v", F.lit(True), 16).count() == 0
+
+
 def test_languages_and_mixing(spark):
     rng = random.Random(3)
     made = {"aa": ["abc", "bad", "deed", "cab"], "bb": ["vex", "wyvz", "zyx", "yow"]}
