@@ -2,34 +2,33 @@
 
 Texts with equal shingle sets are one class from the start. Classes whose sketches agree in
 a band are candidates. Inside a band's bucket, members are first compared with the one that
-shares most buckets with others, as the original of a group of copies does, then only with
-members of other components: the pairs that look similar enough join groups, and only what is
-still apart is compared down to the full margin. So large groups need no comparison of all
+shares most buckets with others, as the original of a group of copies does, then their sketches
+only with those of other components: the pairs that look similar enough join groups, and of the
+pairs within the full margin only those still apart are compared. So large groups need no comparison of all
 pairs, and links between groups are as safe as others. Every link is confirmed on the full sets.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.components import connected_components
 from ledgerflow.llm.shingles import REGISTERS, estimated_similarity, mixed, shingle_set, sketch
-from ledgerflow.session import materialize
+from ledgerflow.session import materialize, scratch_path
 
 #: A band is four registers, which one long holds.
 BAND = 4
 BANDS = REGISTERS // BAND
 #: How far an estimate may lie below the wanted similarity: five standard deviations.
 MARGIN = 0.16
-#: Texts on either side of a block of pairs that are confirmed together.
-BLOCK = 256
+#: Texts, and shingles of their sets, on either side of a block of pairs that are confirmed together.
+BLOCK, BLOCK_SHINGLES = 2048, 1 << 22
 #: A bucket's members are compared in shares of about this many, each a task's work of its own.
 SHARE = 512
 
@@ -80,10 +79,20 @@ def _likely(pairs: DataFrame, classes: DataFrame, similarity: int) -> DataFrame:
     return sketched.where(F.pandas_udf(likely, "boolean")("bands_a", "bands_b", "n_a", "n_b")).select("a", "b")
 
 
-def _confirmed(pairs: DataFrame, classes: DataFrame, docs: DataFrame, key: str, text: str, similarity: int) -> DataFrame:
+def _texts_of(nodes: DataFrame, classes: DataFrame, docs: DataFrame, key: str, text: str) -> DataFrame:
+    """One text for each of these classes, stored compressed for all comparisons to come."""
+    wanted = nodes.distinct().join(classes.select("node", "n", "doc", "checksum"), "node")
+    whole = docs.select(F.col(key).alias("__doc"), F.xxhash64(text).alias("__sum"), F.col(text).alias("body"))
+    path = scratch_path(docs.sparkSession, "candidate-texts")
+    same = F.col("__doc").eqNullSafe(F.col("doc")) & (F.col("__sum") == F.col("checksum"))
+    whole.join(wanted, same).select("node", "n", "body").write.parquet(path, compression="zstd")
+    return docs.sparkSession.read.parquet(path)
+
+
+def _confirmed(pairs: DataFrame, texts: DataFrame, similarity: int) -> DataFrame:
     """Of candidate pairs of classes, those whose full sets are similar enough.
 
-    Pairs are dealt by the blocks that their two texts hash to. A text is sent once to each
+    Pairs are dealt by the two blocks that their texts hash to. A text is sent once to each
     block of pairs that needs it and read there once, however many pairs it is in.
     """
     def similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -104,54 +113,71 @@ def _confirmed(pairs: DataFrame, classes: DataFrame, docs: DataFrame, key: str,
             yield pa.RecordBatch.from_arrays(
                 [pa.array([x[i] for x in found], pa.int64()) for i in (0, 1)], names=["a", "b"])
 
-    hopeful = materialize(pairs)
-    needed = hopeful.select(F.col("a").alias("node")).unionAll(hopeful.select(F.col("b").alias("node"))).distinct()
-    wanted = needed.join(classes.select("node", "doc", "checksum"), "node")
-    whole = docs.select(F.col(key).alias("__doc"), F.xxhash64(text).alias("__sum"), F.col(text).alias("body"))
-    texts = materialize(whole.join(wanted, F.col("__doc").eqNullSafe(F.col("doc")) & (F.col("__sum") == F.col("checksum")))
-                        .select("node", "body"))
-    blocks = F.lit(-(-texts.count() // BLOCK) or 1)
-    dealt = hopeful.select((F.pmod(F.xxhash64("a"), blocks) * blocks + F.pmod(F.xxhash64("b"), blocks)).alias("at"), "a", "b")
-    ends = [dealt.select("at", F.col(c).alias("node")).distinct() for c in ("a", "b")]
-    sent = (ends[0].unionAll(ends[1]).join(texts, "node")
-            .select("at", F.col("node").alias("a"), F.lit(None).cast("long").alias("b"), "body"))
+    hopeful = materialize(pairs.select("a", "b"))
+    n, shingles = texts.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
+    blocks = F.lit(max(-(-n // BLOCK), -(-shingles // BLOCK_SHINGLES), 1))
+    one, two = (F.pmod(F.xxhash64(c), blocks) for c in ("a", "b"))
+    dealt = hopeful.select((F.least(one, two) * blocks + F.greatest(one, two)).alias("at"), "a", "b")
+    ends = dealt.select("at", F.explode(F.array("a", "b")).alias("node")).distinct()
+    sent = ends.join(texts.select("node", "body"), "node").select("at", F.col("node").alias("a"), F.lit(None).cast("long").alias("b"), "body")
     return (sent.unionByName(dealt.withColumn("body", F.lit(None).cast("string")))
             .repartition("at").sortWithinPartitions("at", F.col("b").asc_nulls_first())
             .mapInArrow(similar, "a bigint, b bigint"))
 
 
-def _first_shared_band(a: Column, b: Column) -> Column:
-    return F.array_position(F.zip_with(a, b, lambda x, y: x == y), True)
-
-
-def _equal_in_bands(a: Column, b: Column) -> Column:
-    """Number of equal registers as an expression, for pairs across groups."""
-    def equal(x: Column, y: Column) -> Column:
-        differs = x.bitwiseXOR(y)
-        return sum((F.when(F.shiftrightunsigned(differs, 16 * i).bitwiseAND(F.lit(0xFFFF)) == 0, 1).otherwise(0)
-                    for i in range(BAND)), F.lit(0))
-
-    return F.aggregate(F.zip_with(a, b, equal), F.lit(0), lambda total, x: total + x)
-
+def _hopeful_in_bucket(slot: int, rows: pa.Table, similarity: int) -> pa.Table:
+    """Pairs of two blocks of a bucket that lie in different components and look similar.
 
-def _across(members: DataFrame, classes: DataFrame, links: DataFrame, similarity: int, least: float, below: float) -> DataFrame:
-    """Pairs that share a bucket but no component of ``links``, by the share of equal registers."""
+    A pair that shares several buckets is reported in the first of them only.
+    """
+    columns = {c: rows[c].to_numpy() for c in ("node", "component", "n", "home", "away")}
+    bands = rows["bands"].combine_chunks().flatten().to_numpy().reshape(-1, BANDS)
+    registers, found = bands.view(np.uint16), []
+    others = np.flatnonzero(columns["away"])
+    for i in np.flatnonzero(columns["home"]):
+        j = others[(columns["node"][others] > columns["node"][i]) | ~columns["home"][others]]
+        n, m = columns["n"][i], columns["n"][j]
+        j = j[(columns["component"][j] != columns["component"][i]) & (100 * np.minimum(n, m) >= similarity * np.maximum(n, m))]
+        equal = (registers[j] == registers[i]).sum(1)
+        j, equal = j[equal >= REGISTERS * (similarity / 100 - MARGIN)], equal[equal >= REGISTERS * (similarity / 100 - MARGIN)]
+        first = (bands[j] == bands[i]).argmax(1) == slot
+        found.append(np.stack([np.full(first.sum(), i), j[first], equal[first]]))
+    i, j, equal = np.concatenate(found, 1) if found else np.zeros((3, 0), int)
+    node = columns["node"]
+    return pa.table({"a": np.minimum(node[i], node[j]), "b": np.maximum(node[i], node[j]), "equal": equal})
+
+
+def _across(members: DataFrame, classes: DataFrame, links: DataFrame, similarity: int) -> DataFrame:
+    """Pairs that share a bucket but no component of ``links``, with their number of equal registers.
+
+    A bucket is cut into shares, and each two of them meet in a group of their own.
+    """
     grouped = connected_components(links)
     placed = members.join(grouped, "node", "left").withColumn("component", F.coalesce("component", "node")).drop("lead")
     mixed_up = (placed.groupBy("slot", "value").agg(F.min("component").alias("low"), F.max("component").alias("high"),
                                                      F.ceil(F.count("*") / SHARE).cast("int").alias("shares"))
                 .where("low < high").select("slot", "value", "shares"))
-    open_members = materialize(placed.join(mixed_up, ["slot", "value"]).join(classes.select("node", "bands", "n"), "node"))
-    one = open_members.withColumn("share", F.pmod("node", "shares").cast("int")).alias("x")
-    two = open_members.withColumn("share", F.explode(F.sequence(F.lit(0), F.col("shares") - 1))).alias("y")
-    equal = _equal_in_bands(F.col("x.bands"), F.col("y.bands"))
-    across = one.join(two, (F.col("x.slot") == F.col("y.slot")) & (F.col("x.value") == F.col("y.value"))
-                      & (F.col("x.share") == F.col("y.share"))
-                      & (F.col("x.node") < F.col("y.node")) & (F.col("x.component") != F.col("y.component"))
-                      & (100 * F.least("x.n", "y.n") >= similarity * F.greatest("x.n", "y.n"))
-                      & (_first_shared_band(F.col("x.bands"), F.col("y.bands")) == F.col("x.slot") + 1)
-                      & equal.between(math.ceil(REGISTERS * least), math.ceil(REGISTERS * below) - 1))
-    return across.select(F.col("x.node").alias("a"), F.col("y.node").alias("b"))
+    share = F.pmod("node", "shares").cast("int")
+    meeting = (placed.join(mixed_up, ["slot", "value"]).withColumn("share", share)
+               .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("shares") - 1)))
+               .withColumns({"one": F.least("share", "other"), "two": F.greatest("share", "other")})
+               .withColumns({"home": F.col("share") == F.col("one"), "away": F.col("share") == F.col("two")})
+               .select("slot", "value", "one", "two", "home", "away", "node", "component"))
+
+    def compare(key: tuple, rows: pa.Table) -> pa.Table:
+        return _hopeful_in_bucket(key[0].as_py(), rows, similarity)
+
+    return (meeting.join(classes.select("node", "n", "bands"), "node").groupBy("slot", "value", "one", "two")
+            .applyInArrow(compare, "a bigint, b bigint, equal bigint"))
+
+
+def _still_apart(pairs: DataFrame, links: DataFrame) -> DataFrame:
+    """Pairs whose ends ``links`` have not joined."""
+    placed = materialize(connected_components(links))
+    for end in ("a", "b"):
+        of_end = placed.select(F.col("node").alias(end), F.col("component").alias(f"group_{end}"))
+        pairs = pairs.join(of_end, end, "left").withColumn(f"group_{end}", F.coalesce(f"group_{end}", end))
+    return pairs.where("group_a <> group_b")
 
 
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", similarity: int = 85) -> DataFrame:
@@ -177,26 +203,40 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", si
              .agg(F.max(F.struct("met", F.xxhash64("node"), "node"))["node"].alias("lead")))
     members = materialize(met.drop("size").join(leads, ["slot", "value"]))
     led = members.where("node <> lead").select(F.col("lead").alias("a"), F.col("node").alias("b")).distinct()
-    links = materialize(_confirmed(_likely(led, classes, similarity), classes, docs, key, text, similarity))
+    texts = _texts_of(members.select("node"), classes, docs, key, text)
+    links = materialize(_confirmed(_likely(led, classes, similarity), texts, similarity))
 
-    tried = led.unionAll(led.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    wanted = similarity / 100
-    for least, below in ((wanted, 2.0), (wanted - MARGIN, wanted)):
-        more = _across(members, classes, links, similarity, least, below).join(tried, ["a", "b"], "left_anti")
-        links = materialize(links.unionAll(_confirmed(more, classes, docs, key, text, similarity)))
+    tried = led.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    across = materialize(_across(members, classes, links, similarity).join(tried, ["a", "b"], "left_anti"))
+    likely = F.col("equal") >= REGISTERS * similarity / 100
+    links = materialize(links.unionAll(_confirmed(across.where(likely), texts, similarity)))
+    links = materialize(links.unionAll(_confirmed(_still_apart(across.where(~likely), links), texts, similarity)))
 
     grouped = connected_components(links)
     least = (grouped.join(classes.select("node", "least"), "node")
              .groupBy("component").agg(F.min("least").alias("component_id")))
-    of_class = (classes.join(grouped.join(least, "component").select("node", "component_id"), "node", "left")
-                .select(*same, F.coalesce("component_id", "least").alias("component_id")))
+    of_class = (classes.join(grouped.join(least, "component"), "node", "left")
+                .select(*same, F.coalesce("component", "node").alias("group"), F.coalesce("component_id", "least").alias("component_id")))
     return (sketched.join(of_class, same, "left")
-            .select("doc", "checksum", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc").alias("component_id")))
+            .select("doc", "checksum", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc").alias("component_id"), "group"))
 
 
 def without_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", similarity: int = 85) -> DataFrame:
-    """Keep of each group of near duplicates the document with the least key, unchanged."""
-    found = near_duplicates(docs, key, text, similarity)
-    copies = found.where(~F.col("doc").eqNullSafe(F.col("component_id"))).select(
-        F.col("doc").alias("__doc"), F.col("checksum").alias("__sum")).distinct()
-    return docs.join(copies, F.col(key).eqNullSafe(F.col("__doc")) & (F.xxhash64(text) == F.col("__sum")), "left_anti")
+    """Keep one document of each group of near duplicates, the one with the least key, unchanged.
+
+    A group without any key keeps one document too, and so do rows repeated with one key and
+    text. Texts without words are no copies of anything, so all of them stay. An empty table
+    stays empty.
+    """
+    found = materialize(near_duplicates(docs, key, text, similarity).where("n_shingles > 0").select("doc", "checksum", "group"))
+    first = F.min(F.struct(F.col("doc").isNull(), "doc", "checksum")).alias("first")
+    kept = found.groupBy("group").agg(first).select("group", F.col("first.doc").alias("kept"), F.col("first.checksum").alias("kept_sum"))
+    is_kept = F.col("doc").eqNullSafe(F.col("kept")) & (F.col("checksum") == F.col("kept_sum"))
+    judged = found.join(kept, "group").groupBy("doc", "checksum").agg(F.bool_and(is_kept).alias("stays"), F.count("*").alias("rows"))
+    judged = materialize(judged.where("NOT stays OR rows > 1").select(F.col("doc").alias("__doc"), F.col("checksum").alias("__sum"), "stays"))
+    same = F.col(key).eqNullSafe(F.col("__doc")) & (F.xxhash64(text) == F.col("__sum"))
+    repeated = judged.where("stays").drop("stays")
+    rest = docs.join(judged.drop("stays"), same, "left_anti")
+    if repeated.isEmpty():
+        return rest
+    return rest.unionByName(docs.join(repeated, same).dropDuplicates(["__doc", "__sum"]).select(*docs.columns))

@@ -58,6 +58,18 @@ def test_near_duplicates_equal_brute_force(spark, rows):
     assert near_duplicates(spark.createDataFrame([], DOCS)).count() == 0
 
 
+def test_one_document_of_each_group_stays(spark):
+    """Rows sent twice, groups without keys and one key for two copies are reduced to one row each."""
+    text = " ".join(f"w{i}" for i in range(50))
+    rows = [(7, text), (7, text), (9, text + " more"), (None, "lone words here"), (None, "lone words here"), (None, "Lone words here"),
+            (4, "x y"), (4, "X y"), (1, ""), (1, ""), (2, None)]
+    docs = spark.createDataFrame([(*r, "x", 1) for r in rows], DOCS)
+    left = without_near_duplicates(docs)
+    assert sorted((str(r.doc_id), (r.text or "").lower()[:3]) for r in left.collect()) == [
+        ("1", ""), ("1", ""), ("2", ""), ("4", "x y"), ("7", "w0 "), ("None", "lon")]
+    assert without_near_duplicates(docs.where("doc_id > 99")).count() == 0
+
+
 def test_links_between_groups_survive_a_low_estimate(spark):
     """The first two texts share 86 percent, but only 95 of 128 registers, and other texts lead all their buckets."""
     rng = random.Random(17322)
