@@ -7,10 +7,11 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerflow.operators.sinks import read_current
 from ledgerflow.plans.lending import accounts, allocations, costs, instalments, mart
 from ledgerflow.plans.lending import collections as col
-from ledgerflow.session import scratch_path
-from ledgerflow.sources.tables import read_table, tables
+from ledgerflow.session import materialize, scratch_path
+from ledgerflow.sources.tables import read_sheet, read_table, tables
 
 
 def daily_payment_split(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -162,10 +163,95 @@ def indue_monitor(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def overdue_monitor(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = tables(spark, tables_dir)
-    return instalments.overdue_monitor(t("accounts"), t("aging_daily"), t("payments"), t("allocations"),
-                                       t("collection_calls"))
+    schedules = read_sheet(spark, tables_dir, "account_sheets", "repayment_schedules")
+    return instalments.overdue_monitor(schedules, t("aging_daily"), t("allocations"), t("collection_calls"))
+
+
+def overdue_recovery(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return instalments.overdue_recovery(read_sheet(spark, tables_dir, "account_sheets", "repayment_schedules"),
+                                        read_table(spark, tables_dir, "aging_daily"))
 
 
 def conversion_recovery(spark: SparkSession, tables_dir: str) -> DataFrame:
     return instalments.conversion_recovery(indue_monitor(spark, tables_dir),
                                            tables(spark, tables_dir)("aging_daily"))
+
+
+def bucket_roll_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return col.bucket_roll_rates(read_table(spark, tables_dir, "aging_daily"))
+
+
+def cycle_hold_flag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = tables(spark, tables_dir)
+    holds = read_sheet(spark, tables_dir, "account_sheets", "holds")
+    return mart.cycle_hold_flag(invoice_cycle_base(spark, tables_dir), holds, t("accounts"))
+
+
+def collections_mart(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the mart as of 2024-03-01, refresh its window a month later, and return the stored table."""
+    t = tables(spark, tables_dir)
+    holds = read_sheet(spark, tables_dir, "account_sheets", "holds")
+    root = scratch_path(spark, "collections_mart")
+    daily = materialize(col.daily_payment_split(t("payments")))
+    for as_of in (dt.date(2024, 3, 1), col.DEFAULT_AS_OF):
+        rows = mart.collections_mart(t("invoices"), t("aging_daily"), t("accounts"), t("payments"), t("allocations"),
+                                     t("collection_calls"), holds, as_of, daily=daily)
+        mart.refresh_window(rows, root, col.recent_cycle_window(as_of)[0])
+    return read_current(spark, root).select(*mart.MART_COLUMNS)
+
+
+def collections_cure_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return mart.collections_cure_report(collections_mart(spark, tables_dir))
+
+
+def _cost_sheet(spark: SparkSession, tables_dir: str, sheet: str) -> DataFrame:
+    return read_sheet(spark, tables_dir, "cost_sheets", sheet)
+
+
+def _allocation_base(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    cycles = materialize(_classified(spark, tables_dir, col.DEFAULT_AS_OF))
+    return costs.allocation_base(read_table(spark, tables_dir, "allocations"), cycles), cycles
+
+
+def allocation_base(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _allocation_base(spark, tables_dir)[0]
+
+
+def team_bonus_pool(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return costs.team_bonus_pool(*[_cost_sheet(spark, tables_dir, s) for s in ("collector_bonuses", "allowances", "debt_group_bonuses")])
+
+
+def _staff_cost(spark: SparkSession, tables_dir: str, base: DataFrame) -> DataFrame:
+    return costs.staff_cost_per_account(_cost_sheet(spark, tables_dir, "staff_costs"),
+                                        _cost_sheet(spark, tables_dir, "collector_bonuses"), costs.worked_accounts(base))
+
+
+def staff_cost_per_account(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _staff_cost(spark, tables_dir, materialize(allocation_base(spark, tables_dir)))
+
+
+def operating_cost_per_account(spark: SparkSession, tables_dir: str) -> DataFrame:
+    staff = materialize(staff_cost_per_account(spark, tables_dir))
+    return costs.operating_cost_per_account(_cost_sheet(spark, tables_dir, "operating_costs"), staff)
+
+
+def _bonus_shares(spark: SparkSession, tables_dir: str, base: DataFrame) -> DataFrame:
+    daily = col.daily_payment_split(read_table(spark, tables_dir, "payments"))
+    return costs.bonus_pro_rata(materialize(costs.collected_per_allocation(base, daily)), team_bonus_pool(spark, tables_dir))
+
+
+def bonus_pro_rata(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _bonus_shares(spark, tables_dir, materialize(allocation_base(spark, tables_dir)))
+
+
+def account_profit_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    base, cycles = _allocation_base(spark, tables_dir)
+    base = materialize(base)
+    staff = materialize(_staff_cost(spark, tables_dir, base))
+    operating = costs.operating_cost_per_account(_cost_sheet(spark, tables_dir, "operating_costs"), staff)
+    return costs.account_profit_table(_bonus_shares(spark, tables_dir, base), staff, materialize(operating),
+                                      read_sheet(spark, tables_dir, "account_sheets", "bureau_monthly"), cycles)
+
+
+def book_cost_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return costs.book_cost_report(account_profit_table(spark, tables_dir))

@@ -1,46 +1,75 @@
-"""Table writes: replace by new version, stamped append, insert of absent keys, update
-by key, and SQL over a registered view.
+"""Table writes: replaced partitions, stamped append, insert of absent keys, update by key,
+and SQL over a registered view.
 
-Writes never delete anything: replacing a table writes its next version and records it
-in the table's append-only version log, and appends check keys against what is stored.
+Writes never delete anything: replaced partitions go to new folders that a manifest points
+to, and appends check keys against what is stored.
 """
 
 from __future__ import annotations
 
+import json
+import uuid
 from collections.abc import Sequence
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from ledgerflow.session import materialize
 from ledgerflow.sources.tables import if_stored
 
 
-def current_version(spark: SparkSession, table_root: str) -> int:
-    """The latest version recorded under ``table_root`` (0 when none)."""
-    versions = if_stored(lambda: spark.read.json(f"{table_root}/_versions"))
-    return 0 if versions is None else int(versions.agg(F.max("version")).first()[0] or 0)
+def _manifest(spark: SparkSession, table_root: str) -> tuple[int, list]:
+    """The latest version and its entries: which folder holds which partition."""
+    stored = if_stored(lambda: spark.read.schema("version int, value string, folder string, part_column string, layout string")
+                       .json(f"{table_root}/_manifest"))
+    version = None if stored is None else stored.agg(F.max("version")).first()[0]
+    return (0, []) if version is None else (version, stored.where(F.col("version") == version).collect())
 
 
-def replace_table(df: DataFrame, table_root: str, partition_by: Sequence[str] = ()) -> int:
-    """Replace a table by writing ``df`` as its next version; readers of
-    ``read_current`` switch once the version is recorded. Returns the version."""
-    spark = df.sparkSession
-    nxt = current_version(spark, table_root) + 1
-    w = df.write.mode("errorifexists")
-    if partition_by:
-        w = w.partitionBy(*partition_by)
-    w.parquet(f"{table_root}/version={nxt:06d}")
-    spark.createDataFrame([(nxt,)], "version int").coalesce(1).write.mode("append").json(f"{table_root}/_versions")
-    return nxt
+def partition_values(spark: SparkSession, table_root: str) -> list[str]:
+    """The partitions that the table has now, as text."""
+    return sorted(e.value for e in _manifest(spark, table_root)[1] if e.value is not None)
+
+
+def replace_partitions(rows: DataFrame, table_root: str, column: str, stale: Sequence[str] = ()) -> int:
+    """Store ``rows`` in partitions by ``column`` in place of the table's partitions of the same
+    values and of ``stale``. Returns the table's new version.
+
+    Only the new partitions are written, to a folder of their own. A manifest then maps every
+    partition to the folder that holds it; it appears as one file, so readers see all of the
+    table before or all of it after, and files of other partitions stay as they are.
+    """
+    spark = rows.sparkSession
+    version, entries = _manifest(spark, table_root)
+    folder = f"part-{version + 1:06d}-{uuid.uuid4().hex[:8]}"
+    rows.write.mode("errorifexists").partitionBy(column).parquet(f"{table_root}/{folder}")
+    written = spark.read.schema(rows.schema).parquet(f"{table_root}/{folder}").select(F.col(column).cast("string")).distinct()
+    new = {r[0] for r in written.collect()}
+    kept = [(e.value, e.folder) for e in entries if e.folder and e.value not in new and e.value not in stale]
+    layout = rows.schema.json()
+    listed = [(version + 1, v, f, column, layout) for v, f in kept + [(v, folder) for v in new]] or [(version + 1, None, None, column, layout)]
+    (spark.createDataFrame(listed, "version int, value string, folder string, part_column string, layout string").coalesce(1)
+     .write.mode("append").json(f"{table_root}/_manifest"))
+    return version + 1
 
 
 def read_current(spark: SparkSession, table_root: str) -> DataFrame:
-    """The table's latest recorded version."""
-    v = current_version(spark, table_root)
-    if not v:
-        raise FileNotFoundError(f"no version recorded under {table_root}")
-    return spark.read.parquet(f"{table_root}/version={v:06d}")
+    """The table as its latest manifest lists it; only the listed partitions are read."""
+    _, entries = _manifest(spark, table_root)
+    if not entries:
+        raise FileNotFoundError(f"no table under {table_root}")
+    schema, column = StructType.fromJson(json.loads(entries[0].layout)), entries[0].part_column
+    out = None
+    for folder in sorted({e.folder for e in entries if e.folder}):
+        values = [e.value for e in entries if e.folder == folder]
+        wanted = F.col(column).cast("string").isin([v for v in values if v is not None])
+        if None in values:
+            wanted |= F.col(column).isNull()
+        part = spark.read.schema(schema).parquet(f"{table_root}/{folder}").where(wanted).select(*schema.names)
+        out = part if out is None else out.unionByName(part)
+    return spark.createDataFrame([], schema) if out is None else out
 
 
 def append_stamped(df: DataFrame, path: str, stamp_col: str, stamp: Any) -> None:
@@ -61,32 +90,32 @@ def insert_absent(df: DataFrame, path: str, key: Sequence[str]) -> None:
     new.write.mode("append").parquet(path)
 
 
-def update_by_key(current: DataFrame, updates: DataFrame, key: Sequence[str],
-                  columns: Sequence[str]) -> DataFrame:
-    """The table with ``columns`` replaced on rows whose key has an update; other rows
-    unchanged. Write the result as a new table version."""
-    u = updates.dropDuplicates(list(key)).select(*key, *[F.col(c).alias(f"__u_{c}") for c in columns],
-                                                  F.lit(True).alias("__matched"))
-    j = current.join(u, list(key), "left")
-    out = j.select(*[F.when(F.col("__matched"), F.col(f"__u_{c}")).otherwise(F.col(c)).alias(c)
-                     if c in columns else F.col(c) for c in current.columns])
-    return out
+def update_by_key(table_root: str, updates: DataFrame, key: str, columns: Sequence[str], open_rows: Column,
+                  bucket: str = "bucket") -> int:
+    """Set ``columns`` of stored rows from ``updates`` with the same ``key``; returns how many changed.
+
+    Only rows that ``open_rows`` holds for are changed, so updates that arrive twice or late change
+    nothing. The table is partitioned by ``bucket``, a hash of the key, and only the partitions
+    with changes are written anew. Keys that the table lacks are left out; of several updates of
+    one key any may count, so give one each.
+    """
+    spark = updates.sparkSession
+    table = read_current(spark, table_root)
+    new = updates.dropDuplicates([key]).select(F.col(key).alias("__key"), *[F.col(c).alias(f"__{c}") for c in columns])
+    changes = materialize(table.where(open_rows).select(key, bucket).join(new, F.col(key) == F.col("__key")).drop("__key"))
+    touched = [r[0] for r in changes.select(bucket).distinct().collect()]
+    if not touched:
+        return 0
+    rows = table.where(F.col(bucket).isin(touched)).join(
+        changes.drop(bucket).withColumn("__changed", F.lit(True)), key, "left")
+    changed = F.col("__changed").isNotNull() & open_rows
+    rows = rows.select(*[F.when(changed, F.col(f"__{c}")).otherwise(F.col(c)).alias(c) if c in columns else F.col(c)
+                         for c in table.columns])
+    replace_partitions(rows, table_root, bucket)
+    return changes.count()
 
 
 def sql_over_view(df: DataFrame, name: str, sql: str, args: dict[str, Any] | None = None) -> DataFrame:
     """Register ``df`` as a temporary view and run parameterised SQL over it."""
     df.createOrReplaceTempView(name)
     return df.sparkSession.sql(sql, args=args or {})
-
-
-def read_snapshot(df: DataFrame, cutoff=None, month=None, month_end: bool = False,
-                  cutoff_col: str = "cutoff") -> DataFrame:
-    """One cutoff, every cutoff of a month, or the month-end cutoff of a month, as a
-    filter on the partition column (pruned at the scan)."""
-    c = F.col(cutoff_col)
-    if cutoff is not None:
-        return df.where(c == F.lit(cutoff))
-    if month is not None:
-        in_month = F.trunc(c, "month") == F.trunc(F.lit(month), "month")
-        return df.where(in_month & (c == F.last_day(c))) if month_end else df.where(in_month)
-    return df

@@ -85,7 +85,7 @@ base AS (
          CAST(i.invoice_date + INTERVAL 1 MONTH - INTERVAL 1 DAY AS DATE) AS cycle_end,
          i.min_amount_due AS mad, i.total_amount_due AS tad, b0.aging_bucket AS bucket,
          bp.outstanding_principal AS principal_prev_day, bn.aging_bucket AS bucket_next_month,
-         a.restructure_approved_date <= DATE '{as_of}' AND DATE '{as_of}' <= a.restructure_end_date AS is_restructured,
+         coalesce(a.restructure_approved_date <= DATE '{as_of}' AND DATE '{as_of}' <= a.restructure_end_date, false) AS is_restructured,
          i.is_mad_paid, i.is_tad_paid
   FROM inv i
   LEFT JOIN accounts a ON a.account = i.account

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.dates import cycle_end, month_index, month_start
@@ -148,8 +148,8 @@ def _cycle_base_full(invoices: DataFrame, aging: DataFrame, accounts: DataFrame,
     inv = inv.select(
         *[c for c in inv.columns if c not in
           ("write_off_date", "restructure_approved_date", "restructure_end_date")],
-        ((F.col("restructure_approved_date") <= F.lit(as_of))
-         & (F.lit(as_of) <= F.col("restructure_end_date"))).alias("is_restructured"))
+        F.coalesce((F.col("restructure_approved_date") <= F.lit(as_of))
+                   & (F.lit(as_of) <= F.col("restructure_end_date")), F.lit(False)).alias("is_restructured"))
     days = F.col("day").between(F.date_sub(F.lit(lo), 1), F.add_months(F.lit(hi), 1))
     states = dedupe_by_key(aging.where(F.col("aging_bucket").isin(*CYCLE_BUCKETS) & days),
                            ["account", "day"])
@@ -321,3 +321,26 @@ def account_collections_summary(accounts: DataFrame, status: DataFrame, daily: D
         .alias("worst_bucket"),
         F.coalesce("ptp_calls", F.lit(0)).cast("bigint").alias("ptp_calls"),
     )
+
+
+def bucket_roll_rates(aging: DataFrame) -> DataFrame:
+    """How accounts and principal move between delinquency buckets from month end to month end.
+
+    A month closes on its last day with any state. Accounts without a state on the next closing
+    day are GONE, and a missing bucket is UNKNOWN. Rates are shares of all that started in the
+    same bucket; a month followed by one without states has no rows.
+    """
+    closing = aging.groupBy(F.trunc("day", "month").alias("month")).agg(F.max("day").alias("day"))
+    states = aging.join(F.broadcast(closing), "day").dropDuplicates(["account", "day"]).select(
+        "account", "month", F.coalesce("aging_bucket", F.lit("UNKNOWN")).alias("bucket"), "outstanding_principal")
+    followed = closing.select(F.add_months("month", -1).alias("month"))
+    later = states.select("account", F.add_months("month", -1).alias("month"), F.col("bucket").alias("to_bucket"))
+    moved = (states.join(F.broadcast(followed), "month").join(later, ["account", "month"], "left")
+             .groupBy("month", F.col("bucket").alias("from_bucket"), F.coalesce("to_bucket", F.lit("GONE")).alias("to_bucket"))
+             .agg(F.count("*").alias("accounts"), F.sum("outstanding_principal").cast("decimal(38,2)").alias("principal")))
+    start = Window.partitionBy("month", "from_bucket")
+
+    def share(column: str) -> Column:
+        return F.try_divide(F.col(column).cast("double"), F.sum(column).over(start).cast("double"))
+
+    return moved.select("*", share("accounts").alias("account_rate"), share("principal").alias("principal_rate"))

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.dates import cycle_end, month_start
@@ -140,58 +140,60 @@ def indue_monitor(accounts: DataFrame, aging: DataFrame, invoices: DataFrame, pa
     return rows.withColumn("report_date", F.date_sub(F.lit(as_of), 1))
 
 
-def agreed_schedule(accounts: DataFrame, aging: DataFrame) -> DataFrame:
-    """Terms of each agreed (restructured) repayment plan: monthly from the approval day to
-    the plan's end, committing the principal on the approval day over the terms, with the
-    bucket on the approval day."""
-    plans = accounts.where(F.col("restructure_approved_date").isNotNull()).select(
-        "account", F.col("restructure_approved_date").alias("approved_date"),
-        F.col("restructure_end_date").alias("plan_end"))
-    months = F.greatest(F.lit(1), F.months_between(F.col("plan_end"), F.col("approved_date")).cast("int"))
-    states = aging.dropDuplicates(["account", "day"]).select(
-        "account", F.col("day").alias("approved_date"), F.col("outstanding_principal").alias("approved_principal"),
-        F.col("aging_bucket").alias("bucket_at_approval"))
-    p = plans.withColumn("term_count", F.coalesce(months, F.lit(1))).join(states, ["account", "approved_date"], "left")
-    t = p.select("*", F.explode(F.sequence(F.lit(1), F.col("term_count"))).alias("term_no"))
-    return t.select("account", "approved_date", "plan_end", "term_count", "bucket_at_approval", "approved_principal",
-                    "term_no", F.add_months("approved_date", F.col("term_no") - 1).alias("term_start"),
-                    F.date_sub(F.add_months("approved_date", F.col("term_no")), 1).alias("term_end"),
-                    F.try_divide(F.col("approved_principal"), F.col("term_count")).cast("decimal(18,2)")
-                    .alias("committed_amount"))
-
-
-def overdue_monitor(accounts: DataFrame, aging: DataFrame, payments: DataFrame, allocations: DataFrame,
-                    calls: DataFrame, as_of: dt.date = col.DEFAULT_AS_OF) -> DataFrame:
-    """The in-due layout for agreed repayment plans: per plan term the payments made,
-    full or partial against the commitment, days past due (negative ones NULL), promises,
-    the bucket on the approval day and the team whose allocation ends inside the term."""
-    sched = agreed_schedule(accounts, aging).withColumn(
-        "invoice_id", F.concat_ws("-", "account", "term_no"))
-    daily = col.daily_payment_split(payments, allow_null_merchant=True).select("account", "day", "total_payment")
-    m = join_interval(sched.select("invoice_id", "account", "term_start", "term_end"), daily, ["account"],
-                      "term_start", "term_end", "day", how="left")
-    paid = m.groupBy("invoice_id").agg(F.coalesce(F.sum("total_payment"), F.lit(0)).alias("paid"),
-                                       F.max("day").alias("last_payment_date"))
-    j = sched.join(paid, "invoice_id", "left")
-    dpd = F.datediff("last_payment_date", "term_start")
-    full = F.col("paid") >= F.round("committed_amount", 0)
-    j = j.select("*", F.when(full, "FULL").when(F.col("paid") > 0, "PARTIAL").otherwise("UNPAID").alias("payment_status"),
-                 F.when(dpd >= 0, dpd).alias("days_past_due"))
-    prom_spans = j.select("invoice_id", "account", F.col("term_start").alias("invoice_date"),
-                          F.col("term_end").alias("cycle_end"), "payment_status", "last_payment_date")
-    pm = join_interval(prom_spans, col.promise_calls_by_day(calls), ["account"], "invoice_date", "cycle_end", "call_day")
-    prom = pm.groupBy("invoice_id").agg(F.min("call_day").alias("first_ptp_date"),
-                                        F.max("call_day").alias("last_ptp_date"),
-                                        F.sum("calls").cast("bigint").alias("ptp_calls"))
-    al = allocations.select("account", F.col("end_date").alias("a_end"), F.trim("team").alias("team"))
-    team = j.select("invoice_id", "account", "term_start", "term_end").join(al, "account") \
-        .where(F.col("a_end").between(F.col("term_start"), F.col("term_end"))) \
-        .groupBy("invoice_id").agg(F.max("team").alias("allocated_team"))
-    out = j.join(prom, "invoice_id", "left").join(team, "invoice_id", "left")
-    kept = F.when((F.col("payment_status") == "FULL") & (F.col("last_payment_date") >= F.col("last_ptp_date")), 1)
-    return out.select("*", kept.cast("int").alias("ptp_kept"),
-                      *[F.coalesce(F.col("days_past_due") >= d, F.lit(False)).cast("int").alias(f"dpd_{d}")
-                        for d in DPD_FLAGS], F.date_sub(F.lit(as_of), 1).alias("report_date"))
+def overdue_monitor(schedules: DataFrame, aging: DataFrame, allocations: DataFrame, calls: DataFrame,
+                    as_of: dt.date = col.DEFAULT_AS_OF) -> DataFrame:
+    """The in-due layout for plans agreed on overdue cards, one row per account and term.
+
+    ``schedules`` carry their own payments, which may come before or after the term's month.
+    A term runs from its committed date to a day before the next month's. Days past due count
+    from the committed date, early payments as NULL. Added are promises to pay, the card's bucket
+    on the approval day, and the team whose allocation ends within the term (the last by name).
+    """
+    terms = schedules.dropDuplicates(["account", "term"]).select(
+        "account", "approved_date", F.col("term").alias("term_no"), F.col("total_terms").alias("term_count"),
+        F.col("committed_date").alias("term_start"), cycle_end("committed_date").alias("term_end"), "committed_amount",
+        "outstanding_principal", F.coalesce("amount_paid", F.lit(0)).cast("decimal(28,2)").alias("paid"),
+        F.col("payment_date").alias("last_payment_date"), F.concat_ws("-", "account", "term").alias("invoice_id"))
+    late = F.datediff("last_payment_date", "term_start")
+    full = (F.col("paid") > 0) & (F.col("paid") >= F.round("committed_amount", 0))
+    terms = materialize(terms.withColumns({
+        "payment_status": F.when(full, "FULL").when(F.col("paid") > 0, "PARTIAL").otherwise("UNPAID"),
+        "days_past_due": F.when(late >= 0, late)}))
+    plans = terms.select("account", "approved_date").distinct()
+    approved = (aging.join(plans, (F.col("day") == F.col("approved_date")) & (aging["account"] == plans["account"]))
+                .select(aging["account"], "approved_date", F.col("aging_bucket").alias("bucket_at_approval")).distinct())
+    spans = terms.select("invoice_id", F.col("account").alias("card_account"), F.col("term_start").alias("scheduled_date"),
+                         "term_end", "payment_status", "last_payment_date")
+    ends = allocations.select("account", F.col("end_date").alias("ended"), F.trim("team").alias("team")).distinct()
+    team = (join_interval(terms.select("invoice_id", "account", "term_start", "term_end"), ends, ["account"], "term_start", "term_end", "ended")
+            .groupBy("invoice_id").agg(F.max("team").alias("allocated_team")))
+    flags = [F.coalesce(F.col("days_past_due") >= d, F.lit(False)).cast("int").alias(f"dpd_{d}") for d in DPD_FLAGS]
+    return (terms.join(approved, ["account", "approved_date"], "left").join(term_promises(spans, calls), "invoice_id", "left")
+            .join(team, "invoice_id", "left").select("*", *flags, F.date_sub(F.lit(as_of), 1).alias("report_date")))
+
+
+def overdue_recovery(schedules: DataFrame, aging: DataFrame) -> DataFrame:
+    """How much of its agreed plan each card has paid, whether it is current again, and its worst arrears.
+
+    All terms count, also those not yet due. ``recovery`` is NULL where nothing was committed, and
+    ``worst_dpd`` where the card has no delinquency states; flags are then 0.
+    """
+    def total(column: str) -> Column:
+        return F.coalesce(F.sum(column), F.lit(0)).cast("decimal(28,2)").alias(f"{column.split('_')[0]}_total")
+
+    paid = (schedules.dropDuplicates(["account", "term"]).select("account", F.col("amount_paid").alias("paid_amount"), "committed_amount")
+            .groupBy("account").agg(total("paid_amount"), total("committed_amount")))
+    latest = aging.select(F.max("day")).scalar()
+    states = aging.join(paid.select("account"), "account", "left_semi").groupBy("account").agg(
+        F.max("days_past_due").cast("int").alias("worst_dpd"),
+        F.max((F.col("day") == latest) & (F.coalesce("aging_bucket", F.lit("")) == "1a1")).alias("current"))
+    recovery = F.try_divide(F.col("paid_total").cast("double"), F.col("committed_total").cast("double"))
+    full = F.coalesce(F.col("recovery") >= 1, F.lit(False))
+    part = F.coalesce((F.col("paid_total") > 0) & (F.col("recovery") < 1), F.lit(False))
+    return paid.join(states, "account", "left").withColumn("recovery", recovery).select(
+        "account", "paid_total", "committed_total", "recovery", full.cast("int").alias("full_paid"), part.cast("int").alias("any_paid"),
+        (full & F.coalesce("current", F.lit(False))).cast("int").alias("rolled_back"), "worst_dpd",
+        *[F.coalesce(F.col("worst_dpd") >= d, F.lit(False)).cast("int").alias(f"dpd_{d}_ever") for d in RECOVERY_DPD_FLAGS])
 
 
 def conversion_recovery(monitor: DataFrame, aging: DataFrame) -> DataFrame:

@@ -1,25 +1,23 @@
 """The collections mart: recent billing cycles with payment outcome, collections
 allocation, holds, scores and vintages, refreshed over a trailing window.
 
-The stored mart is versioned: a refresh reads the latest version's rows before the
-window, adds the recomputed window and writes the result as the next version, then
-appends that version number to the table's version log. Readers never see a half-written table, stale months inside the
-window disappear with the old version, and nothing is deleted in place.
+The stored mart is partitioned by invoice month. A refresh writes only the months of its
+window and leaves the files of earlier months alone; readers see the table before or after it.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.dates import month_start
 from ledgerflow.functions.text import code_key
 from ledgerflow.operators.intervals import join_interval
+from ledgerflow.operators.sinks import partition_values, replace_partitions
 from ledgerflow.plans.lending import collections as col
 from ledgerflow.session import materialize
-from ledgerflow.sources.tables import if_stored
 
 HARD_CALL_FEED = "HARDCALL"
 CALL_FEED = "CALL"
@@ -131,33 +129,33 @@ def collections_mart(invoices: DataFrame, aging: DataFrame, accounts: DataFrame,
     return out.select(*MART_COLUMNS)
 
 
-def _read_current(spark: SparkSession, table_root: str) -> tuple[int, DataFrame | None]:
-    versions = if_stored(lambda: spark.read.json(f"{table_root}/_versions"))
-    version = None if versions is None else versions.agg(F.max("version")).first()[0]
-    if version is None:
-        return 0, None
-    return version, spark.read.parquet(f"{table_root}/version={version:06d}")
-
-
-def refresh_window(rows: DataFrame, table_root: str, window_col: str, start: dt.date,
-                   partition_col: str = "invoice_month") -> int:
-    """Replace the stored table's rows with ``window_col >= start`` by ``rows``: the rows
-    before the window are kept, the window is rewritten, and the result becomes the
-    next version (partitioned by ``partition_col``). Returns the new version number."""
-    spark = rows.sparkSession
-    version, current = _read_current(spark, table_root)
-    kept = current.where(F.col(window_col) < F.lit(start)).select(*rows.columns) if current is not None else None
-    new = rows.where(F.col(window_col) >= F.lit(start))
-    out = new if kept is None else kept.unionByName(new)
-    nxt = version + 1
-    out.write.mode("errorifexists").partitionBy(partition_col).parquet(f"{table_root}/version={nxt:06d}")
-    spark.createDataFrame([(nxt,)], "version int").coalesce(1).write.mode("append") \
-        .json(f"{table_root}/_versions")
-    return nxt
-
-
-def read_mart(spark: SparkSession, table_root: str) -> DataFrame:
-    _, current = _read_current(spark, table_root)
-    if current is None:
-        raise FileNotFoundError(f"no mart version under {table_root}")
-    return current
+def refresh_window(rows: DataFrame, table_root: str, start: dt.date) -> int:
+    """Replace the stored mart's months from ``start``'s on by ``rows``, which cover them whole.
+
+    Months before the window stay as they are, files included; months inside it that have no
+    rows any more go. Returns the table's new version.
+    """
+    first = start.replace(day=1)
+    stale = [v for v in partition_values(rows.sparkSession, table_root) if v >= first.isoformat()]
+    return replace_partitions(rows.where(F.col("invoice_month") >= F.lit(first)), table_root, "invoice_month", stale)
+
+
+def collections_cure_report(mart: DataFrame) -> DataFrame:
+    """Cured cycles and principal per invoice month, delinquency group and segment, with totals.
+
+    One pass gives both levels; a month's total has ALL as group and segment. Rates are ratios
+    of sums, so they hold for any set of rows added up.
+    """
+    cycles = mart.select(
+        F.date_format("invoice_month", "yyyy-MM").alias("invoice_month"), "group", "segment", "rb_ac", "ar_collections",
+        "rb_collections", F.coalesce("principal_prev_day", F.lit(0)).alias("owed"), "rb_os")
+    g = cycles.groupingSets([["invoice_month", "group", "segment"], ["invoice_month"]], "invoice_month", "group", "segment").agg(
+        F.grouping("segment").alias("total"), F.count("*").alias("cycles"), F.count_if(F.col("rb_ac") == 1).alias("cured"),
+        F.count_if(F.col("ar_collections") == 1).alias("allocated"), F.count_if(F.col("rb_collections") == 1).alias("settled_allocated"),
+        F.sum("owed").cast("decimal(38,2)").alias("principal"), F.sum("rb_os").cast("decimal(38,2)").alias("cured_principal"))
+    named = [F.when(F.col("total") == 1, "ALL").otherwise(F.col(c)).alias(c) for c in ("group", "segment")]
+    return g.select(
+        "invoice_month", *named, "cycles", "cured", "allocated", "settled_allocated",
+        (F.col("cured") / F.col("cycles")).alias("cure_rate"),
+        F.try_divide(F.col("cured_principal").cast("double"), F.col("principal").cast("double")).alias("principal_cure_rate"),
+        "principal", "cured_principal")

@@ -10,6 +10,7 @@ from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -25,6 +26,11 @@ def read_tables(spark: SparkSession, tables_dir: str, *names: str) -> list[DataF
     return [read_table(spark, tables_dir, n) for n in names]
 
 
+def read_sheet(spark: SparkSession, tables_dir: str, name: str, sheet: str) -> DataFrame:
+    """One of the sheets that a stored table holds side by side."""
+    return read_table(spark, tables_dir, name).where(F.col("sheet") == sheet).drop("sheet")
+
+
 def tables(spark: SparkSession, tables_dir: str):
     """A reader bound to one folder: ``t = tables(spark, d); t("payments")``."""
     import functools
