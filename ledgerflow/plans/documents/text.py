@@ -1,4 +1,4 @@
-"""Text jobs on whole documents: paragraphs and nested-document matching.
+"""Text jobs on whole documents: paragraphs, nested-document matching and projection.
 
 Everything here runs inside each row with Spark's array functions, so a document never
 leaves its task and no shuffle is needed.
@@ -6,7 +6,9 @@ leaves its task and no shuffle is needed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Outer white space: Unicode white space plus the ASCII file, group, record and unit
@@ -38,3 +40,27 @@ def grade_matches(docs: DataFrame, low: int = 80, high: int = 100) -> DataFrame:
     same = F.exists(g, lambda x: (x["score"] > low) & (x["score"] < high))
     any_ = F.exists(g, lambda x: x["score"] > low) & F.exists(g, lambda x: x["score"] < high)
     return docs.select("*", same.alias("same_element"), any_.alias("any_element"))
+
+
+def project_nested(df: DataFrame, paths: Sequence[str]) -> DataFrame:
+    """Keep only the named fields, where they are: ``address.zipcode`` leaves an ``address`` with
+    only its ``zipcode``.
+
+    A structure that is NULL stays NULL, one whose kept fields are NULL does not become so, and
+    Parquet scans read nothing but the kept fields. Columns come in the order of ``paths``.
+    """
+    return df.select(*_kept_fields([p.split(".") for p in paths], []))
+
+
+def _kept_fields(paths: list[list[str]], above: list[str]) -> list[Column]:
+    inner: dict[str, list[list[str]]] = {}
+    for name, *rest in paths:
+        inner.setdefault(name, []).append(rest)
+    found = []
+    for name, below in inner.items():
+        whole = F.col(".".join(f"`{part}`" for part in [*above, name]))
+        if [] in below:
+            found.append(whole.alias(name))
+        else:
+            found.append(F.when(whole.isNotNull(), F.struct(*_kept_fields(below, [*above, name]))).alias(name))
+    return found

@@ -7,6 +7,7 @@ page never spans tasks); everything after it is DataFrame work.
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator, Sequence
 from html.parser import HTMLParser
 
@@ -15,7 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerflow.session import checkpoint_dir
+from ledgerflow.operators.sinks import replace_partitions, update_by_key
+from ledgerflow.session import materialize
 
 ROW_SCHEMA = T.StructType([
     T.StructField("page_id", T.LongType()),
@@ -137,6 +139,8 @@ def crawl_summary(docs: DataFrame) -> DataFrame:
         F.count_if(F.col("status").isNotNull() & (F.col("status") != 200)).alias("failed"))
 
 
+#: Partitions of a stored crawl table; an update writes only those that it touches.
+CRAWL_BUCKETS = 32
 LINK_FIELDS = ("films", "species", "vehicles", "starships", "characters")
 
 
@@ -149,8 +153,8 @@ def document_links(docs: DataFrame, body_col: str = "body") -> DataFrame:
         .where(F.col("link").isNotNull())
 
 
-def link_frontier(crawl: DataFrame, rounds: int, store: DataFrame | None = None) -> DataFrame:
-    """Grow a crawl frontier for ``rounds`` rounds.
+def link_frontier(crawl: DataFrame, rounds: int | None = None, store: DataFrame | None = None) -> DataFrame:
+    """Grow a crawl frontier for ``rounds`` rounds, or until no new URL appears.
 
     ``crawl`` holds known URLs (url, status, body). Each round first fetches the pending
     URLs (NULL status) from the document ``store`` (url, body) when one is given: found
@@ -159,24 +163,39 @@ def link_frontier(crawl: DataFrame, rounds: int, store: DataFrame | None = None)
     yet known as pending. Returns (url, status, body, round_added). Every round is
     checkpointed to the shared checkpoint folder, so lineage stays one round deep.
     """
-    checkpoint_dir(crawl.sparkSession)
     cols = ["url", "status", "body", "round_added"]
-    known = crawl.select("url", F.col("status").cast("int").alias("status"), "body",
-                         F.lit(0).alias("round_added"))
+    known = crawl.select("url", F.col("status").cast("int").alias("status"), "body", F.lit(0).alias("round_added"))
     expand = known.where(F.col("body").isNotNull())
-    for r in range(1, rounds + 1):
+    for r in itertools.count(1) if rounds is None else range(1, rounds + 1):
         if store is not None:
             pending = known.where(F.col("status").isNull()).select("url", "round_added")
-            fetched = pending.join(store.select("url", "body"), "url", "left").select(
-                "url", F.when(F.col("body").isNotNull(), 200).otherwise(404).cast("int").alias("status"),
-                "body", "round_added").checkpoint(eager=True)
+            fetched = materialize(pending.join(store.select("url", "body"), "url", "left").select(
+                "url", F.when(F.col("body").isNotNull(), 200).otherwise(404).cast("int").alias("status"), "body", "round_added"))
             known = known.where(F.col("status").isNotNull()).select(*cols).unionByName(fetched)
-            expand = expand.unionByName(fetched.where(F.col("body").isNotNull())) if r == 1 \
-                else fetched.where(F.col("body").isNotNull())
+            found = fetched.where(F.col("body").isNotNull())
+            expand = expand.unionByName(found) if r == 1 else found
         links = document_links(expand).select(F.col("link").alias("url")).distinct()
-        new = links.join(known.select("url"), "url", "left_anti").select(
-            "url", F.lit(None).cast("int").alias("status"), F.lit(None).cast("string").alias("body"),
-            F.lit(r).alias("round_added"))
-        known = known.unionByName(new).checkpoint(eager=True)
+        new = materialize(links.join(known.select("url"), "url", "left_anti").select(
+            "url", F.lit(None).cast("int").alias("status"), F.lit(None).cast("string").alias("body"), F.lit(r).alias("round_added")))
+        known = materialize(known.unionByName(new))
         expand = expand.limit(0)
+        if new.isEmpty():
+            break
     return known
+
+
+def start_crawl_table(urls: DataFrame, table_root: str) -> None:
+    """Store one pending row per URL, spread over partitions by a hash of it."""
+    bucket = F.pmod(F.xxhash64("url"), F.lit(CRAWL_BUCKETS)).cast("int")
+    none = F.lit(None)
+    rows = urls.select("url", none.cast("int").alias("status"), none.cast("string").alias("body"), bucket.alias("bucket"))
+    replace_partitions(rows.distinct(), table_root, "bucket")
+
+
+def record_fetches(results: DataFrame, table_root: str) -> int:
+    """Set status and body of the pending URLs that ``results`` (url, status, body) names.
+
+    Finished URLs keep what they have and unknown ones are left out, so results may arrive in
+    any batches, late or twice. Returns the number of rows changed.
+    """
+    return update_by_key(table_root, results, "url", ["status", "body"], F.col("status").isNull())

@@ -1,70 +1,27 @@
-"""Readers for raw files: header-less CSV, archives and relational databases.
-
-Archives are expanded on the executors: ``binaryFile`` gives one row per archive and a
-pandas step per batch lists its members in memory, so no archive passes through the
-Spark driver and many archives are read in parallel.
-"""
+"""Readers for header-less CSV and relational databases, and the matching CSV writer."""
 
 from __future__ import annotations
 
-import io
-import tarfile
-import zipfile
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-ARCHIVE_MEMBER_SCHEMA = T.StructType([
-    T.StructField("archive", T.StringType()),
-    T.StructField("member", T.StringType()),
-    T.StructField("content", T.BinaryType()),
-])
+#: Quotes inside a value are doubled, and values keep their spaces and line breaks.
+CSV_OPTIONS = {"quote": '"', "escape": '"', "lineSep": "\n", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
 def read_csv_by_position(spark: SparkSession, path: str, schema: T.StructType | str,
                          sep: str = ",", null_value: str | None = None) -> DataFrame:
     """CSV without a header, columns named by position from ``schema``; ``null_value``
-    (such as '?') reads as NULL."""
-    reader = spark.read.schema(schema).option("header", False).option("sep", sep)
+    (such as '?') reads as NULL. Quoted values may hold separators, quotes and line breaks."""
+    reader = spark.read.schema(schema).options(**CSV_OPTIONS, header="false", sep=sep, multiLine="true")
     if null_value is not None:
         reader = reader.option("nullValue", null_value)
     return reader.csv(path)
 
 
-def _members(path: str, data: bytes) -> list[tuple[str, str, bytes]]:
-    out = []
-    buf = io.BytesIO(data)
-    if zipfile.is_zipfile(buf):
-        with zipfile.ZipFile(buf) as z:
-            for info in z.infolist():
-                if not info.is_dir():
-                    out.append((path, info.filename, z.read(info)))
-        return out
-    buf.seek(0)
-    try:
-        with tarfile.open(fileobj=buf, mode="r:*") as t:
-            for m in t.getmembers():
-                if m.isfile():
-                    f = t.extractfile(m)
-                    out.append((path, m.name, f.read() if f else b""))
-    except tarfile.ReadError:
-        pass
-    return out
-
-
-def scan_archives(spark: SparkSession, glob: str) -> DataFrame:
-    """(archive, member, content) for every file inside the zip or tar archives matching
-    ``glob``; files that are not archives give no rows."""
-    raw = spark.read.format("binaryFile").load(glob).select("path", "content")
-
-    def expand(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for b in batches:
-            rows = [m for p, c in zip(b["path"], b["content"]) for m in _members(p, bytes(c))]
-            yield pd.DataFrame(rows, columns=["archive", "member", "content"])
-
-    return raw.mapInPandas(expand, ARCHIVE_MEMBER_SCHEMA)
+def write_csv_exactly(df: DataFrame, path: str, header: bool = True) -> None:
+    """Write CSV to a new folder so that every text comes back unchanged."""
+    df.write.mode("errorifexists").options(**CSV_OPTIONS, header=str(header).lower()).csv(path)
 
 
 def read_jdbc(spark: SparkSession, url: str, table_or_query: str, properties: dict[str, str] | None = None,

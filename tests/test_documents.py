@@ -194,3 +194,15 @@ def test_multi_format_folder(spark):
         ingest.read_multi_format(spark, root, ingest.USED_CAR_SCHEMA)).collect())
     assert got == [("0123", 2001, 10.01, "Petrol"), ("x", 2002, 1.5, "Diesel"), ("y", 2003, 2.25, "CNG"),
                    ("y", 2003, 2.25, "CNG"), ("z", 2004, 4.0, "Petrol")]
+
+
+def test_nested_projection_reads_only_the_kept_fields(spark, scratch_dir):
+    rows = [(1, ("s", "b", "z")), (2, ("s", "b", None)), (3, None)]
+    path = f"{scratch_dir}/nested"
+    spark.createDataFrame(rows, "id long, address struct<street:string,building:string,zipcode:string>").write.parquet(path)
+    kept = text.project_nested(spark.read.parquet(path), ["id", "address.zipcode"])
+    assert kept.schema.simpleString() == "struct<id:bigint,address:struct<zipcode:string>>"
+    got = {r.id: r.address for r in kept.collect()}
+    assert got[1].zipcode == "z" and got[2] is not None and got[2].zipcode is None and got[3] is None
+    scan = kept._jdf.queryExecution().executedPlan().toString()
+    assert "zipcode" in scan and "street" not in scan.split("ReadSchema")[1]

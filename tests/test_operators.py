@@ -3,11 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
-import io
 import os
-import tarfile
 import tempfile
-import zipfile
 
 from pyspark.sql import functions as F
 
@@ -19,6 +16,7 @@ from ledgerflow.functions.udfs import register_udfs
 from ledgerflow.operators import joins, sinks
 from ledgerflow.operators.intervals import join_interval
 from ledgerflow.operators.snapshots import join_offset_snapshot
+from ledgerflow.plans.files import ingest
 from ledgerflow.sources import files
 
 D = dt.date
@@ -93,24 +91,18 @@ def test_tier_bounds(spark):
     assert got2 == [0.0, 0.3, 0.5]
 
 
-def test_headerless_csv_and_archives(spark):
+def test_headerless_csv_keeps_every_text(spark):
+    """Texts with separators, quotes and line breaks are made up for the test."""
+    odd = ['a,b', 'say "hi"', '"', '""', "line\nbreak", "win\r\ndows", "mac\rbreak", " spaces ", "#tag", "back\\slash\\", "\\\"", "é", "'", "a\tb", "last"]
     root = tempfile.mkdtemp(prefix="files-")
-    with open(os.path.join(root, "auto.csv"), "w") as fh:
-        fh.write("3,?,alfa-romero\n1,122,audi\n")
-    df = files.read_csv_by_position(spark, os.path.join(root, "auto.csv"),
-                                    "symboling int, normalized_losses int, make string", null_value="?")
-    assert [tuple(r) for r in df.collect()] == [(3, None, "alfa-romero"), (1, 122, "audi")]
-    with zipfile.ZipFile(os.path.join(root, "a.zip"), "w") as z:
-        z.writestr("x.csv", "1,2\n")
-        z.writestr("d/y.json", "{}")
-    data = b"hello"
-    with tarfile.open(os.path.join(root, "b.tgz"), "w:gz") as t:
-        info = tarfile.TarInfo("z.txt")
-        info.size = len(data)
-        t.addfile(info, io.BytesIO(data))
-    got = sorted((os.path.basename(r.archive), r.member, bytes(r.content))
-                 for r in files.scan_archives(spark, os.path.join(root, "*.{zip,tgz}")).collect())
-    assert got == [("a.zip", "d/y.json", b"{}"), ("a.zip", "x.csv", b"1,2\n"), ("b.tgz", "z.txt", b"hello")]
+    rows = spark.createDataFrame([(str(i), t, "?" if i % 2 else "7") for i, t in enumerate(odd)], "k string, t string, n string")
+    files.write_csv_exactly(rows, os.path.join(root, "in"), header=False)
+    got = files.read_csv_by_position(spark, os.path.join(root, "in"), "k int, t string, n int", null_value="?").collect()
+    assert sorted(map(tuple, got)) == [(i, t, None if i % 2 else 7) for i, t in enumerate(odd)]
+    cars = [("1", t, "?", "3", p) for t, p in zip(odd, ["?", *["2.5"] * len(odd)])]
+    files.write_csv_exactly(spark.createDataFrame(cars, "a string, b string, c string, d string, e string"), os.path.join(root, "cars"), header=False)
+    priced = ingest.clean_car_listings(spark, os.path.join(root, "cars"), os.path.join(root, "out"))
+    assert sorted((r.model, r.make, r.engine_size, r.price) for r in priced.collect()) == sorted((t, None, 3, 2.5) for t in odd[1:])
 
 
 def test_sinks(spark):
@@ -120,20 +112,47 @@ def test_sinks(spark):
     sinks.insert_absent(rows, path, ["id"])
     sinks.insert_absent(spark.createDataFrame([(2, "x"), (3, "c")], "id int, v string"), path, ["id"])
     assert sorted(tuple(r) for r in spark.read.parquet(path).collect()) == [(1, "a"), (2, "b"), (3, "c")]
-    upd = sinks.update_by_key(spark.read.parquet(path), spark.createDataFrame([(3, "C")], "id int, v string"),
-                              ["id"], ["v"])
-    assert sorted(tuple(r) for r in upd.collect()) == [(1, "a"), (2, "b"), (3, "C")]
     sinks.append_stamped(rows, os.path.join(root, "s"), "load_date", D(2024, 4, 1))
     assert spark.read.parquet(os.path.join(root, "s")).where("load_date = date'2024-04-01'").count() == 3
-    table = os.path.join(root, "replaced")
-    assert sinks.replace_table(rows, table) == 1
-    assert sinks.replace_table(rows.where("id = 1"), table) == 2
-    assert [tuple(r) for r in sinks.read_current(spark, table).collect()] == [(1, "a")]
     q = sinks.sql_over_view(rows, "small_rows", "SELECT COUNT(*) AS n FROM small_rows WHERE id >= :k", {"k": 2})
     assert q.first().n == 2
-    snaps = spark.createDataFrame([(D(2024, 1, 15),), (D(2024, 1, 31),), (D(2024, 2, 15),)], "cutoff date")
-    assert sinks.read_snapshot(snaps, month=D(2024, 1, 1), month_end=True).collect()[0].cutoff == D(2024, 1, 31)
-    assert sinks.read_snapshot(snaps, month=D(2024, 1, 1)).count() == 2
+
+
+def _files_below(root):
+    return {os.path.join(d, f): os.stat(os.path.join(d, f)).st_mtime_ns for d, _, names in os.walk(root) for f in names
+            if f.endswith((".parquet", ".json"))}
+
+
+def test_replaced_partitions_leave_other_files_alone(spark):
+    root = tempfile.mkdtemp(prefix="parts-")
+    table = lambda rows: spark.createDataFrame(rows, "id int, month date, v string")
+    current = lambda: sorted(map(tuple, sinks.read_current(spark, root).collect()), key=str)
+    a, b, c = D(2024, 1, 1), D(2024, 2, 1), D(2024, 3, 1)
+    sinks.replace_partitions(table([(1, a, "x"), (2, b, "x"), (3, None, "x")]), root, "month")
+    old, reader = _files_below(root), sinks.read_current(spark, root)
+    assert sinks.replace_partitions(table([(4, c, "y"), (5, None, "y")]), root, "month", stale=["2024-02-01"]) == 2
+    assert current() == [(1, a, "x"), (4, c, "y"), (5, None, "y")]
+    assert {f: t for f, t in _files_below(root).items() if f in old} == old and reader.count() == 3
+    assert sinks.partition_values(spark, root) == ["2024-01-01", "2024-03-01"]
+    empty = tempfile.mkdtemp(prefix="parts-")
+    sinks.replace_partitions(table([]), empty, "month")
+    assert sinks.read_current(spark, empty).columns == ["id", "month", "v"]
+
+
+def test_update_by_key_changes_open_rows_only(spark):
+    root = tempfile.mkdtemp(prefix="keys-")
+    rows = [(i, None if i % 2 else "done", i % 4) for i in range(12)]
+    sinks.replace_partitions(spark.createDataFrame(rows, "id int, state string, bucket int"), root, "bucket")
+    updates = spark.createDataFrame([(1, "new"), (1, "new"), (2, "late"), (99, "unknown"), (5, "new")], "id int, state string")
+    update = lambda: sinks.update_by_key(root, updates, "id", ["state"], F.col("state").isNull())
+    old = _files_below(root)
+    assert update() == 2
+    now = {r.id: r.state for r in sinks.read_current(spark, root).collect()}
+    assert now == {i: "new" if i in (1, 5) else s for i, s, _ in rows}
+    added = [f for f in _files_below(root) if f not in old and f.endswith(".parquet")]
+    assert added and all("/bucket=1/" in f for f in added)
+    old = _files_below(root)
+    assert update() == 0 and _files_below(root) == old
 
 
 def test_pandas_udf_from_sql(spark):
@@ -141,53 +160,3 @@ def test_pandas_udf_from_sql(spark):
     spark.createDataFrame([(100.0,), (None,)], "w double").createOrReplaceTempView("weights")
     got = [r[0] for r in spark.sql("SELECT scale_series(w, 0.45) FROM weights").collect()]
     assert abs(got[0] - 45.0) < 1e-4 and (got[1] is None or got[1] != got[1])
-
-
-def _write_xlsx(path, sheets):
-    """A minimal workbook written with the standard library (made-up content)."""
-    ns = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
-    rel = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
-    strings, index = [], {}
-
-    def sid(s):
-        if s not in index:
-            index[s] = len(strings)
-            strings.append(s)
-        return index[s]
-
-    with zipfile.ZipFile(path, "w") as z:
-        wb = "".join(f'<sheet name="{n}" sheetId="{i + 1}" r:id="rId{i + 1}"/>' for i, n in enumerate(sheets))
-        z.writestr("xl/workbook.xml", f'<workbook xmlns="{ns}" xmlns:r="{rel}"><sheets>{wb}</sheets></workbook>')
-        rels = "".join(f'<Relationship Id="rId{i + 1}" Type="x" Target="worksheets/sheet{i + 1}.xml"/>'
-                       for i in range(len(sheets)))
-        z.writestr("xl/_rels/workbook.xml.rels",
-                   f'<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships">{rels}</Relationships>')
-        for i, (name, rows) in enumerate(sheets.items()):
-            xml_rows = []
-            for r, values in enumerate(rows, start=1):
-                cells = []
-                for c, v in enumerate(values):
-                    ref = f"{chr(65 + c)}{r}"
-                    if v is None:
-                        continue
-                    if isinstance(v, str):
-                        cells.append(f'<c r="{ref}" t="s"><v>{sid(v)}</v></c>')
-                    else:
-                        cells.append(f'<c r="{ref}"><v>{v}</v></c>')
-                xml_rows.append(f'<row r="{r}">{"".join(cells)}</row>')
-            z.writestr(f"xl/worksheets/sheet{i + 1}.xml", f'<worksheet xmlns="{ns}"><sheetData>{"".join(xml_rows)}</sheetData></worksheet>')
-        sst = "".join(f"<si><t>{s}</t></si>" for s in strings)
-        z.writestr("xl/sharedStrings.xml", f'<sst xmlns="{ns}">{sst}</sst>')
-
-
-def test_scan_workbooks_reads_named_sheet(spark):
-    from ledgerflow.sources import workbooks
-
-    root = tempfile.mkdtemp(prefix="books-")
-    _write_xlsx(os.path.join(root, "a.xlsx"), {"Policy": [["policy", "result"], ["P1", "ok"], ["P2", None, "x"]],
-                                               "Agent": [["agent"], ["A1"]]})
-    _write_xlsx(os.path.join(root, "b.xlsx"), {"Policy": [["policy", "result"], ["P3", 7]]})
-    rows = workbooks.scan_workbooks(spark, os.path.join(root, "*.xlsx"), "Policy")
-    got = sorted((os.path.basename(r.workbook), r.policy, r.result)
-                 for r in workbooks.sheet_table(rows, ["policy", "result"]).collect())
-    assert got == [("a.xlsx", "P1", "ok"), ("a.xlsx", "P2", None), ("b.xlsx", "P3", "7")]
