@@ -2,13 +2,19 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ledgerflow.plans.agency import bonuses, commission, contracts, snapshots, teams
+from ledgerflow.plans.agency import bonuses, commission, contracts, directors, snapshots, teams
 from ledgerflow.plans.agency import production as prod
 from ledgerflow.plans.agency import structure as st
-from ledgerflow.session import scratch_path
-from ledgerflow.sources.tables import tables
+from ledgerflow.session import materialize, scratch_path
+from ledgerflow.sources.tables import read_sheet, read_table, tables
+
+#: Month that the director reports cover unless another is asked for.
+REPORT_MONTH = dt.date(2024, 3, 1)
 
 
 def business_calendar(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -174,10 +180,83 @@ def agent_fyp_pivot(spark: SparkSession, tables_dir: str) -> DataFrame:
 def split_by_period(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write premiums to one folder per cutoff under the shared scratch folder and read
     the written outputs back."""
-    from pyspark.sql import functions as F
-
     path = scratch_path(spark, "premiums_by_cutoff")
     premiums = tables(spark, tables_dir)("premiums").select("cutoff", "policy", "product_code", "fyp")
     snapshots.write_by_period(premiums, path)
     back = spark.read.option("basePath", path).parquet(path)
     return back.select(F.col("cutoff").cast("date").alias("cutoff"), "policy", "product_code", "fyp")
+
+
+def _agency_sheet(spark: SparkSession, tables_dir: str, sheet: str) -> DataFrame:
+    return read_sheet(spark, tables_dir, "agency_sheets", sheet)
+
+
+def welcome_call_results(spark: SparkSession, tables_dir: str) -> DataFrame:
+    policies = _agency_sheet(spark, tables_dir, "policy_welcome_calls").select(
+        "cutoff", F.col("contract_number").alias("policy"), F.col("agent_code").alias("agent"),
+        F.col("date_of_latest_call").alias("call_date"), F.col("final_result").alias("result"))
+    people = _agency_sheet(spark, tables_dir, "agent_welcome_calls").select(
+        "cutoff", F.col("agent_number").alias("agent"), F.col("latest_call").alias("call_date"), F.col("call_result").alias("result"))
+    return commission.welcome_call_results(policies, people)
+
+
+def commission_statement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = tables(spark, tables_dir)
+    return commission.commission_statement(commission.commission_status(t("commissions"), t("agents")),
+                                           welcome_call_results(spark, tables_dir))
+
+
+def _month_end_agents(spark: SparkSession, tables_dir: str, month: dt.date | None = None) -> DataFrame:
+    """Month-end agents with their nearest managers and the directors above their units."""
+    end = F.last_day("cutoff") if month is None else F.last_day(F.lit(month))
+    agents = st.snapshot_agents(read_table(spark, tables_dir, "agents").where(F.col("cutoff") == end))
+    managers = st.nearest_managers(agents, st.grade_paths(agents)).select("cutoff", "agent", "dm", "rm", "gm")
+    return directors.with_director_lines(agents.join(managers, ["cutoff", "agent"]), _agency_sheet(spark, tables_dir, "directors"))
+
+
+def _directors(spark: SparkSession, tables_dir: str, month: dt.date) -> DataFrame:
+    return _agency_sheet(spark, tables_dir, "directors").where(F.col("month") == F.lit(month)).select(
+        "director", "name", "grade", "status", "appointed_date", *directors.DIRECTOR_LEVELS)
+
+
+def big_contract_detail(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Big contracts of every month-end cutoff."""
+    t = tables(spark, tables_dir)
+    lines = materialize(_month_end_agents(spark, tables_dir))
+    named = _agency_sheet(spark, tables_dir, "directors").select(F.last_day("month").alias("cutoff"), "director", "grade", "name")
+    return directors.big_contract_detail(
+        contracts.initial_premium(t("policy_components")), contracts.cross_sale_check(t("policy_components"), t("agents")),
+        directors.counted_transfers(_agency_sheet(spark, tables_dir, "policy_transfers"), lines), lines, named)
+
+
+def big_contract_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return directors.big_contract_summary(big_contract_detail(spark, tables_dir))
+
+
+def director_recruitment(spark: SparkSession, tables_dir: str, month: dt.date = REPORT_MONTH) -> DataFrame:
+    return directors.director_recruitment(_month_end_agents(spark, tables_dir, month), read_table(spark, tables_dir, "premiums"), month)
+
+
+def director_headcount(spark: SparkSession, tables_dir: str, month: dt.date = REPORT_MONTH) -> DataFrame:
+    return directors.director_headcount(_month_end_agents(spark, tables_dir, month), _directors(spark, tables_dir, month))
+
+
+def _production(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _agency_sheet(spark, tables_dir, "director_production").withColumn("month_end", F.last_day("month"))
+
+
+def referral_credit(spark: SparkSession, tables_dir: str, month: dt.date = REPORT_MONTH) -> DataFrame:
+    referrals = _agency_sheet(spark, tables_dir, "director_referrals").select(
+        "introducer", "recruit", *[(F.upper(F.trim(c)) == "Y").alias(c) for c in ("is_from_dm", "is_promotion")])
+    return directors.referral_credit(referrals, _directors(spark, tables_dir, month), _production(spark, tables_dir), month)
+
+
+def promotion_scorecard(spark: SparkSession, tables_dir: str, month: dt.date = REPORT_MONTH) -> DataFrame:
+    """The target is the sum of the stored monthly ones over the six months up to ``month``."""
+    production = _production(spark, tables_dir)
+    in_window = F.col("month").between(F.add_months(F.lit(month), -5), F.lit(month))
+    targets = production.where(in_window).groupBy("director").agg(F.coalesce(F.sum("target_fyp"), F.lit(0)).alias("base_target"))
+    persistency_now = production.where(F.col("month") == F.lit(month)).select("director", F.col("persistency").alias("py2"))
+    return directors.promotion_scorecard(
+        _directors(spark, tables_dir, month).join(targets, "director", "left"), production, persistency_now,
+        director_headcount(spark, tables_dir, month), referral_credit(spark, tables_dir, month), month)

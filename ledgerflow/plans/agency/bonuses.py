@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.dates import is_month_end, month_start, service_months, service_start_month
@@ -118,6 +118,22 @@ def _month_bucket(d: Column, cutoff: Column, earlier_to_first: bool) -> Column:
     return b.when(diff > 2, 1) if earlier_to_first else b
 
 
+def premium_history(premiums: DataFrame, cutoffs: DataFrame, months: int) -> DataFrame:
+    """What was known at each cutoff of the premiums of its month and the ``months`` before.
+
+    Snapshots hold only recent transactions, so every earlier one is taken from the latest
+    snapshot that still has it, and the policy's status from its latest of all. Copies count once.
+    """
+    seen = premiums.distinct().withColumnRenamed("cutoff", "snapshot").withColumn("__month", month_start("snapshot"))
+    span = F.sequence(F.add_months(month_start("cutoff"), -months), month_start("cutoff"), F.expr("interval 1 month"))
+    wanted = cutoffs.select("cutoff").distinct().select("cutoff", F.explode(span).alias("__month"))
+    known = seen.join(F.broadcast(wanted), "__month").where(F.col("snapshot") <= F.col("cutoff"))
+    line = Window.partitionBy("cutoff", "policy", "product_code", "transaction_name", "applied_date")
+    status = F.max(F.struct("snapshot", "policy_status")).over(Window.partitionBy("cutoff", "policy"))
+    return (known.withColumns({"__last": F.max("snapshot").over(line), "policy_status": status["policy_status"]})
+            .where(F.col("snapshot") == F.col("__last")).drop("__month", "__last", "snapshot"))
+
+
 def rookie_progress(agents: DataFrame, premiums: DataFrame) -> DataFrame:
     """Progress of agents in their first three service months against the monthly
     premium and case targets, cumulative for catch-up.
@@ -131,6 +147,8 @@ def rookie_progress(agents: DataFrame, premiums: DataFrame) -> DataFrame:
     months_in = (F.year("cutoff") * 12 + F.month("cutoff")) - (F.year(start) * 12 + F.month(start))
     rookies = a.select("cutoff", "agent", "appointed_date", (months_in + 1).alias("rookie_month")) \
         .where(F.col("rookie_month").between(1, 3))
+    # Service may start up to a month after the appointment, so three earlier months can count.
+    premiums = premium_history(premiums, a.select("cutoff"), months=3)
     p = premiums.where(_not_in(F.col("policy_status"), CANCELLED)) \
         .withColumnRenamed("servicing_agent", "agent")
     fyp = p.join(rookies, ["cutoff", "agent"]).where(

@@ -17,7 +17,7 @@ from ledgerflow.plans.agency.structure import snapshot_agents
 
 # The welcome-call outcome that fails a policy; any other text, even a variant
 # spelling, counts as a successful call.
-WELCOME_CALL_FAILED = "WCC không thành công"
+WELCOME_CALL_FAILED = "Unsuccessful"
 FREELOOK_DAYS = 21
 # Tenure (months) after which good persistency lets commission be paid before the
 # free-look period has run.

@@ -108,20 +108,21 @@ def director_headcount(agency: DataFrame, directors: DataFrame) -> DataFrame:
     return out
 
 
-def policy_transfers(premiums: DataFrame, agency: DataFrame) -> DataFrame:
-    """Policies serviced by an agent other than the issuing one, counted as transfers
-    unless the receiver's appointment date differs from their trainee date and is on or
-    after the old agent's start."""
-    t = premiums.where(F.col("servicing_agent").isNotNull() & (F.col("servicing_agent") != F.col("issuing_agent"))) \
-        .select("cutoff", "policy", F.col("issuing_agent").alias("old_agent"),
-                F.col("servicing_agent").alias("new_agent")).distinct()
-    a = agency.select("cutoff", "agent", "appointed_date", "trainee_appointed_date")
-    t = t.join(a.select("cutoff", F.col("agent").alias("old_agent"), F.col("appointed_date").alias("old_start")),
-               ["cutoff", "old_agent"], "left") \
-        .join(a.select("cutoff", F.col("agent").alias("new_agent"), F.col("appointed_date").alias("new_appointed"),
-                       F.col("trainee_appointed_date").alias("new_trainee")), ["cutoff", "new_agent"], "left")
-    ignored = (F.col("new_appointed") != F.col("new_trainee")) & (F.col("new_appointed") >= F.col("old_start"))
-    return t.where(~F.coalesce(ignored, F.lit(False))).select("cutoff", "policy").distinct()
+def with_director_lines(agency: DataFrame, directors: DataFrame) -> DataFrame:
+    """Agents with the directors above them at every level, those of their sales unit in the
+    cutoff's month. Units without a director leave the levels NULL."""
+    lines = directors.select("month", F.col("director").alias("sales_unit"), *DIRECTOR_LEVELS)
+    return agency.withColumn("month", month_start("cutoff")).join(lines, ["month", "sales_unit"], "left")
+
+
+def counted_transfers(transfers: DataFrame, agency: DataFrame) -> DataFrame:
+    """Moved policies per cutoff, except moves to an agent who rose from trainee and was appointed
+    no earlier than the old agent started with the policy."""
+    a = agency.select("cutoff", F.col("agent").alias("current_agent"), "appointed_date", "trainee_appointed_date")
+    risen = (F.col("appointed_date") != F.col("trainee_appointed_date")) & (F.col("appointed_date") >= F.col("old_start_date"))
+    moves = transfers.select("policy", "current_agent", "old_start_date", "current_start_date")
+    return (moves.join(a, "current_agent").where(F.col("current_start_date") <= F.col("cutoff"))
+            .where(~F.coalesce(risen, F.lit(False))).select("cutoff", "policy").distinct())
 
 
 def big_contract_detail(initial: DataFrame, labels: DataFrame, transfers: DataFrame, agency: DataFrame,
@@ -156,18 +157,6 @@ def big_contract_summary(detail: DataFrame) -> DataFrame:
         F.sum("bonus").alias("bonus"))
 
 
-def director_production(agency_months: DataFrame, premiums: DataFrame) -> DataFrame:
-    """First-year premium (plus a tenth of top-ups) of each director's agents per month:
-    (month, director, fyp, active_agents)."""
-    p = premiums.where(F.col("servicing_agent").isNotNull()).groupBy(
-        F.col("cutoff").alias("month_end"), F.col("servicing_agent").alias("agent")).agg(
-        F.sum(premium_value(F.col("fyp"), F.col("topup"))).alias("fyp"))
-    a = agency_months.join(p, ["month_end", "agent"], "left")
-    s = stack_levels(a, ["month_end", "agent", "fyp"]).dropDuplicates(["month_end", "director", "agent"])
-    return s.groupBy("month_end", "director").agg(F.coalesce(F.sum("fyp"), F.lit(0)).alias("fyp"),
-                                                  F.count_if(F.col("fyp") > 0).alias("active_agents"))
-
-
 def referral_credit(referrals: DataFrame, directors: DataFrame, production: DataFrame,
                     report_month: dt.date) -> DataFrame:
     """Credit introducing directors with a share of each recruit's six-month first-year
@@ -225,7 +214,7 @@ def promotion_scorecard(directors: DataFrame, production: DataFrame, py2: DataFr
     target = join_date_target(F.col("grade"), F.col("base_target"), F.col("appointed_date"), report_month)
     own = F.coalesce("six_month_fyp", F.lit(0))
     return j.select("director", "name", "grade", "appointed_date", own.cast("decimal(38,2)").alias("six_month_fyp"),
-                    target.alias("target"), F.round(own.cast("double") / target, 4).alias("attainment"),
+                    target.alias("target"), F.round(F.try_divide(own.cast("double"), target.cast("double")), 4).alias("attainment"),
                     F.coalesce("active_agents", F.lit(0)).alias("active_agents"), "py2",
                     *[c for c in headcount.columns if c not in ("director", "own_grade")],
                     F.coalesce("referral_credit", F.lit(0)).cast("decimal(38,2)").alias("referral_credit"))

@@ -175,29 +175,49 @@ def team_members(managers: DataFrame) -> DataFrame:
     return m.where(F.col("leader").isNotNull())
 
 
+def manager_columns(agents: DataFrame, managers: DataFrame) -> DataFrame:
+    """Code and name of every agent's manager of each leader grade, of that manager's own superior
+    of the same grade (the indirect manager), and of the higher of the two (the whole group).
+
+    The four managers of an agent become rows, so that one join finds all names.
+    """
+    people = snapshot_agents(agents).select("cutoff", "agent", "name", fold_grade(F.col("grade")).alias("grade"))
+    above = (reporting_edges(agents).select("cutoff", "agent", "superior").join(
+        people.select("cutoff", F.col("agent").alias("superior"), F.col("name").alias("indirect_name"), F.col("grade").alias("indirect_grade")),
+        ["cutoff", "superior"]))
+    leaders = people.join(above, ["cutoff", "agent"], "left").select(
+        "cutoff", F.col("agent").alias("code"), "name",
+        *[F.when(F.col("indirect_grade") == F.col("grade"), F.col(c)).alias(n) for c, n in (("superior", "indirect"), ("indirect_name", "indirect_name"))])
+    slots = [F.struct(F.lit(g).alias("slot"), F.col(g.lower()).alias("code")) for g in LEADER_GRADES]
+    slots.append(F.struct(F.lit("DIRECT").alias("slot"), F.col("direct_leader").alias("code")))
+    named = (managers.select("cutoff", "agent", F.explode(F.array(*slots)).alias("s")).select("cutoff", "agent", "s.*")
+             .where(F.col("code").isNotNull()).join(leaders, ["cutoff", "code"], "left"))
+
+    def of(slot: str, value: Column, name: str) -> Column:
+        return F.max(F.when(F.col("slot") == slot, value)).alias(name)
+
+    columns = []
+    for grade in reversed(LEADER_GRADES):
+        for kind, code, name in (("whole", F.coalesce("indirect", "code"), F.coalesce("indirect_name", "name")),
+                                 ("indirect", F.col("indirect"), F.col("indirect_name")), ("", F.col("code"), F.col("name"))):
+            prefix = "_".join(filter(None, (grade.lower(), kind)))
+            columns += [of(grade, code, f"{prefix}_code"), of(grade, name, f"{prefix}_name")]
+    columns += [of("DIRECT", F.col("code"), "direct_leader_code"), of("DIRECT", F.col("name"), "direct_leader_name")]
+    return named.groupBy("cutoff", "agent").agg(*columns)
+
+
 def agent_structure(agents: DataFrame, paths: DataFrame) -> DataFrame:
-    """The stored structure table: one row per agent and cutoff with its superior line,
-    nearest managers, whole group, segment and attributes. Leaders head their own team."""
-    a = snapshot_agents(agents)
-    edges = reporting_edges(agents)
-    managers = nearest_managers(agents, paths)
-    groups = indirect_whole_group(agents, managers)
-    seg = agent_segment(agents)
-    p = paths.select("cutoff", "agent", F.size("path").alias("levels"),
-                     *[F.try_element_at("path", F.lit(i)).getField("code").alias(f"level_{i}")
-                       for i in range(1, 4)])
-    out = (a.join(edges, ["cutoff", "agent"], "left")
-           .join(managers.withColumnRenamed("grade", "report_grade"), ["cutoff", "agent"], "left")
-           .join(groups.drop("direct_leader"), ["cutoff", "agent"], "left")
-           .join(seg, ["cutoff", "agent"], "left")
-           .join(p, ["cutoff", "agent"], "left"))
+    """The stored structure table: 45 columns per agent and cutoff.
+
+    Unit and area, for each leader grade the whole-group, indirect and nearest manager, the direct
+    leader, the superior line, and the agent's own attributes and segment. Leaders head their own
+    teams; without a manager of some grade its six columns are NULL.
+    """
+    a = snapshot_agents(agents).withColumn("parent_supervisor", blank_to_null("parent_supervisor_code"))
+    managers = manager_columns(agents, nearest_managers(agents, paths))
+    keys = ["cutoff", "agent"]
+    out = (a.join(managers, keys, "left").join(reporting_edges(agents), keys, "left").join(agent_segment(agents), keys, "left"))
     return out.select(
-        "cutoff", "agent", "name", "grade", "report_grade", "status", "segment", "area",
-        "sales_unit", "id_card", "license_no", "sfc", "introducer",
-        "appointed_date", "trainee_appointed_date", "terminated_date",
-        "tenure_days", "rookie_band",
-        "superior", "superior_grade", "superior_name",
-        F.coalesce("levels", F.lit(0)).alias("levels"), "level_1", "level_2", "level_3",
-        "fm", "dm", "rm", "gm", "direct_leader", "indirect_manager", "whole_group",
-        (F.col("direct_leader") == F.col("agent")).alias("heads_own_team"),
-    )
+        "area", "sales_unit", *[c for c in managers.columns if c not in keys], "superior", "superior_grade",
+        "parent_supervisor", "agent", "name", "grade", "status", "segment", "rookie_band", "id_card", "license_no", "introducer",
+        "appointed_date", "trainee_appointed_date", "terminated_date", F.col("grade").isin(*LEADER_GRADES).alias("is_leader"), "cutoff")
