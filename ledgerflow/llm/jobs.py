@@ -105,12 +105,17 @@ def labelled_domains(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def mix_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """How often every document should be seen for the domains to meet their target shares."""
+    """How often every document should be seen for the domains to meet their target shares.
+
+    Without labelled texts nothing is known of domains, and every document is seen once.
+    """
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     model = train_classifier(labelled_domains(docs, read_table(spark, tables_dir, "labels")), "text", "domain",
                              hash_share("doc_id"))
     if model is None:
-        raise ValueError("no document has a label to learn domains from")
+        words = F.size(F.filter(F.split(F.coalesce("text", F.lit("")), r"\s+"), lambda w: w != ""))
+        return docs.select("doc_id", words.cast("long").alias("n_tokens"), *[F.lit(None).cast("double").alias(f"p_{d}") for d in sorted(DOMAIN_TARGETS)],
+                           F.lit(1.0).alias("rate"), F.lit(1).alias("copies"))
     mixed = mixing_rates(domain_posteriors(docs, model).drop("text"), model.domains, DOMAIN_TARGETS)
     return mixed.select(
         "doc_id", "n_tokens", *[F.get("posteriors", F.lit(i)).alias(f"p_{d}") for i, d in enumerate(model.domains)],

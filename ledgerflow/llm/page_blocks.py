@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from typing import NamedTuple
 
 import numpy as np
 
-_TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^"'>]|"[^"]*"|'[^']*')*)>""", re.S)
+_START = re.compile(r"<(?:[!?]|/?[a-zA-Z])")
+#: A quote that nothing closes is an ordinary character. Nothing is tried twice, so that broken pages cost no more than others.
+_TAG = re.compile(r"""<!--(?:.*?-->|.*\Z)|<[!?][^>]*+>|<(/?)([a-zA-Z][^\s/>]*+)((?:[^"'>]++|"[^"]*+"|'[^']*+'|["'])*+)>""", re.S)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 #: Elements whose content is not text of the page.
 UNSEEN = {"script", "style", "noscript", "template", "svg", "head", "title", "iframe", "object", "canvas", "math"}
@@ -52,10 +55,12 @@ def leaf_blocks(page: str) -> list[Block]:
     """Split a page into blocks of visible text, in page order.
 
     End tags may be missing; a ``p`` ends where another block starts. Character references
-    are decoded, white space inside a block becomes one space, empty blocks are left out.
+    are decoded, white space inside a block becomes one space, empty blocks are left out. From a
+    tag that never ends on, the rest of the page is text.
     """
     blocks: list[Block] = []
     path: list[tuple[str, frozenset[str]]] = []
+    opened: Counter[str] = Counter()
     parts: list[str] = []
     links = at = linked = 0
 
@@ -64,20 +69,23 @@ def leaf_blocks(page: str) -> list[Block]:
         if parts:
             text = " ".join(html.unescape("".join(parts)).split())
             if text:
-                tag = next((t for t, _ in reversed(path) if t not in INLINE), "")
-                blocks.append(Block(text, tag, frozenset().union(*(s for _, s in path)), min(1.0, linked / len(text))))
+                tag, signs = path[-1] if path else ("", frozenset())
+                blocks.append(Block(text, tag, signs, min(1.0, linked / len(text))))
             parts.clear()
         linked = 0
 
-    def close(tag: str) -> None:
-        for i in range(len(path) - 1, -1, -1):
-            if path[i][0] == tag:
+    def leave(tags: set[str], scopes: set[str] = frozenset()) -> None:
+        """End the innermost open element of ``tags``, unless a scope lies within it."""
+        if any(opened[t] for t in tags):
+            i = next(i for i in range(len(path) - 1, -1, -1) if path[i][0] in tags or path[i][0] in scopes)
+            if path[i][0] in tags:
+                opened.subtract(tag for tag, _ in path[i:])
                 del path[i:]
-                return
 
     size = len(page)
     while at < size:
-        found = _TAG.search(page, at)
+        start = _START.search(page, at)
+        found = start and _TAG.match(page, start.start())
         end = found.start() if found else size
         if end > at:
             parts.append(page[at:end])
@@ -96,7 +104,7 @@ def leaf_blocks(page: str) -> list[Block]:
             continue
         finish()
         if found[1]:
-            close(name)
+            leave({name})
             continue
         if name in UNSEEN or name in RAW:
             after = re.compile(rf"</{re.escape(name)}\s*>" + ("|<body" if name == "head" else ""), re.I).search(page, at)
@@ -104,15 +112,13 @@ def leaf_blocks(page: str) -> list[Block]:
             continue
         links = 0
         if path and path[-1][0] == "p":
-            path.pop()
-        for i in range(len(path) - 1, -1, -1):
-            if path[i][0] in SCOPES or name not in CLOSES:
-                break
-            if path[i][0] in CLOSES[name]:
-                del path[i:]
-                break
+            leave({"p"})
+        if name in CLOSES:
+            leave(CLOSES[name], SCOPES)
         if name not in VOID:
-            path.append((name, _signs_of(name, found[3])))
+            above = path[-1][1] if path else frozenset()
+            path.append((name, above | _signs_of(name, found[3])))
+            opened[name] += 1
     finish()
     return blocks
 

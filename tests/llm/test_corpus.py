@@ -3,6 +3,7 @@
 import os
 import random
 import re
+import time
 
 import numpy as np
 import pytest
@@ -169,6 +170,30 @@ def test_block_field_labels_held_out_pages():
     assert field.main_text(page) == "A & B\n\nOne two.\n\nThree more words." and field.main_text(None) == ""
 
 
+def test_articles_of_odd_and_repeated_pages(spark):
+    """All pages are made up for the test; a megabyte of tags that never end must not hold a task."""
+    page = "<body><nav><a>Home</a></nav><article><h1>Heading</h1><p>One two three four.</article><footer>(c) x</footer>"
+    rows = [(1, page, "x"), (1, page, "x"), (2, None, "x"), (3, "", None), (4, "<a " * 350_000, "x"), (5, "<div>x" * 150_000, "x"),
+            (6, '<a ">" ' * 150_000, "x"), (7, "plain", "x")]
+    started = time.monotonic()
+    found = extraction.extract_articles(spark.createDataFrame(rows, "page_id long, html string, text string").repartition(1)).collect()
+    assert time.monotonic() - started < 60
+    assert len(found) == 8 and {r.page_id: r.text for r in found if r.page_id < 4} == {1: "Heading\n\nOne two three four.", 2: "", 3: ""}
+    assert all(r.n_chars == len(r.text) for r in found)
+    assert extraction.extract_articles(spark.createDataFrame([], "page_id long, html string")).count() == 0
+
+
+def test_articles_of_stored_pages_open_with_their_documents(spark, tables_dir):
+    """The number in a page's address names the document that it shows."""
+    pages = spark.read.parquet(f"{tables_dir}/pages.parquet").withColumn("doc_id", F.regexp_extract("url", r"/([0-9]{1,18})(?:[/.?#]|$)", 1).try_cast("long"))
+    shown = extraction.extract_articles(pages.select("doc_id", "html")).withColumnRenamed("text", "article")
+    docs = spark.read.parquet(f"{tables_dir}/documents.parquet").where("size(split(text, ' ')) > 12").select("doc_id", "text")
+    head = lambda c: F.array_join(F.slice(F.split(F.trim(F.regexp_replace(c, r"\s+", " ")), " "), 1, 8), " ")
+    both = shown.join(docs, "doc_id").select(F.contains(F.regexp_replace("article", r"\s+", " "), head("text")).cast("int").alias("same"))
+    seen = both.agg(F.count("*"), F.avg("same")).first()
+    assert seen[0] > 100 and seen[1] > 0.9
+
+
 def test_vector_search_recall_and_exact_scores(spark):
     x = np.random.default_rng(1).standard_normal((600, 16))
     x[50:60] = x[0]
