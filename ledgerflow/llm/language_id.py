@@ -16,6 +16,8 @@ import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerflow.llm.tokens import forget_encoders
+
 #: Units in each direction; bytes in a window; windows that run side by side.
 UNITS, WINDOW, LANES = 8, 64, 2048
 #: Labelled texts to learn from, per language (about), and training steps.
@@ -196,6 +198,7 @@ def label_languages(docs: DataFrame, model: LanguageModel | None, text: str = "t
     than a window and so says too little.
     """
     def label(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        forget_encoders()
         for batch in batches:
             names, scores = [UNKNOWN] * len(batch), [0.0] * len(batch)
             read = [i for i, t in enumerate(batch) if model and t and _LETTER.search(t)]

@@ -89,8 +89,8 @@ def _texts_of(nodes: DataFrame, classes: DataFrame, docs: DataFrame, key: str, t
     return docs.sparkSession.read.parquet(path)
 
 
-def _confirmed(pairs: DataFrame, texts: DataFrame, similarity: int) -> DataFrame:
-    """Of candidate pairs of classes, those whose full sets are similar enough.
+def _measured(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """Candidate pairs of classes with the sizes of their full sets' intersection and union.
 
     Pairs are dealt by the two blocks that their texts hash to. A text is sent once to each
     block of pairs that needs it and read there once, however many pairs it is in.
@@ -108,10 +108,9 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, similarity: int) -> DataFrame
                 small, large = sorted((sets[a.as_py()], sets[b.as_py()]), key=len)
                 place = np.minimum(np.searchsorted(large, small), len(large) - 1)
                 shared = int((large[place] == small).sum())
-                if 100 * shared >= similarity * (len(small) + len(large) - shared):
-                    found.append((a.as_py(), b.as_py()))
+                found.append((a.as_py(), b.as_py(), shared, len(small) + len(large) - shared))
             yield pa.RecordBatch.from_arrays(
-                [pa.array([x[i] for x in found], pa.int64()) for i in (0, 1)], names=["a", "b"])
+                [pa.array([x[i] for x in found], pa.int64()) for i in range(4)], names=["a", "b", "shared", "all"])
 
     hopeful = materialize(pairs.select("a", "b"))
     n, shingles = texts.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
@@ -122,15 +121,21 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, similarity: int) -> DataFrame
     sent = ends.join(texts.select("node", "body"), "node").select("at", F.col("node").alias("a"), F.lit(None).cast("long").alias("b"), "body")
     return (sent.unionByName(dealt.withColumn("body", F.lit(None).cast("string")))
             .repartition("at").sortWithinPartitions("at", F.col("b").asc_nulls_first())
-            .mapInArrow(similar, "a bigint, b bigint"))
+            .mapInArrow(similar, "a bigint, b bigint, shared bigint, all bigint"))
+
+
+def _linked(measured: DataFrame, similarity: int) -> DataFrame:
+    return measured.where(100 * F.col("shared") >= similarity * F.col("all")).select("a", "b")
 
 
 def _hopeful_in_bucket(slot: int, rows: pa.Table, similarity: int) -> pa.Table:
     """Pairs of two blocks of a bucket that lie in different components and look similar.
 
-    A pair that shares several buckets is reported in the first of them only.
+    A pair that shares several buckets is reported in the first of them only. Distances between
+    sets obey the triangle inequality: two texts cannot be similar if their distances to the
+    bucket's lead, as far as these were measured, differ by more than similar texts do.
     """
-    columns = {c: rows[c].to_numpy() for c in ("node", "component", "n", "home", "away")}
+    columns = {c: rows[c].to_numpy() for c in ("node", "component", "n", "home", "away", "far")}
     bands = rows["bands"].combine_chunks().flatten().to_numpy().reshape(-1, BANDS)
     registers, found = bands.view(np.uint16), []
     others = np.flatnonzero(columns["away"])
@@ -138,6 +143,7 @@ def _hopeful_in_bucket(slot: int, rows: pa.Table, similarity: int) -> pa.Table:
         j = others[(columns["node"][others] > columns["node"][i]) | ~columns["home"][others]]
         n, m = columns["n"][i], columns["n"][j]
         j = j[(columns["component"][j] != columns["component"][i]) & (100 * np.minimum(n, m) >= similarity * np.maximum(n, m))]
+        j = j[~(np.abs(columns["far"][j] - columns["far"][i]) > 1 - similarity / 100 + 1e-9)]
         equal = (registers[j] == registers[i]).sum(1)
         j, equal = j[equal >= REGISTERS * (similarity / 100 - MARGIN)], equal[equal >= REGISTERS * (similarity / 100 - MARGIN)]
         first = (bands[j] == bands[i]).argmax(1) == slot
@@ -147,13 +153,16 @@ def _hopeful_in_bucket(slot: int, rows: pa.Table, similarity: int) -> pa.Table:
     return pa.table({"a": np.minimum(node[i], node[j]), "b": np.maximum(node[i], node[j]), "equal": equal})
 
 
-def _across(members: DataFrame, classes: DataFrame, links: DataFrame, similarity: int) -> DataFrame:
-    """Pairs that share a bucket but no component of ``links``, with their number of equal registers.
+def _across(members: DataFrame, classes: DataFrame, led: DataFrame, similarity: int) -> DataFrame:
+    """Pairs that share a bucket but no component, with their number of equal registers.
 
-    A bucket is cut into shares, and each two of them meet in a group of their own.
+    ``led`` has the measured pairs of a bucket's lead (a) and another member (b). A bucket is cut into shares, and each two of them meet in a group of their own.
     """
-    grouped = connected_components(links)
-    placed = members.join(grouped, "node", "left").withColumn("component", F.coalesce("component", "node")).drop("lead")
+    grouped = connected_components(_linked(led, similarity))
+    apart = led.select(F.col("a").alias("lead"), F.col("b").alias("node"), (1 - F.col("shared") / F.col("all")).alias("far"))
+    placed = (members.join(grouped, "node", "left").join(apart, ["lead", "node"], "left")
+              .withColumns({"component": F.coalesce("component", "node"),
+                            "far": F.when(F.col("node") == F.col("lead"), 0.0).otherwise(F.coalesce("far", F.lit(float("nan"))))}).drop("lead"))
     mixed_up = (placed.groupBy("slot", "value").agg(F.min("component").alias("low"), F.max("component").alias("high"),
                                                      F.ceil(F.count("*") / SHARE).cast("int").alias("shares"))
                 .where("low < high").select("slot", "value", "shares"))
@@ -162,7 +171,7 @@ def _across(members: DataFrame, classes: DataFrame, links: DataFrame, similarity
                .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("shares") - 1)))
                .withColumns({"one": F.least("share", "other"), "two": F.greatest("share", "other")})
                .withColumns({"home": F.col("share") == F.col("one"), "away": F.col("share") == F.col("two")})
-               .select("slot", "value", "one", "two", "home", "away", "node", "component"))
+               .select("slot", "value", "one", "two", "home", "away", "node", "component", "far"))
 
     def compare(key: tuple, rows: pa.Table) -> pa.Table:
         return _hopeful_in_bucket(key[0].as_py(), rows, similarity)
@@ -204,13 +213,14 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", si
     members = materialize(met.drop("size").join(leads, ["slot", "value"]))
     led = members.where("node <> lead").select(F.col("lead").alias("a"), F.col("node").alias("b")).distinct()
     texts = _texts_of(members.select("node"), classes, docs, key, text)
-    links = materialize(_confirmed(_likely(led, classes, similarity), texts, similarity))
+    measured = materialize(_measured(_likely(led, classes, similarity), texts))
+    links = _linked(measured, similarity)
 
     tried = led.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    across = materialize(_across(members, classes, links, similarity).join(tried, ["a", "b"], "left_anti"))
+    across = materialize(_across(members, classes, measured, similarity).join(tried, ["a", "b"], "left_anti"))
     likely = F.col("equal") >= REGISTERS * similarity / 100
-    links = materialize(links.unionAll(_confirmed(across.where(likely), texts, similarity)))
-    links = materialize(links.unionAll(_confirmed(_still_apart(across.where(~likely), links), texts, similarity)))
+    links = materialize(links.unionAll(_linked(_measured(across.where(likely), texts), similarity)))
+    links = materialize(links.unionAll(_linked(_measured(_still_apart(across.where(~likely), links), texts), similarity)))
 
     grouped = connected_components(links)
     least = (grouped.join(classes.select("node", "least"), "node")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import itertools
 import re
 import unicodedata
@@ -85,6 +86,13 @@ def encoder(path: str) -> TextEncoder:
     return _encoders[path]
 
 
+def forget_encoders() -> None:
+    """Free this process's encoders and their words, for work that needs the memory and no tokens."""
+    if _encoders:
+        _encoders.clear()
+        gc.collect()
+
+
 def cut_points(start: int, length: int, size: int) -> list[tuple[int, int]]:
     """Cut tokens from ``start`` at each multiple of ``size``: pairs of first and end."""
     inner = range((start // size + 1) * size, start + length, size)
