@@ -105,5 +105,5 @@ def page_rows(df: DataFrame, order: Sequence[str], skip: int, size: int) -> Data
 
 def calls_page(calls: DataFrame, skip: int = 100, size: int = 50) -> DataFrame:
     order = ["call_date", "call_id", "account", "action_code", "collector"]
-    return page_rows(calls, order, skip, size).select("call_id", "account", "call_date",
-                                                      "action_code")
+    return page_rows(calls, order, skip, size).select(
+        "call_id", "account", F.col("call_date").cast("timestamp").alias("call_date"), "action_code")
