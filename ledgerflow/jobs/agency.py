@@ -4,14 +4,14 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.plans.agency import bonuses, commission, contracts, directors, snapshots, teams
 from ledgerflow.plans.agency import production as prod
 from ledgerflow.plans.agency import structure as st
 from ledgerflow.session import materialize, scratch_path
-from ledgerflow.sources.tables import read_sheet, read_table, tables
+from ledgerflow.sources.tables import read_sheet, read_table, read_tables, tables
 
 #: Month that the director reports cover unless another is asked for.
 REPORT_MONTH = dt.date(2024, 3, 1)
@@ -159,6 +159,13 @@ def rookie_bonus(spark: SparkSession, tables_dir: str) -> DataFrame:
     return bonuses.rookie_bonus(rookie_progress(spark, tables_dir))
 
 
+def agent_payout(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = tables(spark, tables_dir)
+    return bonuses.agent_payout(
+        commission_status(spark, tables_dir), persistency_bonus(spark, tables_dir),
+        bonuses.quarterly_bonus(t("premiums"), t("commissions"), quarter=None), rookie_bonus(spark, tables_dir))
+
+
 def initial_premium(spark: SparkSession, tables_dir: str) -> DataFrame:
     return contracts.initial_premium(tables(spark, tables_dir)("policy_components"))
 
@@ -233,8 +240,21 @@ def big_contract_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return directors.big_contract_summary(big_contract_detail(spark, tables_dir))
 
 
+def _recruitment(spark: SparkSession, tables_dir: str, month_end: Column) -> DataFrame:
+    """Recruitment of the months whose last day is ``month_end``, read from their last cutoffs."""
+    agents, premiums = (t.where(F.col("cutoff") == month_end) for t in read_tables(spark, tables_dir, "agents", "premiums"))
+    lines = directors.with_director_lines(st.snapshot_agents(agents), _agency_sheet(spark, tables_dir, "directors"))
+    return directors.director_recruitment(lines, premiums)
+
+
 def director_recruitment(spark: SparkSession, tables_dir: str, month: dt.date = REPORT_MONTH) -> DataFrame:
-    return directors.director_recruitment(_month_end_agents(spark, tables_dir, month), read_table(spark, tables_dir, "premiums"), month)
+    return _recruitment(spark, tables_dir, F.last_day(F.lit(month)))
+
+
+def top_recruiting_directors(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """Ranks in every stored quarter."""
+    return directors.top_recruiting_directors(_recruitment(spark, tables_dir, F.last_day("cutoff")),
+                                              _agency_sheet(spark, tables_dir, "directors"), k)
 
 
 def director_headcount(spark: SparkSession, tables_dir: str, month: dt.date = REPORT_MONTH) -> DataFrame:

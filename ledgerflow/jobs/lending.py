@@ -177,6 +177,12 @@ def conversion_recovery(spark: SparkSession, tables_dir: str) -> DataFrame:
                                            tables(spark, tables_dir)("aging_daily"))
 
 
+def conversion_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return instalments.conversion_report(
+        conversion_recovery(spark, tables_dir), overdue_recovery(spark, tables_dir), read_table(spark, tables_dir, "accounts"),
+        read_sheet(spark, tables_dir, "account_sheets", "repayment_schedules"))
+
+
 def bucket_roll_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return col.bucket_roll_rates(read_table(spark, tables_dir, "aging_daily"))
 

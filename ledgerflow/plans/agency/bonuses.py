@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerflow.functions.dates import is_month_end, month_start, service_months, service_start_month
+from ledgerflow.functions.dates import is_month_end, month_start, quarter_start, service_months, service_start_month
 from ledgerflow.functions.tiers import band_at_least
 from ledgerflow.plans.agency.production import (CANCELLED, NOT_COMMISSIONABLE, persistency,
                                                 premium_value)
@@ -48,44 +48,35 @@ def persistency_bonus(commissions: DataFrame, renewals: DataFrame) -> DataFrame:
                     .alias("bonus"))
 
 
-def _quarter_bounds(quarter: dt.date) -> tuple[dt.date, dt.date, dt.date]:
-    start = dt.date(quarter.year, 3 * ((quarter.month - 1) // 3) + 1, 1)
-    last_month = dt.date(start.year, start.month + 2, 1)
-    end = (dt.date(last_month.year + (last_month.month == 12), last_month.month % 12 + 1, 1)
-           - dt.timedelta(days=1))
-    return start, last_month, end
+def _closing_rows(rows: DataFrame, quarter: dt.date | None) -> DataFrame:
+    """Rows of each quarter's last cutoff, if its last month has one, applied within the quarter."""
+    ends = rows.withColumn("quarter_start", quarter_start("cutoff")).where(F.month("cutoff") % 3 == 0)
+    if quarter is not None:
+        start = dt.date(quarter.year, 3 * ((quarter.month - 1) // 3) + 1, 1)
+        ends = ends.where((F.col("quarter_start") == F.lit(start)) & F.col("cutoff").between(F.lit(start), F.last_day(F.add_months(F.lit(start), 2))))
+    last = ends.groupBy("quarter_start").agg(F.max("cutoff").alias("cutoff"))  # one row a quarter
+    return ends.join(F.broadcast(last), ["quarter_start", "cutoff"]).where(quarter_start("applied_date") == F.col("quarter_start"))
 
 
 def quarterly_bonus(premiums: DataFrame, commissions: DataFrame,
-                    quarter: dt.date = DEFAULT_QUARTER) -> DataFrame:
+                    quarter: dt.date | None = DEFAULT_QUARTER) -> DataFrame:
     """Quarter's first-year commission times a rate set by the quarter's first-year
-    premium; both read at the last cutoff of the quarter's last month."""
-    start, last_month, end = _quarter_bounds(quarter)
-
-    def last_cutoff(df: DataFrame) -> Column:
-        return df.where(F.col("cutoff").between(F.lit(last_month), F.lit(end))) \
-            .select(F.max("cutoff")).scalar()
-
-    p_cut = last_cutoff(premiums)
-    p = premiums.where(
-        (F.col("cutoff") == p_cut) & F.col("applied_date").between(F.lit(start), F.lit(end))
-        & _not_in(F.col("policy_status"), CANCELLED)
+    premium; both read at the last cutoff of the quarter's last month. Without a
+    ``quarter``, every stored quarter is reported."""
+    p = _closing_rows(premiums, quarter).where(
+        _not_in(F.col("policy_status"), CANCELLED)
         & (F.datediff(F.col("cutoff"), F.col("ack_date")) > FREELOOK_DAYS)
         & F.col("servicing_agent").isNotNull())
-    prod = p.groupBy(F.col("servicing_agent").alias("agent")).agg(
+    prod = p.groupBy("quarter_start", F.col("servicing_agent").alias("agent")).agg(
         F.sum(premium_value(F.col("fyp"), F.col("topup"))).alias("production"))
-    c_cut = last_cutoff(commissions)
-    c = commissions.where(
-        (F.col("cutoff") == c_cut) & F.col("applied_date").between(F.lit(start), F.lit(end))
-        & (F.col("freelook_days") >= FREELOOK_DAYS)
-        & _not_in(F.col("policy_status"), EXCLUDED_FROM_COMMISSION))
-    fyc = c.groupBy("agent").agg(F.sum("fyc").alias("fyc"))
-    j = prod.join(fyc, "agent", "full")
+    c = _closing_rows(commissions, quarter).where(
+        (F.col("freelook_days") >= FREELOOK_DAYS) & _not_in(F.col("policy_status"), EXCLUDED_FROM_COMMISSION))
+    fyc = c.groupBy("quarter_start", "agent").agg(F.sum("fyc").alias("fyc"))
+    j = prod.join(fyc, ["quarter_start", "agent"], "full")
     production = F.coalesce("production", F.lit(0)).cast("decimal(38,2)")
     fyc_total = F.coalesce("fyc", F.lit(0)).cast("decimal(38,2)")
     rate = band_at_least(production, QUARTERLY_RATES, 0.0).cast("double")
-    j = j.select(F.lit(start).alias("quarter_start"), "agent", production.alias("production"),
-                 rate.alias("rate"), fyc_total.alias("fyc"))
+    j = j.select("quarter_start", "agent", production.alias("production"), rate.alias("rate"), fyc_total.alias("fyc"))
     return j.withColumn("bonus", (F.col("fyc") * F.col("rate").cast("decimal(4,2)"))
                         .cast("decimal(38,4)"))
 
@@ -211,3 +202,31 @@ def rookie_bonus(progress: DataFrame, month_two_award: float | None = None,
                            "fyp_accum", "cc_accum", month_met.alias("month_targets_met"),
                            catchup.alias("catchup_targets_met"), eligible.alias("eligible"),
                            award.cast("decimal(18,2)").alias("award"))
+
+
+def agent_payout(statuses: DataFrame, persistency_bonuses: DataFrame, quarterly_bonuses: DataFrame,
+                 rookie_bonuses: DataFrame) -> DataFrame:
+    """What each agent is paid per month: commission and the three bonuses, with their total.
+
+    Commission of all the month's cutoffs counts; persistency and rookie bonuses count at the
+    month's last day, a quarterly bonus in the quarter's last month. Parts without a row or an
+    amount are 0. Rows that name no agent cannot be paid out and are left out.
+    """
+    def part(name: str, rows: DataFrame, day: Column, *amounts: str) -> DataFrame:
+        amount = sum((F.coalesce(c, F.lit(0)).cast("decimal(28,4)") for c in amounts[1:]),
+                     F.coalesce(amounts[0], F.lit(0)).cast("decimal(28,4)"))
+        return rows.where(F.col("agent").isNotNull()).select(
+            month_start(day).alias("month"), "agent", F.lit(name).alias("part"), amount.cast("decimal(28,4)").alias("amount"))
+
+    cutoff = F.col("cutoff")
+    parts = (part("commission", statuses, cutoff, "fyc_paid", "ryc_paid")
+             .unionByName(part("persistency_bonus", persistency_bonuses.where(is_month_end(cutoff)), cutoff, "bonus"))
+             .unionByName(part("quarterly_bonus", quarterly_bonuses, F.add_months("quarter_start", 2), "bonus"))
+             .unionByName(part("rookie_bonus", rookie_bonuses.where(is_month_end(cutoff)), cutoff, "award")))
+
+    def total(name: str, places: int = 4) -> Column:
+        return F.sum(F.when(F.col("part") == name, F.col("amount")).otherwise(F.lit(0))).cast(f"decimal(38,{places})").alias(name)
+
+    return parts.groupBy("month", "agent").agg(
+        total("commission", 2), total("persistency_bonus"), total("quarterly_bonus"), total("rookie_bonus"),
+        F.sum("amount").cast("decimal(38,4)").alias("total"))

@@ -12,10 +12,10 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerflow.functions.dates import month_start
+from ledgerflow.functions.dates import is_month_end, month_start, quarter_start
 from ledgerflow.functions.tiers import band_at_least
 from ledgerflow.plans.agency.contracts import is_dummy
 from ledgerflow.plans.agency.production import CANCELLED, premium_value
@@ -52,34 +52,51 @@ def countable_agents(agency: DataFrame) -> DataFrame:
                         & ~F.coalesce(F.col("area").isin(*EXCLUDED_AREAS), F.lit(False)))
 
 
-def monthly_cases(premiums: DataFrame, month: Column) -> DataFrame:
-    """Per agent: +1 per in-force policy issued in the month, -1 per cancelled policy
-    collected in the month but not issued in it."""
-    issued = month_start("issued_date") == month
-    collected = month_start("collected_date") == month
-    p = premiums.select("issuing_agent", "policy", "policy_status", issued.alias("issued"),
-                        collected.alias("collected")).distinct()
+def monthly_cases(premiums: DataFrame) -> DataFrame:
+    """Per agent and month-end cutoff: +1 per in-force policy issued in the month, -1 per
+    cancelled policy collected in the month but not issued in it."""
+    issued = month_start("issued_date") == month_start("cutoff")
+    collected = month_start("collected_date") == month_start("cutoff")
+    p = premiums.where(is_month_end("cutoff")).select(
+        "cutoff", "issuing_agent", "policy", "policy_status", issued.alias("issued"), collected.alias("collected")).distinct()
     score = (F.when((F.col("policy_status") == "IF") & F.col("issued"), 1)
              .when(F.col("policy_status").isin(*CANCELLED) & F.col("collected") & ~F.col("issued"), -1))
-    return p.groupBy(F.col("issuing_agent").alias("agent"), "policy").agg(F.max(score).alias("s")) \
-        .groupBy("agent").agg(F.coalesce(F.sum("s"), F.lit(0)).alias("cases"))
-
-
-def director_recruitment(agency: DataFrame, premiums: DataFrame, month: dt.date) -> DataFrame:
-    """Per director and level for the month: net cases, active agents (cases > 0),
-    recruits appointed and leavers terminated in the month; each agent counts once per
-    director."""
-    m = F.lit(month)
-    a = countable_agents(agency)
-    cases = monthly_cases(premiums.where(F.col("cutoff") == F.last_day(m)), m)
-    a = a.join(cases, "agent", "left")
-    s = stack_levels(a, ["agent", "status", "appointed_date", "terminated_date", "cases"]).dropDuplicates(
-        ["level", "director", "agent"])
-    return s.groupBy("level", "director").agg(
+    return p.groupBy("cutoff", F.col("issuing_agent").alias("agent"), "policy").agg(F.max(score).alias("s")) \
+        .groupBy("cutoff", "agent").agg(F.coalesce(F.sum("s"), F.lit(0)).alias("cases"))
+
+
+def director_recruitment(agency: DataFrame, premiums: DataFrame) -> DataFrame:
+    """Per month, director and level: net cases, active agents (cases > 0), recruits
+    appointed and leavers terminated in the month; each agent counts once per director.
+    ``agency`` holds the month-end agents of the months to report."""
+    a = countable_agents(agency).join(monthly_cases(premiums), ["cutoff", "agent"], "left")
+    s = stack_levels(a, ["month", "agent", "status", "appointed_date", "terminated_date", "cases"]).dropDuplicates(
+        ["month", "level", "director", "agent"])
+    return s.groupBy("month", "level", "director").agg(
         F.coalesce(F.sum("cases"), F.lit(0)).alias("cases"),
         F.count_if((F.col("status") == "ACTIVE") & (F.coalesce("cases", F.lit(0)) > 0)).alias("active_agents"),
-        F.count_if(month_start("appointed_date") == m).alias("recruits"),
-        F.count_if(month_start("terminated_date") == m).alias("leavers")).withColumn("month", m)
+        F.count_if(month_start("appointed_date") == F.col("month")).alias("recruits"),
+        F.count_if(month_start("terminated_date") == F.col("month")).alias("leavers")) \
+        .select("level", "director", "cases", "active_agents", "recruits", "leavers", "month")
+
+
+def top_recruiting_directors(recruitment: DataFrame, directors: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` directors with most recruits per quarter and grade, the quarter's months added up.
+
+    More active agents, then more cases, then the lower code decide between equal recruits. Grade
+    and name are those of the director's latest listed month of the quarter; directors who are not
+    listed in it, or are terminated by then, take no rank.
+    """
+    measures = ("recruits", "leavers", "cases", "active_agents")
+    sums = recruitment.groupBy(quarter_start("month").alias("quarter_start"), "director").agg(
+        *[F.sum(c).cast("bigint").alias(c) for c in measures])
+    listed = directors.groupBy(quarter_start("month").alias("quarter_start"), "director").agg(
+        F.max_by(F.struct("grade", "name", "status"), "month").alias("last"))
+    ranked = Window.partitionBy("quarter_start", "grade").orderBy(
+        F.desc("recruits"), F.desc("active_agents"), F.desc("cases"), "director")
+    return (sums.join(listed, ["quarter_start", "director"]).where(F.col("last.status") != "TERMINATED")
+            .select("*", "last.grade", "last.name").withColumn("rank", F.row_number().over(ranked)).where(F.col("rank") <= k)
+            .select("quarter_start", "grade", "rank", "director", "name", *measures))
 
 
 def director_headcount(agency: DataFrame, directors: DataFrame) -> DataFrame:

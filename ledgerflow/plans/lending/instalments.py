@@ -212,3 +212,27 @@ def conversion_recovery(monitor: DataFrame, aging: DataFrame) -> DataFrame:
                     (full & (F.col("card_bucket_now") == "1a1")).cast("int").alias("rolled_back"),
                     "worst_dpd", *[F.coalesce(F.col("worst_dpd") >= d, F.lit(False)).cast("int").alias(f"worst_dpd_{d}")
                                    for d in RECOVERY_DPD_FLAGS])
+
+
+def conversion_report(indue: DataFrame, overdue: DataFrame, accounts: DataFrame, schedules: DataFrame) -> DataFrame:
+    """Outcome of debt conversion per program and month of conversion.
+
+    ``indue`` and ``overdue`` are the recoveries of the two programs. Cards converted while in due
+    count in the month of their conversion, agreed overdue plans in that of their earliest approval.
+    ``recovery`` divides the sums, so large debts weigh more; it is NULL where nothing was owed.
+    """
+    flags = ("full_paid", "any_paid", "rolled_back", *[f"dpd_{d}_ever" for d in RECOVERY_DPD_FLAGS])
+    converted = accounts.select(F.col("account").alias("card_account"), F.col("conversion_date").alias("converted"))
+    part = (F.col("paid") > 0) & (F.col("recovery_ratio").isNotNull()) & (F.col("full_recovery") == 0)
+    cards = indue.join(converted, "card_account", "left").select(
+        F.lit("INDUE").alias("program"), "converted", F.col("full_recovery").alias("full_paid"),
+        F.coalesce(part, F.lit(False)).cast("int").alias("any_paid"), "rolled_back",
+        *[F.col(f"worst_dpd_{d}").alias(f"dpd_{d}_ever") for d in RECOVERY_DPD_FLAGS],
+        F.col("paid").alias("paid_total"), F.col("balance").alias("owed_total"))
+    approved = schedules.groupBy("account").agg(F.min("approved_date").alias("converted"))
+    plans = overdue.join(approved, "account", "left").select(
+        F.lit("OVERDUE").alias("program"), "converted", *flags, "paid_total", F.col("committed_total").alias("owed_total"))
+    sums = cards.unionByName(plans).groupBy("program", F.date_format("converted", "yyyy-MM").alias("converted_month")).agg(
+        F.count("*").alias("conversions"), *[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in flags],
+        *[F.coalesce(F.sum(c), F.lit(0)).cast("decimal(38,2)").alias(c) for c in ("paid_total", "owed_total")])
+    return sums.withColumn("recovery", F.try_divide(F.col("paid_total").cast("double"), F.col("owed_total").cast("double")))
