@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from ledgerflow.llm import extraction, language_id, mixing, quality_votes, sharding, url_reputation
+from ledgerflow.llm import extraction, language_id, mixing, near_duplicates as near_dup, quality_votes, sharding, url_reputation
 from ledgerflow.llm.line_runs import drop_repeated_runs
 from ledgerflow.llm.near_duplicates import near_duplicates, without_near_duplicates
 from ledgerflow.llm.packing import pack_documents
@@ -85,6 +85,34 @@ def test_links_between_groups_survive_a_low_estimate(spark):
     assert got == {0: 0, 1: 0} | {i: (i - 2) // 10 * 10 + 2 for i in range(2, 42)}
 
 
+def test_large_group_of_copies_gives_few_links(spark):
+    """Copies that are like each other but mostly unlike their original: as many links as join them, equal to brute force."""
+    rng = random.Random(5)
+    core = [f"w{i}" for i in range(150)]
+    texts = [core]
+    for i in range(240):
+        text = list(core if i % 3 else texts[rng.randrange(len(texts))])
+        for _ in range(rng.randint(1, 8)):
+            text[rng.randrange(150)] = f"v{rng.randrange(40)}"
+        texts.append(text)
+    sets = [near_dup.shingle_set(" ".join(t)) for t in texts]
+    apart = [np.setxor1d(sets[0], s).view(np.int64) for s in sets]
+    like = lambda i, j: 100 * len(np.intersect1d(sets[i], sets[j])) >= 85 * len(np.union1d(sets[i], sets[j]))
+
+    def joined(links):
+        group = list(range(len(sets)))
+        for a, b in links:
+            group = [min(group[a], group[b]) if g in (group[a], group[b]) else g for g in group]
+        return group
+
+    stars = spark.createDataFrame([(0, i, len(sets[0]), len(sets[i]), apart[i].tolist()) for i in range(1, len(sets))],
+                                  "lead long, node long, n_lead long, n long, apart array<long>")
+    links = [tuple(r) for r in near_dup._links(stars, 85).collect()]
+    assert all(like(a, b) for a, b in links)
+    assert len(links) < len(sets)
+    assert joined(links) == joined([(i, j) for i in range(len(sets)) for j in range(i) if like(i, j)])
+
+
 def test_pipeline_drops_copies_from_four_fifths_on(spark):
     words = [f"w{i}" for i in range(104)]
     texts = [words, words[:94] + [f"v{i}" for i in range(10)], words[:84] + [f"u{i}" for i in range(20)]]
