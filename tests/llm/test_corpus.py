@@ -263,6 +263,14 @@ def test_languages_and_mixing(spark):
     assert abs(mass[0] - 3 * mass[1]) < 1e-3 * mass[0] and rated.where("rate < 0").count() == 0
 
 
+def test_language_bound_counts_every_labelled_text(spark):
+    """One poor score among very many texts is under the bound; with two of 1000 it is the bound."""
+    scores = lambda poor: spark.range(2000).select(F.lit("x" * 70).alias("text"), F.lit("en").alias("lang"),
+                                                   F.when(F.col("id") < poor, 0.2).otherwise(0.9).alias("score"))
+    assert language_id.least_score(scores(1), "text", "lang") == 0.9
+    assert language_id.least_score(scores(4), "text", "lang") == 0.2
+
+
 def test_pipeline_drops_text_in_no_known_language(spark):
     """All texts are made up for the test, the letter junk too."""
     rng = random.Random(5)
