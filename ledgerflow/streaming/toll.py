@@ -43,6 +43,8 @@ EVENT_SCHEMA = T.StructType([
 EVENT_COLUMNS = [f.name for f in EVENT_SCHEMA.fields]
 REJECT_COLUMNS = ["partition", "offset", "value", "reason"]
 RECORD_KEY = ["partition", "offset"]
+#: Partitions of a stored micro-batch for each of its input splits, as parsed records take more room than files.
+PARTS_PER_SPLIT = 8
 #: First and last id of the toll plazas.
 PLAZAS = (4000, 4010)
 
@@ -78,9 +80,14 @@ def parse_messages(messages: DataFrame) -> DataFrame:
         "reason")
 
 
-def split_parsed(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(events, rejects) of parsed records, one row per record key."""
-    once = parsed.dropDuplicates(RECORD_KEY)
+def one_per_record(parsed: DataFrame) -> DataFrame:
+    """One row per record key; only records that did not parse keep their raw value."""
+    value = F.when(F.col("reason").isNotNull(), F.col("value"))
+    return parsed.withColumn("value", value).dropDuplicates(RECORD_KEY)
+
+
+def split_parsed(once: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(events, rejects) of parsed records that have one row per record key."""
     events = once.where(F.col("reason").isNull()).select(*EVENT_COLUMNS)
     rejects = once.where(F.col("reason").isNotNull()).select(*REJECT_COLUMNS)
     return events, rejects
@@ -88,7 +95,7 @@ def split_parsed(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def parse_batch(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Batch form of the ingest: (events, rejects)."""
-    return split_parsed(parse_messages(messages))
+    return split_parsed(one_per_record(parse_messages(messages)))
 
 
 def _written_keys(spark: SparkSession, path: str) -> DataFrame | None:
@@ -135,13 +142,14 @@ def start_toll_ingest(spark: SparkSession, folder: str, events_path: str, reject
     parsed = parse_messages(stream)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
+        parts = PARTS_PER_SPLIT * max(batch.rdd.getNumPartitions(), 1)
+        once = one_per_record(batch.repartition(parts, *RECORD_KEY)).persist()
         try:
-            events, rejects = split_parsed(batch)
+            events, rejects = split_parsed(once)
             _append_new(spark, events, events_path)
             _append_new(spark, rejects, rejects_path)
         finally:
-            batch.unpersist()
+            once.unpersist()
 
     writer = parsed.writeStream.foreachBatch(write_batch) \
         .option("checkpointLocation", checkpoint_path)

@@ -57,3 +57,12 @@ def test_restart_and_replay_add_no_duplicates(spark):
     assert sorted((r.partition, r.offset) for r in got.collect()) == [(0, 0), (1, 0), (1, 1)]
     assert [r.reason for r in spark.read.parquet(rj).collect()] == ["field_count"]
     assert got.where(F.col("offset") == 0).where(F.col("partition") == 1).first().vehicle_type == "CAR"
+
+
+def test_large_batches_are_stored_in_small_partitions(spark, small_tables_dir, monkeypatch):
+    """The stored batch has more partitions than the files have splits, and is shuffled once for both tables."""
+    stored = []
+    split = toll.split_parsed
+    monkeypatch.setattr(toll, "split_parsed", lambda once: stored.append(once.rdd.getNumPartitions()) or split(once))
+    assert toll_jobs.toll_stream_ingest(spark, small_tables_dir).count() > 0
+    assert stored and all(n >= toll.PARTS_PER_SPLIT for n in stored)
