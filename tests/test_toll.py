@@ -8,6 +8,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from ledgerflow.jobs import toll as toll_jobs
+from ledgerflow.plans.files import ingest
 from ledgerflow.streaming import toll
 from ledgerflow.streaming.toll_sql import TOLL_STREAM_INGEST_SQL, TOLL_TRAFFIC_BY_PLAZA_HOUR_SQL
 from ledgerflow.sources.tables import read_table
@@ -66,3 +67,13 @@ def test_large_batches_are_stored_in_small_partitions(spark, small_tables_dir, m
     monkeypatch.setattr(toll, "split_parsed", lambda once: stored.append(once.rdd.getNumPartitions()) or split(once))
     assert toll_jobs.toll_stream_ingest(spark, small_tables_dir).count() > 0
     assert stored and all(n >= toll.PARTS_PER_SPLIT for n in stored)
+
+
+def test_pasted_files_are_shuffled_once(spark, tmp_path):
+    for name, lines in {"csv": ["1-0,t,7,car", "1-1,t,8,van"], "tsv": ["2\t4000\tPC4000"], "fixed": [" a b c d e f g h i  CASH VC7", ""]}.items():
+        (tmp_path / name).write_text("\n".join(lines) + "\n")
+    pasted = ingest.toll_consolidate(spark, *[str(tmp_path / n) for n in ("csv", "tsv", "fixed")])
+    assert [tuple(r) for r in pasted.orderBy("line").collect()] == [
+        (1, "1-0", "t", "7", "CAR", "2", "4000", "PC4000", "CASH", "VC7"), (2, "1-1", "t", "8", "VAN", *[None] * 5)]
+    assert pasted._jdf.queryExecution().optimizedPlan().toString().count("RepartitionByExpression") == 1
+    assert "Join FullOuter" not in pasted._jdf.queryExecution().optimizedPlan().toString()
