@@ -105,6 +105,12 @@ def test_blocked_search_matches_single_block(spark, monkeypatch):
     assert one == many
 
 
+def test_rows_are_sent_to_few_blocks():
+    """Ten times the rows go to as many blocks as before, and to few on very large tables."""
+    assert neighbors.block_counts(10_000, 10_000) == neighbors.block_counts(100_000, 100_000) == (4, 8)
+    assert neighbors.block_counts(600_000, 600_000) == (19, 2)
+
+
 def test_vectors_of_another_length_leave_the_others_alone(spark):
     df = spark.createDataFrame(
         [(1, [0.0, 0.0], 1.0), (2, [1.0, 0.0], 2.0), (3, [0.0] * 9, 3.0), (4, None, 4.0), (5, [float("nan"), 0.0], 5.0),
