@@ -69,6 +69,14 @@ def test_large_batches_are_stored_in_small_partitions(spark, small_tables_dir, m
     assert stored and all(n >= toll.PARTS_PER_SPLIT for n in stored)
 
 
+def test_hourly_traffic_reads_small_partitions(spark, small_tables_dir, monkeypatch):
+    stored = []
+    split = toll.split_parsed
+    monkeypatch.setattr(toll, "split_parsed", lambda once: stored.append(once.rdd.getNumPartitions()) or split(once))
+    assert toll_jobs.toll_traffic_by_plaza_hour(spark, small_tables_dir).agg(F.sum("passes")).first()[0] > 0
+    assert stored and all(n >= toll.PARTS_PER_SPLIT for n in stored)
+
+
 def test_pasted_files_are_shuffled_once(spark, tmp_path):
     for name, lines in {"csv": ["1-0,t,7,car", "1-1,t,8,van"], "tsv": ["2\t4000\tPC4000"], "fixed": [" a b c d e f g h i  CASH VC7", ""]}.items():
         (tmp_path / name).write_text("\n".join(lines) + "\n")
