@@ -142,6 +142,15 @@ def test_repeated_runs_equal_brute_force(spark):
     assert len(got) == len(rows) + len(ODD)
 
 
+def test_pipeline_cuts_each_text_once(spark):
+    """Dropping documents that lost all their text reads the cut text, and doesn't cut again for it."""
+    passage = " ".join(f"w{i}" for i in range(30))
+    docs = spark.createDataFrame([(0, passage, 1), (1, passage, 1), (2, f"{passage}\nown line", 1)], "doc_id long, text string, n_chars long")
+    kept = corpus_pipeline.drop_passages(spark, docs, "")
+    assert kept._jdf.queryExecution().optimizedPlan().toString().count("ArrowEvalPython") == 1
+    assert sorted(map(tuple, kept.collect())) == [(0, passage, 1), (2, "own line", 8)]
+
+
 def test_packing_round_trip(spark, rows):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     unique = [r for r in {r[0]: r for r in rows}.values() if r[0] is not None] + [(77777, "It's ÉTÉ, 3x Σας\x1cok", "x", 1)]
